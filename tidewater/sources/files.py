@@ -77,9 +77,15 @@ def csv_write(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     )
 
 
+# Stand-in that quoted empty fields read as, so they stay apart from nulls
+# (written as empty unquoted fields) and turn back into empty text.
+_EMPTY_MARK = "\u0001\u0002"
+
+
 def csv_read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV written by :func:`csv_write` under an explicit schema."""
-    return (
+    """Read CSV written by :func:`csv_write` under an explicit schema; nulls and
+    empty text come back as they were written."""
+    raw = (
         spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", True)
@@ -87,10 +93,16 @@ def csv_read_back(spark: SparkSession, path: str, schema: StructType) -> DataFra
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARK)
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return raw.select(
+        *[
+            (F.when(col_ref(f.name) == _EMPTY_MARK, F.lit("")).otherwise(col_ref(f.name)) if isinstance(f.dataType, StringType) else col_ref(f.name)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def json_scan(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
