@@ -456,3 +456,44 @@ UNION ALL
 SELECT DISTINCT tailnum, NULL AS manufacturer, NULL AS year, false AS registered FROM flights f
 WHERE tailnum IS NOT NULL AND NOT EXISTS (SELECT 1 FROM planes p WHERE p.tailnum = f.tailnum)
 """
+
+
+# Regularisation grid searched by the delay model.
+REG_PARAMS = [round(0.01 * i, 2) for i in range(10)]
+ELASTIC_NETS = [0.0, 1.0]
+MODEL_FEATURES = ["carrier", "dest", "month", "air_time", "plane_age"]
+
+
+def delay_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Train and tune a logistic late-arrival model and report held-out ROC AUC.
+
+    Rows are split about 60/40 by a seeded hash of their values (repeatable
+    under recomputation), folds come from a second hash, and the training rows
+    are checkpointed once so the 61 fits do not recompute the joins. The fitted
+    model is saved and the scored test rows are stored.
+    """
+    from tidewater.operators import ml
+    from tidewater.session import cut_lineage, run_location
+
+    feats = delay_features(spark, data_dir)
+    marked = feats.withColumn("_u", ml.row_hash_fraction(MODEL_FEATURES + ["arr_delay"], seed)).withColumn(
+        "_fold", ml.row_hash_fold(MODEL_FEATURES + ["arr_delay"], seed + 1, 3)
+    )
+    marked = cut_lineage(marked)
+    train = marked.where(F.col("_u") < 0.6)
+    test = marked.where(F.col("_u") >= 0.6)
+    cv, reg, enet = ml.tune_logistic(
+        train, ["carrier", "dest"], ["month", "air_time", "plane_age"], "label",
+        REG_PARAMS, ELASTIC_NETS, fold_col="_fold", folds=3, parallelism=4,
+    )
+    cv.bestModel.write().overwrite().save(run_location(spark, "flight_delay_model"))
+    scored = ml.score_rows(cv.bestModel, test).select(*MODEL_FEATURES, "label", "probability")
+    table_overwrite(scored, table_location(spark, "flight_delay_scored"))
+    auc = ml.binary_auc(scored, "label", "probability").select("roc_auc")
+    counts = marked.agg(
+        F.count_if(F.col("_u") < 0.6).alias("n_train"), F.count_if(F.col("_u") >= 0.6).alias("n_test")
+    )
+    return counts.crossJoin(auc).select(
+        "n_train", "n_test", F.lit(reg).alias("reg_param"), F.lit(enet).alias("elastic_net"),
+        F.col("roc_auc").alias("auc"),
+    )
