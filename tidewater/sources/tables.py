@@ -16,7 +16,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"^v(\d{6})(?:_([A-Za-z0-9-]+))?$")
 
 
 def _filesystem(spark: SparkSession, path: str):
@@ -26,20 +26,33 @@ def _filesystem(spark: SparkSession, path: str):
     return fs, jpath, jvm
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers under ``path`` whose write has committed, ascending."""
+def _committed(spark: SparkSession, path: str) -> dict[int, str]:
     fs, jpath, jvm = _filesystem(spark, path)
     if not fs.exists(jpath):
-        return []
-    found = []
+        return {}
+    found = {}
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         m = _VERSION.match(name)
         if m and status.isDirectory():
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(marker):
-                found.append(int(m.group(1)))
-    return sorted(found)
+                found[int(m.group(1))] = name
+    return found
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Version numbers under ``path`` whose write has committed, ascending."""
+    return sorted(_committed(spark, path))
+
+
+def current_tag(spark: SparkSession, path: str) -> str | None:
+    """The tag committed with the current version of the table, if any."""
+    found = _committed(spark, path)
+    if not found:
+        return None
+    m = _VERSION.match(found[max(found)])
+    return m.group(2)
 
 
 def _all_versions(spark: SparkSession, path: str) -> list[int]:
@@ -53,11 +66,13 @@ def _all_versions(spark: SparkSession, path: str) -> list[int]:
     )
 
 
-def table_overwrite(df: DataFrame, path: str, format: str = "parquet") -> str:
+def table_overwrite(df: DataFrame, path: str, format: str = "parquet", tag: str | None = None) -> str:
     """Store ``df`` as the next version of the table at ``path``; return its folder.
 
     The version folder must not exist yet, so two concurrent writers cannot
-    interleave: the second one fails instead of mixing files.
+    interleave: the second one fails instead of mixing files. An optional
+    ``tag`` (letters, digits, ``-``) is committed together with the version, as
+    part of its folder name; :func:`current_tag` reads it back.
     """
     if format == "delta":
         df.write.format("delta").mode("overwrite").save(path)
@@ -65,7 +80,7 @@ def table_overwrite(df: DataFrame, path: str, format: str = "parquet") -> str:
     spark = df.sparkSession
     existing = _all_versions(spark, path)
     nxt = (existing[-1] + 1) if existing else 1
-    target = f"{path.rstrip('/')}/v{nxt:06d}"
+    target = f"{path.rstrip('/')}/v{nxt:06d}" + (f"_{tag}" if tag else "")
     df.write.format(format).mode("errorifexists").save(target)
     return target
 
@@ -79,11 +94,11 @@ def table_scan(
         if version is not None:
             reader = reader.option("versionAsOf", version)
         return reader.load(path)
-    versions = committed_versions(spark, path)
-    if not versions:
+    found = _committed(spark, path)
+    if not found:
         raise FileNotFoundError(f"no committed version of a table at {path}")
     if version is None:
-        version = versions[-1]
-    elif version not in versions:
+        version = max(found)
+    elif version not in found:
         raise FileNotFoundError(f"version {version} of {path} is not committed")
-    return spark.read.format(format).load(f"{path.rstrip('/')}/v{version:06d}")
+    return spark.read.format(format).load(f"{path.rstrip('/')}/{found[version]}")
