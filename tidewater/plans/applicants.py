@@ -17,7 +17,11 @@ from tidewater.session import run_location
 from tidewater.sources.tables import table_overwrite, table_scan
 
 ID = "CustomerID"
-EVEN_ID = F.col(ID) % 2 == 0
+
+
+def even_id():
+    """Condition: the applicant id is even (null when the id is null)."""
+    return F.col(ID) % 2 == 0
 
 
 def _applicants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +37,7 @@ def _stored(spark: SparkSession, data_dir: str, name: str) -> str:
 def raise_even_income(spark: SparkSession, path: str) -> DataFrame:
     """Store the next version of the table at ``path`` with Income + 100 on even ids."""
     current = table_scan(spark, path)
-    table_overwrite(mutate.table_update(current, EVEN_ID, {"Income": F.col("Income") + 100}), path)
+    table_overwrite(mutate.table_update(current, even_id(), {"Income": F.col("Income") + 100}), path)
     return table_scan(spark, path)
 
 
@@ -75,7 +79,7 @@ SELECT * FROM credit_applicants WHERE CustomerID IS NULL OR CustomerID % 2 <> 0
 
 
 def _raised_even(df: DataFrame) -> DataFrame:
-    return df.where(EVEN_ID).withColumn("Income", F.col("Income") + 100)
+    return df.where(even_id()).withColumn("Income", F.col("Income") + 100)
 
 
 def table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
