@@ -44,7 +44,7 @@ def raise_even_income(spark: SparkSession, path: str) -> DataFrame:
 def delete_even(spark: SparkSession, path: str) -> DataFrame:
     """Store the next version of the table at ``path`` without even ids."""
     current = table_scan(spark, path)
-    table_overwrite(mutate.table_delete(current, EVEN_ID), path)
+    table_overwrite(mutate.table_delete(current, even_id()), path)
     return table_scan(spark, path)
 
 

@@ -93,11 +93,11 @@ def http_enrich(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             statuses, responses, errors = [], [], []
-            for row in pdf.itertuples(index=False):
-                body = getattr(row, "_payload")
+            key_values = [pdf[f"_k{i}"].tolist() for i in range(len(keys))]
+            for n, body in enumerate(pdf["_payload"].tolist()):
                 headers = {
                     "Content-Type": "application/json",
-                    "Idempotency-Key": idempotency_key(*(getattr(row, f"_k{i}") for i in range(len(keys))), body),
+                    "Idempotency-Key": idempotency_key(*(kv[n] for kv in key_values), body),
                 }
                 status, text, err = None, None, None
                 for _ in range(max_attempts):
