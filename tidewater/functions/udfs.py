@@ -94,9 +94,11 @@ def weighted_sum(cols: Sequence[str | Column], weights: Sequence[float]) -> Colu
     return total
 
 
-def udf_parse_struct(col: str | Column, schema: StructType) -> Column:
+def udf_parse_struct(col: str | Column, schema: StructType | str) -> Column:
     """JSON text to a struct with ``schema``'s top-level fields; null or
     malformed text gives a struct of nulls."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     names = [f.name for f in schema.fields]
 
     @F.pandas_udf(schema)

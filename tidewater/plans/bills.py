@@ -37,7 +37,7 @@ def write_missing_date_ranges(bills: DataFrame, path: str) -> DataFrame:
 def missing_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal runs of days without a bill between each customer's first and last
     billing date, written to the stored ``bill_gaps`` table."""
-    return write_missing_date_ranges(_bills(spark, data_dir), table_location(spark, "bill_gaps"))
+    return write_missing_date_ranges(_bills(spark, data_dir), table_location(spark, "bill_gaps", data_dir))
 
 
 MISSING_DATE_RANGES_SQL = """

@@ -248,7 +248,7 @@ def clean_campaigns(raw: DataFrame) -> DataFrame:
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw export and store it as the ``campaigns_clean`` table."""
-    path = table_location(spark, "campaigns_clean")
+    path = table_location(spark, "campaigns_clean", data_dir)
     table_overwrite(clean_campaigns(_raw(spark, data_dir)), path)
     return table_scan(spark, path)
 

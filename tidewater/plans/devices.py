@@ -55,7 +55,10 @@ def device_objects(pages: DataFrame) -> DataFrame:
     """One row per (page_id, pos) object of every readable page, typed, plus the
     page's fetch time and the raw ``data`` object as JSON text."""
     p = parsed_pages(pages).where((F.col("status") == 200) & F.col("_v").isNotNull())
-    objs = p.select("page_id", "fetched_at", F.posexplode(nested.body_objects(F.col("_v"))).alias("pos", "o"))
+    objs = p.select(
+        "page_id", "fetched_at",
+        F.posexplode(F.arrays_zip(nested.body_objects(F.col("_v")).alias("o"), object_texts(F.col("_v"), F.col("body")).alias("t"))).alias("pos", "z"),
+    ).select("page_id", "fetched_at", "pos", F.col("z.o").alias("o"), F.col("z.t").alias("t"))
     o = F.col("o")
     data = nested.at(o, "data")
     return objs.select(
@@ -71,7 +74,17 @@ def device_objects(pages: DataFrame) -> DataFrame:
         F.try_variant_get(data, "$.year", "int").alias("year"),
         nested.number_at(o, "data", "Screen size").alias("screen_size"),
         "fetched_at",
-        F.when(nested.is_object(data), F.to_json(data)).alias("data_json"),
+        F.when(nested.is_object(data), F.get_json_object(F.col("t"), "$.data")).alias("data_json"),
+    )
+
+
+def object_texts(v: Column, body: Column) -> Column:
+    """The page's device objects as JSON text in body order, numbers spelled as
+    in the body (Variant would normalise ``14.0`` to ``14``)."""
+    as_array = F.from_json(body, "array<string>")
+    as_object = F.from_json(body, "struct<objects: array<string>>")["objects"]
+    return F.when(nested.kind(v) == "ARRAY", as_array).when(
+        nested.kind(v) == "OBJECT", F.coalesce(as_object, F.array().cast("array<string>"))
     )
 
 
@@ -79,8 +92,8 @@ def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed device rows from readable pages, stored as ``device_catalog``;
     unreadable pages go to ``device_pages_quarantine`` with the reason."""
     pages = _pages(spark, data_dir)
-    table_overwrite(quarantine(pages), table_location(spark, "device_pages_quarantine"))
-    path = table_location(spark, "device_catalog")
+    table_overwrite(quarantine(pages), table_location(spark, "device_pages_quarantine", data_dir))
+    path = table_location(spark, "device_catalog", data_dir)
     table_overwrite(device_objects(pages).select(*CATALOG_COLUMNS), path)
     return table_scan(spark, path)
 
@@ -135,7 +148,7 @@ LATEST_COLUMNS = [
 def latest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record per device, upserted into ``device_catalog_latest``."""
     rows = device_objects(_pages(spark, data_dir)).select(*LATEST_COLUMNS, "data_json")
-    stored = upsert_latest(spark, table_location(spark, "device_catalog_latest"), rows)
+    stored = upsert_latest(spark, table_location(spark, "device_catalog_latest", data_dir), rows)
     return stored.select(*LATEST_COLUMNS)
 
 
@@ -153,14 +166,15 @@ FROM t WHERE rn = 1 AND device_id IS NOT NULL
 
 def payload_column(id_col: Column, name_col: Column, data_json: Column) -> Column:
     """Request body: id, name and a data object of the ten payload keys as text
-    (empty when missing), with price always the number 200."""
-    data = F.try_parse_json(data_json)
+    (empty when missing), with price always the number 200. Values come from
+    the data object's JSON text, so numbers keep their spelling."""
+    data = F.from_json(data_json, "map<string,string>")
     fields = []
     for key in PAYLOAD_DATA_KEYS:
         if key == "price":
             fields.append(F.lit(PAYLOAD_PRICE).alias(key))
         else:
-            fields.append(F.coalesce(nested.scalar_text_at(data, key), F.lit("")).alias(key))
+            fields.append(F.coalesce(F.try_element_at(data, F.lit(key)), F.lit("")).alias(key))
     return F.to_json(F.struct(id_col.alias("id"), name_col.alias("name"), F.struct(*fields).alias("data")))
 
 

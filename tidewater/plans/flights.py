@@ -57,7 +57,7 @@ def type_flights(raw: DataFrame) -> DataFrame:
 def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the raw export and overwrite the stored ``flights_typed`` table;
     rerunning replaces the table with an identical version."""
-    path = table_location(spark, "flights_typed")
+    path = table_location(spark, "flights_typed", data_dir)
     table_overwrite(type_flights(_flights(spark, data_dir)), path)
     return table_scan(spark, path)
 
@@ -488,7 +488,7 @@ def delay_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame
     )
     cv.bestModel.write().overwrite().save(run_location(spark, "flight_delay_model"))
     scored = ml.score_rows(cv.bestModel, test).select(*MODEL_FEATURES, "label", "probability")
-    table_overwrite(scored, table_location(spark, "flight_delay_scored"))
+    table_overwrite(scored, table_location(spark, "flight_delay_scored", data_dir))
     auc = ml.binary_auc(scored, "label", "probability").select("roc_auc")
     counts = marked.agg(
         F.count_if(F.col("_u") < 0.6).alias("n_train"), F.count_if(F.col("_u") >= 0.6).alias("n_test")

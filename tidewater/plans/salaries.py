@@ -40,7 +40,8 @@ def group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GROUP_PROFILE_SQL = """
 WITH n AS (SELECT id, FirstName, min(LastName) AS ln FROM staff_salaries GROUP BY id, FirstName),
-f AS (SELECT id, arg_min(FirstName, FirstName) AS first_name, arg_min(ln, FirstName) AS last_name FROM n GROUP BY id)
+m AS (SELECT id, min(FirstName) AS first_name FROM n GROUP BY id),
+f AS (SELECT m.id, m.first_name, n.ln AS last_name FROM m JOIN n ON m.id = n.id AND m.first_name = n.FirstName)
 SELECT s.id, f.first_name, f.last_name, min(Designation) AS designation,
        max(Salary) AS max_salary, min(Salary) AS min_salary, CAST(sum(Salary) AS BIGINT) AS total_salary,
        coalesce(list(Salary ORDER BY Salary) FILTER (WHERE Salary IS NOT NULL), []) AS salaries

@@ -46,7 +46,7 @@ def clean_trips(trips: DataFrame) -> DataFrame:
 
 def trip_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tidied trips stored as the ``taxi_trips_clean`` table."""
-    path = table_location(spark, "taxi_trips_clean")
+    path = table_location(spark, "taxi_trips_clean", data_dir)
     table_overwrite(clean_trips(_trips(spark, data_dir)), path)
     return table_scan(spark, path)
 

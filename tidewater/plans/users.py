@@ -92,7 +92,7 @@ def typed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     parsed = lines.select("line_no", nested.parse_json("value").alias("_v"))
     quality = parsed.agg(F.count_if(~nested.is_object(F.col("_v"))).alias("invalid_lines"))
-    table_overwrite(quality, table_location(spark, "user_settings_quality"))
+    table_overwrite(quality, table_location(spark, "user_settings_quality", data_dir))
     return parsed.select("line_no", record.cast(USER_TYPE).alias("user"))
 
 

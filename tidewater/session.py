@@ -8,6 +8,7 @@ Only a local-mode session without that setting gets a private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -34,9 +35,14 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """Stable location of a named stored table under the work folder."""
-    return f"{work_root(spark)}/tables/{name}"
+def table_location(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Stable location of a named stored table under the work folder. Tables
+    derived from an input folder are kept apart per ``source``, so rerunning
+    a job over the same input finds its own table (and checkpoint) again."""
+    if source is None:
+        return f"{work_root(spark)}/tables/{name}"
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
+    return f"{work_root(spark)}/tables/{name}-{digest}"
 
 
 def run_location(spark: SparkSession, name: str) -> str:
