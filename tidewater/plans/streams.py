@@ -36,12 +36,12 @@ def daily_origin_delays(batch: DataFrame) -> DataFrame:
     )
 
 
-def flight_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_delay_stream(spark: SparkSession, data_dir: str, table: str = "flight_daily_delays") -> DataFrame:
     """Daily departure-delay totals per origin, kept current as flight files
-    arrive; stored in ``flight_daily_delays``."""
-    path = table_location(spark, "flight_daily_delays", data_dir)
+    arrive; stored in ``table`` with its checkpoint beside it."""
+    path = table_location(spark, table, data_dir)
     sink = additive_upsert(path, ["origin", "month", "day"], daily_origin_delays, nullable_sums=["sum_dep_delay"])
-    run_available(_stream_of(spark, data_dir, "flights"), sink, table_location(spark, "_checkpoints/flight_daily_delays", data_dir))
+    run_available(_stream_of(spark, data_dir, "flights"), sink, table_location(spark, f"_checkpoints/{table}", data_dir))
     return table_scan(spark, path)
 
 
@@ -64,12 +64,12 @@ def hourly_zone_trips(batch: DataFrame) -> DataFrame:
     )
 
 
-def taxi_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_hourly_stream(spark: SparkSession, data_dir: str, table: str = "taxi_hourly_zone") -> DataFrame:
     """Hourly trips and revenue per pickup zone, updated as trip records land
-    (late ones add to their hour); stored in ``taxi_hourly_zone``."""
-    path = table_location(spark, "taxi_hourly_zone", data_dir)
+    (late ones add to their hour); stored in ``table``."""
+    path = table_location(spark, table, data_dir)
     sink = additive_upsert(path, ["PULocationID", "hour"], hourly_zone_trips, nullable_sums=["revenue"])
-    run_available(_stream_of(spark, data_dir, "taxi_trips"), sink, table_location(spark, "_checkpoints/taxi_hourly_zone", data_dir))
+    run_available(_stream_of(spark, data_dir, "taxi_trips"), sink, table_location(spark, f"_checkpoints/{table}", data_dir))
     return table_scan(spark, path)
 
 
@@ -80,12 +80,12 @@ FROM t WHERE p IS NOT NULL GROUP BY 1, 2
 """
 
 
-def taxi_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct trip records appended once to ``taxi_trips_landed``."""
-    path = table_location(spark, "taxi_trips_landed", data_dir)
+def taxi_stream_dedup(spark: SparkSession, data_dir: str, table: str = "taxi_trips_landed") -> DataFrame:
+    """Distinct trip records appended once to ``table``."""
+    path = table_location(spark, table, data_dir)
     dedup_to_table(
         _stream_of(spark, data_dir, "taxi_trips"), path,
-        table_location(spark, "_checkpoints/taxi_trips_landed", data_dir), "ingest_ts",
+        table_location(spark, f"_checkpoints/{table}", data_dir), "ingest_ts",
     )
     return spark.read.parquet(path)
 
