@@ -57,6 +57,7 @@ JOBS = [
     ("devices", "catalog_ingest", "CATALOG_INGEST_SQL"),
     ("devices", "latest_catalog", "LATEST_CATALOG_SQL"),
     ("devices", "page_fields", "PAGE_FIELDS_SQL"),
+    ("devices", "page_quarantine", "PAGE_QUARANTINE_SQL"),
     ("devices", "description_terms", "DESCRIPTION_TERMS_SQL"),
     ("devices", "description_tokens", "DESCRIPTION_TOKENS_SQL"),
     ("devices", "fixed_term_counts", "FIXED_TERM_COUNTS_SQL"),

@@ -322,3 +322,18 @@ def dynamic_term_counts_udtf(spark: SparkSession, data_dir: str, terms: str = DY
     d = descriptions(spark, data_dir)
     out = d.lateralJoin(DynamicTermCounts(F.col("description").outer(), F.lit(terms)))
     return out.select("page_id", "pos", *sorted_terms(terms))
+
+
+def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw pages set aside as unreadable, with the reason."""
+    return quarantine(_pages(spark, data_dir))
+
+
+PAGE_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT page_id, fetched_at, status,
+         CASE WHEN status <> 200 THEN 'status ' || status WHEN body IS NULL THEN 'empty body'
+              WHEN NOT json_valid(body) THEN 'invalid json' END AS reason
+  FROM device_pages)
+WHERE reason IS NOT NULL
+"""
