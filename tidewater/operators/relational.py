@@ -103,3 +103,39 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d)
     return out
+
+
+def numbered_within(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    ranges: Sequence[Column],
+    out: str = "seq",
+) -> DataFrame:
+    """Number rows 1, 2, ... within each key group in ``order`` without sorting a
+    whole group in one task.
+
+    ``ranges`` must be a prefix-monotone coarsening of ``order`` (for example the
+    leading order column, or a truncated leading text column): rows are cut into
+    contiguous sub-ranges per key, numbered by a window within each sub-range,
+    and shifted by the row count of all earlier sub-ranges of the key. The
+    offsets come from a table with one row per sub-range.
+    """
+    rcols = [f"_r{i}" for i in range(len(ranges))]
+    tagged = df.select("*", *[r.alias(c) for r, c in zip(ranges, rcols)])
+    counts = tagged.groupBy(*keys, *rcols).agg(F.count(F.lit(1)).alias("_cnt"))
+    before = (
+        Window.partitionBy(*keys)
+        .orderBy(*[F.col(c).asc_nulls_first() for c in rcols])
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = counts.select(*keys, *rcols, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, *rcols).orderBy(*order)))
+    cond = None
+    for c in [*keys, *rcols]:
+        e = local[c].eqNullSafe(offsets[c])
+        cond = e if cond is None else cond & e
+    joined = local.join(broadcast_if_small(offsets), cond).select(
+        *[local[c] for c in df.columns], (offsets["_off"] + local["_local"]).alias(out)
+    )
+    return joined

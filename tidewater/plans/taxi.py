@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import parsing, udfs
-from tidewater.operators import clean, profile
+from tidewater.operators import clean, profile, relational
 from tidewater.plans.tables import load
 from tidewater.session import table_location
 from tidewater.sources.tables import table_overwrite, table_scan
@@ -124,10 +124,12 @@ def every_nth_trip(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     (nulls first); every ``n``-th kept."""
     trips = _trips(spark, data_dir)
     order = [F.col(c).asc_nulls_first() for c in trips.columns]
-    w = Window.partitionBy("PULocationID").orderBy(*order)
-    numbered = trips.withColumn("seq", F.row_number().over(w).cast("bigint"))
+    # sub-ranges: vendor and pickup hour, a prefix of the full row order, so a
+    # busy zone is numbered hour by hour in parallel
+    ranges = [F.col("VendorID"), F.substring("tpep_pickup_datetime", 1, 13)]
+    numbered = relational.numbered_within(trips, ["PULocationID"], order, ranges)
     return numbered.where(F.col("seq") % n == 0).select(
-        "PULocationID", "seq", "tpep_pickup_datetime", "total_amount"
+        "PULocationID", F.col("seq").cast("bigint").alias("seq"), "tpep_pickup_datetime", "total_amount"
     )
 
 
