@@ -181,3 +181,22 @@ __all__ = [
     "drop_duplicate_rows",
     "parsing",
 ]
+
+
+def cleaning_audit(
+    before: DataFrame, after: DataFrame, key: str, cols: Sequence[str], step_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Rows (key, step, before, after) for every column in ``cols`` whose value
+    changed between two versions of a table joined on a unique ``key``; a change
+    to or from null counts. Values are shown as text."""
+    names = step_names or {c: c for c in cols}
+    b = before.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_b_{c}") for c in cols])
+    a = after.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_a_{c}") for c in cols])
+    j = b.join(a, "_k")
+    steps = F.array(*[
+        F.struct(F.lit(names[c]).alias("step"), F.col(f"_b_{c}").cast("string").alias("before"),
+                 F.col(f"_a_{c}").cast("string").alias("after"),
+                 (~F.col(f"_b_{c}").eqNullSafe(F.col(f"_a_{c}"))).alias("changed"))
+        for c in cols
+    ])
+    return j.select(F.col("_k").alias(key), F.inline(steps)).where("changed").drop("changed")

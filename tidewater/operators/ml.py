@@ -107,6 +107,20 @@ def fit_decision_tree(
     return pipe.fit(train.withColumn("_label", F.col(label).cast("double")))
 
 
+def fit_logistic(
+    train: DataFrame,
+    categorical: Sequence[str],
+    numeric: Sequence[str],
+    label: str,
+    reg_param: float = 0.0,
+    elastic_net: float = 0.0,
+) -> PipelineModel:
+    """Binary logistic regression on one-hot categories plus numeric columns."""
+    lr = LogisticRegression(featuresCol="features", labelCol="_label", regParam=reg_param, elasticNetParam=elastic_net)
+    pipe = Pipeline(stages=[*feature_pipeline(categorical, numeric, one_hot=True), lr])
+    return pipe.fit(train.withColumn("_label", F.col(label).cast("double")))
+
+
 def tune_logistic(
     train: DataFrame,
     categorical: Sequence[str],

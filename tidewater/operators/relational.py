@@ -139,3 +139,45 @@ def numbered_within(
         *[local[c] for c in df.columns], (offsets["_off"] + local["_local"]).alias(out)
     )
     return joined
+
+
+def derive_columns(df: DataFrame, exprs: Mapping[str, Column | str]) -> DataFrame:
+    """Add or replace columns from Column or Spark SQL expressions, in one projection."""
+    return df.withColumns({k: F.expr(v) if isinstance(v, str) else v for k, v in exprs.items()})
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
+    """Cast columns to types. Text that does not convert becomes null, unless
+    ``strict``, where it fails the job. Booleans cast to whole numbers as 0/1;
+    text holding a decimal reaches a whole-number type through double, truncating."""
+    out = {}
+    for name, t in types.items():
+        c = F.col(f"`{name}`")
+        whole = t.lower() in ("int", "integer", "bigint", "long", "smallint", "tinyint")
+        if dict(df.dtypes).get(name) == "string" and whole:
+            c = c.cast("double") if strict else c.try_cast("double")
+        out[name] = c.cast(t) if strict else c.try_cast(t)
+    return df.withColumns(out)
+
+
+def flatten_struct(df: DataFrame, paths: Mapping[str, str] | None = None, struct: str | None = None) -> DataFrame:
+    """Select nested fields by dotted path (``{"theme": "user.profile.settings.theme"}``)
+    or expand every field of one struct column into top-level columns."""
+    if struct is not None:
+        return df.select(*[c for c in df.columns if c != struct], f"{struct}.*")
+    return df.select(*[F.col(p).alias(n) for n, p in (paths or {}).items()])
+
+
+def label_rows(df: DataFrame, cases: Sequence[tuple[Column, object]], default, out: str) -> DataFrame:
+    """The value of the first case whose condition holds, else ``default``."""
+    expr = None
+    for cond, value in cases:
+        v = value if isinstance(value, Column) else F.lit(value)
+        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
+    d = default if isinstance(default, Column) else F.lit(default)
+    return df.withColumn(out, d if expr is None else expr.otherwise(d))
+
+
+def drop_null_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Keep rows where every listed column is non-null."""
+    return df.na.drop(how="any", subset=list(cols))
