@@ -181,3 +181,9 @@ def label_rows(df: DataFrame, cases: Sequence[tuple[Column, object]], default, o
 def drop_null_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep rows where every listed column is non-null."""
     return df.na.drop(how="any", subset=list(cols))
+
+
+def head_rows(df: DataFrame, n: int, order_by: Sequence[str | Column]) -> DataFrame:
+    """The first ``n`` rows under an order that breaks all ties (a per-partition
+    top-n merged once, never a full sort)."""
+    return df.orderBy(*order_by).limit(n)
