@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import parsing
+from tidewater.operators.select import exact_quantiles
 
 
 def _c(col: str | Column) -> Column:
@@ -91,27 +92,26 @@ def repair_date_order(start: str | Column, end: str | Column, days: int = 30) ->
 
 def quartile_fence(df: DataFrame, col: str | Column, k: float = 3.0) -> DataFrame:
     """One row: exact linearly interpolated Q1, Q3 of the non-null values and the
-    upper fence ``Q3 + k (Q3 - Q1)``. NaN counts as missing."""
-    c = _c(col)
-    clean = F.when(~F.isnan(c), c)
-    q = df.select(F.percentile(clean, F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-    return q.select(
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("q3"),
-        (F.col("_q")[1] + F.lit(k) * (F.col("_q")[1] - F.col("_q")[0])).alias("upper_fence"),
-    )
+    upper fence ``Q3 + k (Q3 - Q1)``. NaN counts as missing. The quartiles are
+    selected with bounded memory, so the fence comes back as constants."""
+    q1, q3 = exact_quantiles(df, col, [0.25, 0.75])
+    fence = None if q1 is None else q3 + k * (q3 - q1)
+    return df.sparkSession.createDataFrame([(q1, q3, fence)], "q1 double, q3 double, upper_fence double")
+
+
+def upper_fence(df: DataFrame, col: str | Column, k: float = 3.0) -> float | None:
+    """The upper fence ``Q3 + k IQR`` of ``col`` as a number (None without values)."""
+    q1, q3 = exact_quantiles(df, col, [0.25, 0.75])
+    return None if q1 is None else q3 + k * (q3 - q1)
 
 
 def cap_outliers(df: DataFrame, col: str, k: float = 3.0, limit_col: str | None = None) -> DataFrame:
     """Cap ``col`` at the upper fence ``Q3 + k IQR``; no lower cap, nulls stay.
-    The one-row fence is broadcast, so capping is a map-only pass."""
-    fence = F.broadcast(quartile_fence(df, col, k).select(F.col("upper_fence").alias("_limit")))
-    out = df.crossJoin(fence).withColumn(
-        col, F.when(F.col(col) > F.col("_limit"), F.col("_limit")).otherwise(F.col(col))
-    )
-    if limit_col:
-        return out.withColumnRenamed("_limit", limit_col)
-    return out.drop("_limit")
+    The fence is computed first, so capping is a map-only projection."""
+    fence = upper_fence(df, col, k)
+    limit = F.lit(fence).cast("double")
+    out = df.withColumn(col, F.when(F.col(col) > limit, limit).otherwise(F.col(col)))
+    return out.withColumn(limit_col, limit) if limit_col else out
 
 
 def group_median_fill(

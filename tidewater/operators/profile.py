@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.select import exact_quantiles_many
+
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -53,9 +55,15 @@ def distinct_first_seen(
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: non-null count, mean, sample standard deviation, min and max,
     as doubles, from one aggregate."""
+    return _describe(df, cols, drop_nan=False)
+
+
+def _describe(df: DataFrame, cols: Sequence[str], drop_nan: bool) -> DataFrame:
     aggs = []
     for i, c in enumerate(cols):
         x = _c(c).cast("double")
+        if drop_nan:
+            x = F.when(~F.isnan(x), x)
         aggs += [
             F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
             F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"),
@@ -75,27 +83,21 @@ def summarize_columns(
     df: DataFrame, cols: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75)
 ) -> DataFrame:
     """:func:`describe_columns` plus exact linearly interpolated quantiles
-    (``q25``, ``q50``, ``q75`` by default), NaN counted as missing."""
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.when(~F.isnan(_c(c).cast("double")), _c(c).cast("double"))
-        aggs += [
-            F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
-            F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"),
-            F.percentile(x, F.array(*[F.lit(p) for p in probs])).alias(f"q{i}"),
-        ]
-    one = df.agg(*aggs)
+    (``q25``, ``q50``, ``q75`` by default), NaN counted as missing. Quantiles are
+    selected with bounded memory (:mod:`tidewater.operators.select`)."""
+    described = {r["column_name"]: r for r in _describe(df, cols, drop_nan=True).collect()}
     names = [f"q{int(round(p * 100)):02d}" for p in probs]
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"), F.col(f"mean{i}").alias("mean"),
-            F.col(f"sd{i}").alias("stddev"), F.col(f"min{i}").alias("min"),
-            *[F.col(f"q{i}")[j].alias(names[j]) for j in range(len(probs))],
-            F.col(f"max{i}").alias("max"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    return one.select(F.inline(F.array(*entries)))
+    known = [(described[c]["n"], described[c]["min"], described[c]["max"]) for c in cols]
+    qs = exact_quantiles_many(df, list(cols), probs, known)
+    rows = []
+    for c, q in zip(cols, qs):
+        d = described[c]
+        rows.append((c, d["n"], d["mean"], d["stddev"], d["min"], *q, d["max"]))
+    schema = ", ".join(
+        ["column_name string", "n bigint", "mean double", "stddev double", "min double"]
+        + [f"{n} double" for n in names] + ["max double"]
+    )
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def quantiles(
@@ -107,17 +109,23 @@ def quantiles(
 ) -> DataFrame:
     """(column_name, p, value) for every column and probability.
 
-    ``exact`` uses linear interpolation between order statistics, whose
-    aggregation buffer holds one count per distinct value. Otherwise a
-    mergeable sketch with bounded memory is used; its value is an input value
-    whose rank is within ``n / accuracy`` of ``p n``.
+    ``exact`` interpolates linearly between order statistics, which are
+    selected with bounded memory (:mod:`tidewater.operators.select`).
+    Otherwise one pass of a mergeable sketch is used; its value is an input
+    value whose rank is within ``n / accuracy`` of ``p n``.
     """
+    if exact:
+        rows = [
+            (c, float(p), v)
+            for c, qs in zip(cols, exact_quantiles_many(df, list(cols), probs))
+            for p, v in zip(probs, qs)
+        ]
+        return df.sparkSession.createDataFrame(rows, "column_name string, p double, value double")
     parr = F.array(*[F.lit(float(p)) for p in probs])
     aggs = []
     for i, c in enumerate(cols):
         x = F.when(~F.isnan(_c(c).cast("double")), _c(c).cast("double"))
-        agg = F.percentile(x, parr) if exact else F.percentile_approx(x, parr, accuracy)
-        aggs.append(agg.alias(f"q{i}"))
+        aggs.append(F.percentile_approx(x, parr, accuracy).alias(f"q{i}"))
     one = df.agg(*aggs)
     entries = [
         F.struct(F.lit(c).alias("column_name"), F.lit(float(p)).alias("p"), F.col(f"q{i}")[j].cast("double").alias("value"))

@@ -309,13 +309,13 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign and step (channel fix, date repair, spend cap), the value
     before and after, for the steps that changed something."""
     raw = _raw(spark, data_dir)
-    fence = F.broadcast(clean.quartile_fence(raw.select(parsing.money("Spend").alias("s")), "s"))
+    fence = F.lit(clean.upper_fence(raw.select(parsing.money("Spend").alias("s")), "s")).cast("double")
     one = raw.select("Campaign_ID", "Channel", "Start_Date", "End_Date", "Spend").dropDuplicates(["Campaign_ID"])
     start = parsing.timestamp_text("Start_Date")
     end = parsing.timestamp_text("End_Date")
     new_end, _ = clean.repair_date_order(start, end, 30)
     spend = parsing.money("Spend")
-    capped = F.when(spend > F.col("upper_fence"), F.col("upper_fence")).otherwise(spend)
+    capped = F.when(spend > fence, fence).otherwise(spend)
     steps = F.array(
         F.struct(F.lit("channel").alias("step"), F.col("Channel").alias("before"),
                  channel_fixed().alias("after")),
@@ -324,7 +324,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit("spend").alias("step"), spend.cast("string").alias("before"),
                  capped.cast("string").alias("after")),
     )
-    changes = one.crossJoin(fence).select(F.col("Campaign_ID").alias("campaign_id"), F.inline(steps))
+    changes = one.select(F.col("Campaign_ID").alias("campaign_id"), F.inline(steps))
     return changes.where(~F.col("before").eqNullSafe(F.col("after")))
 
 
