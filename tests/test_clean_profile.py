@@ -131,3 +131,28 @@ def test_hash_sample_is_repeatable_and_keeps_copies_together(spark):
     b = relational.hash_sample(df.repartition(5), "k", 0.3)
     assert sorted(r[0] for r in a.collect()) == sorted(r[0] for r in b.collect())
     assert all(c == 10 for c in [r["count"] for r in a.groupBy("k").count().collect()])
+
+
+def test_hour_of_ignores_session_time_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2024-03-10 02:30:00",), ("2024-11-03 01:30:00",)], "s string")
+        p = parsing.timestamp_text("s", ("yyyy-MM-dd HH:mm:ss",))
+        got = [r[0] for r in df.select(parsing.hour_of(p)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [dt.datetime(2024, 3, 10, 2), dt.datetime(2024, 11, 3, 1)]
+
+
+def test_minutes_between_across_daylight_saving(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(
+            [("2024-03-10 01:50:00", "2024-03-10 03:20:00"), ("2024-03-10 03:20:00", "2024-03-10 01:50:59")],
+            "a string, b string")
+        fmt = ("yyyy-MM-dd HH:mm:ss",)
+        got = [r[0] for r in df.select(parsing.whole_minutes_between(
+            parsing.timestamp_text("a", fmt), parsing.timestamp_text("b", fmt))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [90, -89]

@@ -77,3 +77,26 @@ def unsigned_hash_fraction(text: Column, seed: int | str) -> Column:
     the value, never on partitioning or row order."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), text.cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast(LongType()) / F.lit(float(2**32))
+
+
+def hour_of(ts: str | Column) -> Column:
+    """A timestamp without zone truncated to its hour on the wall clock (no
+    session time zone involved, so daylight-saving days keep every hour)."""
+    t = _c(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def wall_seconds(ts: str | Column) -> Column:
+    """Seconds since 1970-01-01 00:00 on the wall clock of a timestamp without
+    zone (whole seconds), independent of the session time zone."""
+    t = _c(ts)
+    return (
+        F.unix_date(F.to_date(t)).cast("bigint") * 86400
+        + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    )
+
+
+def whole_minutes_between(start: str | Column, end: str | Column) -> Column:
+    """Whole minutes from ``start`` to ``end`` (timestamps without zone),
+    truncated toward zero; negative when ``end`` is earlier."""
+    return ((wall_seconds(end) - wall_seconds(start)) / 60).cast("bigint")

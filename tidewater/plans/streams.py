@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.parsing import timestamp_text, whole_number
+from tidewater.functions.parsing import hour_of, timestamp_text, whole_number
 from tidewater.plans.tables import load
 from tidewater.session import table_location
 from tidewater.sources.tables import table_scan
@@ -59,7 +59,7 @@ def hourly_zone_trips(batch: DataFrame) -> DataFrame:
     t = batch.select(
         "PULocationID", timestamp_text("tpep_pickup_datetime", ("yyyy-MM-dd HH:mm:ss",)).alias("p"), "total_amount"
     ).where(F.col("p").isNotNull())
-    return t.groupBy("PULocationID", F.date_trunc("hour", "p").cast("timestamp_ntz").alias("hour")).agg(
+    return t.groupBy("PULocationID", hour_of("p").alias("hour")).agg(
         F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
     )
 

@@ -200,7 +200,7 @@ def math_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trips(spark, data_dir).select(
         "fare_amount",
         F.when(fare != 0, F.lit(100.0) * F.col("tip_amount") / fare).alias("tip_pct"),
-        F.timestamp_diff("MINUTE", pickup("tpep_pickup_datetime"), pickup("tpep_dropoff_datetime")).alias("minutes"),
+        parsing.whole_minutes_between(pickup("tpep_pickup_datetime"), pickup("tpep_dropoff_datetime")).alias("minutes"),
         F.bround(fare, 0).alias("fare_round"),
         (fare % F.lit(5.0)).alias("fare_mod5"),
         F.when(fare > -1, F.log1p(fare)).alias("fare_log1p"),
