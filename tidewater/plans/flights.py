@@ -54,11 +54,17 @@ def type_flights(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
+# The flight export as delivered: every column is text.
+EXPORT_SCHEMA = ", ".join(f"{c} string" for c in EXPORT_ORDER)
+
+
 def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the raw export and overwrite the stored ``flights_typed`` table;
-    rerunning replaces the table with an identical version."""
+    """Read the export under an all-text schema, type it and overwrite the
+    stored ``flights_typed`` table; rerunning replaces the table with an
+    identical version."""
+    raw = spark.read.schema(EXPORT_SCHEMA).parquet(f"{data_dir.rstrip('/')}/flights.parquet")
     path = table_location(spark, "flights_typed", data_dir)
-    table_overwrite(type_flights(_flights(spark, data_dir)), path)
+    table_overwrite(type_flights(raw), path)
     return table_scan(spark, path)
 
 
