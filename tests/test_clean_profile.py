@@ -3,7 +3,6 @@ including deliberately malformed values made up for the tests."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tidewater.functions import parsing
 from tidewater.operators import clean, profile, relational

@@ -5,7 +5,6 @@ import io
 import json
 import zipfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from tidewater.functions import udfs

@@ -14,7 +14,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions import parsing
 from tidewater.operators.select import exact_quantiles
 
 
@@ -164,23 +163,6 @@ def drop_duplicate_rows(df: DataFrame, cols: Sequence[str] | None = None) -> Dat
     return df.dropDuplicates(list(cols)) if cols else df.dropDuplicates()
 
 
-__all__ = [
-    "normal_name",
-    "normalize_headers",
-    "drop_columns",
-    "replace_values",
-    "map_values",
-    "extract_pattern",
-    "find_violations",
-    "repair_date_order",
-    "quartile_fence",
-    "cap_outliers",
-    "group_median_fill",
-    "profile_table",
-    "metric_rows",
-    "drop_duplicate_rows",
-    "parsing",
-]
 
 
 def cleaning_audit(

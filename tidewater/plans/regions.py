@@ -5,7 +5,6 @@ per year, unpivots to metric rows and re-pivots on metric-and-year labels.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.operators import reshape
 from tidewater.plans.tables import load
