@@ -3,6 +3,7 @@ including deliberately malformed values made up for the tests."""
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from tidewater.functions import parsing
 from tidewater.operators import clean, profile, relational
@@ -155,3 +156,20 @@ def test_minutes_between_across_daylight_saving(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [90, -89]
+
+
+def test_global_row_number_matches_single_window(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    rnd = random.Random(5)
+    rows = [(rnd.randint(0, 40), f"k{rnd.randint(0, 9999):05d}") for _ in range(3000)]
+    df = spark.createDataFrame(rows, "n long, k string").dropDuplicates(["k"])
+    order = [F.col("n").desc(), F.col("k").asc()]
+    got = relational.global_row_number(df, order, "n", descending=True, buckets=16)
+    want = df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    asc = relational.global_row_number(df, [F.col("n"), F.col("k")], "n", buckets=7)
+    want_asc = df.withColumn("rank", F.row_number().over(Window.orderBy("n", "k")))
+    assert sorted(map(tuple, asc.collect())) == sorted(map(tuple, want_asc.collect()))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.select import exact_quantiles_many
@@ -30,13 +30,12 @@ def value_counts(df: DataFrame, cols: Sequence[str], dropna: bool = True) -> Dat
 
 
 def rank_by_count(df: DataFrame, count_col: str, tie_cols: Sequence[str], out: str = "rank") -> DataFrame:
-    """Dense 1..k ranking by descending count, ties broken by ``tie_cols``.
+    """Gapless 1..k ranking by descending count, ties broken by ``tie_cols``,
+    numbered range by range rather than in one task."""
+    from tidewater.operators.relational import global_row_number
 
-    Applied to an already aggregated frequency table, whose size is the number
-    of distinct values, not the number of rows.
-    """
-    w = Window.orderBy(F.col(count_col).desc(), *[F.col(c).asc() for c in tie_cols])
-    return df.withColumn(out, F.row_number().over(w))
+    order = [F.col(count_col).desc(), *[F.col(c).asc() for c in tie_cols]]
+    return global_row_number(df, order, count_col, descending=True, out=out)
 
 
 def distinct_first_seen(
@@ -44,12 +43,14 @@ def distinct_first_seen(
 ) -> DataFrame:
     """Distinct non-null values of ``col`` with where each first appears (smallest
     ``order_by``), its 1-based order of appearance and its number of rows."""
+    from tidewater.operators.relational import global_row_number
+
     firsts = (
         df.where(_c(col).isNotNull())
         .groupBy(col)
         .agg(F.min(order_by).alias(first_out), F.count(F.lit(1)).alias("n_lines"))
     )
-    return firsts.withColumn(order_out, F.row_number().over(Window.orderBy(first_out, col)))
+    return global_row_number(firsts, [F.col(first_out), F.col(col)], first_out, out=order_out)
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
