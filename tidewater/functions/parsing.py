@@ -14,8 +14,6 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 # Tokens read as "true" when parsing a yes/no flag (after trimming, any case).
 TRUE_TOKENS = ("true", "yes", "y", "1")
-# Tokens read as "false" when parsing a yes/no flag (after trimming, any case).
-FALSE_TOKENS = ("false", "no", "n", "0")
 
 # Date and time layouts tried in order when a column mixes formats: full
 # timestamp, plain date, then day-first with slashes (single digits allowed).

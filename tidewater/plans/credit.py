@@ -54,20 +54,22 @@ TRAIN_TEST_SPLIT_SQL = f"SELECT CustomerID, {_SPLIT_EXPR} AS split FROM {_LABELL
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric features plus category indices learned on training rows, as one
     array of doubles per labelled applicant with an income."""
-    rows = split_rows(_applicants(spark, data_dir)).where(F.col("Income").isNotNull())
     from pyspark.ml import Pipeline
 
+    rows = split_rows(_applicants(spark, data_dir))
+    # categories are learned from every training row; only rows with an income
+    # can be assembled into a vector
     model = Pipeline(stages=ml.feature_pipeline(CATEGORICAL, NUMERIC)).fit(rows.where(F.col("split") == "train"))
-    out = ml.feature_arrays(model.transform(rows))
+    out = ml.feature_arrays(model.transform(rows.where(F.col("Income").isNotNull())))
     return out.select("CustomerID", "split", "features", LABEL)
 
 
 FEATURE_VECTORS_SQL = f"""
 WITH s AS (SELECT *, {_SPLIT_EXPR} AS split FROM {_LABELLED}),
 e AS (SELECT EmploymentStatus AS v, row_number() OVER (ORDER BY count(*) DESC, EmploymentStatus) - 1 AS i
-      FROM s WHERE split = 'train' AND Income IS NOT NULL AND EmploymentStatus IS NOT NULL GROUP BY 1),
+      FROM s WHERE split = 'train' AND EmploymentStatus IS NOT NULL GROUP BY 1),
 c AS (SELECT CreditScore AS v, row_number() OVER (ORDER BY count(*) DESC, CreditScore) - 1 AS i
-      FROM s WHERE split = 'train' AND Income IS NOT NULL AND CreditScore IS NOT NULL GROUP BY 1)
+      FROM s WHERE split = 'train' AND CreditScore IS NOT NULL GROUP BY 1)
 SELECT s.CustomerID, s.split,
        [CAST(Age AS DOUBLE), CAST(Income AS DOUBLE), CAST(YearsEmployed AS DOUBLE),
         CAST(NumDefaultAccounts AS DOUBLE), DebtToIncomeRatio,
