@@ -173,3 +173,31 @@ def test_global_row_number_matches_single_window(spark):
     asc = relational.global_row_number(df, [F.col("n"), F.col("k")], "n", buckets=7)
     want_asc = df.withColumn("rank", F.row_number().over(Window.orderBy("n", "k")))
     assert sorted(map(tuple, asc.collect())) == sorted(map(tuple, want_asc.collect()))
+
+
+def test_every_second_item(spark):
+    df = spark.createDataFrame([(1, i) for i in range(1, 8)], "g long, v long")
+    plain = relational.every_nth_row(df, ["g"], [F.col("v")], 2)
+    ranged = relational.every_nth_row(df, ["g"], [F.col("v")], 2, ranges=[F.floor(F.col("v") / 3)])
+    assert sorted(r["v"] for r in plain.collect()) == [2, 4, 6]
+    assert sorted((r["v"], r["seq"]) for r in ranged.collect()) == [(2, 2), (4, 4), (6, 6)]
+
+
+def test_word_counts(spark):
+    from tidewater.operators import text
+
+    df = spark.createDataFrame([(1, "hello world hello spark"), (2, "spark  x"), (3, None)], "id long, t string")
+    got = {r["term"]: (r["n"], r["docs"]) for r in text.term_counts(df, ["id"], "t").collect()}
+    assert got == {"hello": (2, 1), "world": (1, 1), "spark": (2, 2), "x": (1, 1)}
+
+
+def test_salary_summary_fixture(spark):
+    from tidewater.plans.salaries import summarize_employees
+
+    rows = [(1, "Ann", "Lee", 2000, "Dev"), (1, "Ann", "Lee", 3000, "Dev"), (2, "Bob", None, 1000, "Ops"),
+            (2, "Rob", "Ray", 3000, "Ops"), (3, "Cy", "Moe", 1500, "QA"), (3, "Cy", "Moe", 2500, "QA")]
+    df = spark.createDataFrame(rows, "id long, FirstName string, LastName string, Salary int, Designation string")
+    got = {r["id"]: (r["first_name"], r["last_name"], r["max_salary"], r["min_salary"], r["total_salary"], r["salaries"])
+           for r in summarize_employees(df).collect()}
+    assert got == {1: ("Ann", "Lee", 3000, 2000, 5000, [2000, 3000]), 2: ("Bob", None, 3000, 1000, 4000, [1000, 3000]),
+                   3: ("Cy", "Moe", 2500, 1500, 4000, [1500, 2500])}

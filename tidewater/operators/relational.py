@@ -221,3 +221,21 @@ def global_row_number(
         .withColumn(out, (F.col("_off") + F.col("_local")).cast("int"))
         .drop("_b", "_off", "_local")
     )
+
+
+def every_nth_row(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    n: int = 2,
+    ranges: Sequence[Column] | None = None,
+    out: str = "seq",
+) -> DataFrame:
+    """Rows numbered from 1 per key in ``order``; every ``n``-th kept. With
+    ``ranges`` (a coarsening of the order, see :func:`numbered_within`) a busy
+    key is numbered in parallel."""
+    if ranges:
+        numbered = numbered_within(df, keys, order, ranges, out)
+    else:
+        numbered = df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(out) % n == 0)

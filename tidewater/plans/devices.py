@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.udtfs import FIXED_VOCABULARY, sorted_terms
-from tidewater.operators import nested
+from tidewater.operators import nested, text
 from tidewater.plans.tables import load
 from tidewater.session import table_location
 from tidewater.sources.tables import committed_versions, table_overwrite, table_scan
@@ -220,7 +220,7 @@ FROM a
 
 def description_tokens_col(col: str = "description") -> Column:
     """Tokens of a text split on single spaces, empty tokens dropped."""
-    return F.filter(F.split(F.col(col), " "), lambda t: t != "")
+    return text.tokens(col)
 
 
 def descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,9 +231,7 @@ def descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def description_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences and number of descriptions per word over all descriptions.
     Counted per (description, word) first, combining map-side, then per word."""
-    d = descriptions(spark, data_dir).select("page_id", "pos", F.explode(description_tokens_col()).alias("term"))
-    per_doc = d.groupBy("page_id", "pos", "term").agg(F.count(F.lit(1)).alias("k"))
-    return per_doc.groupBy("term").agg(F.sum("k").alias("n"), F.count(F.lit(1)).alias("docs"))
+    return text.term_counts(descriptions(spark, data_dir), ["page_id", "pos"], "description")
 
 
 _DESC_SQL = _OBJECTS_SQL + """,
@@ -265,19 +263,10 @@ FROM t
 """
 
 
-def term_count_columns(tokens: Column, words, prefix: str = "") -> list[Column]:
-    """One integer column per word: how many tokens equal it exactly."""
-
-    def count_of(word: str) -> Column:
-        return F.size(F.filter(tokens, lambda t: t == F.lit(word)))
-
-    return [count_of(w).alias(f"{prefix}{w}") for w in words]
-
-
 def fixed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the fixed vocabulary ka, lo, mi per description."""
     return descriptions(spark, data_dir).select(
-        "page_id", "pos", *term_count_columns(description_tokens_col(), FIXED_VOCABULARY, "count_")
+        "page_id", "pos", *text.vocabulary_counts("description", FIXED_VOCABULARY, "count_")
     )
 
 
@@ -292,7 +281,7 @@ FROM t
 def dynamic_term_counts(spark: SparkSession, data_dir: str, terms: str = DYNAMIC_TERMS) -> DataFrame:
     """Per description, one count column per sorted distinct word of ``terms``."""
     return descriptions(spark, data_dir).select(
-        "page_id", "pos", *term_count_columns(description_tokens_col(), sorted_terms(terms))
+        "page_id", "pos", *text.vocabulary_counts("description", sorted_terms(terms))
     )
 
 

@@ -16,11 +16,10 @@ def _salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "staff_salaries")
 
 
-def group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def summarize_employees(s: DataFrame) -> DataFrame:
     """Per id: smallest first name (with the smallest non-null last name under
     it), smallest designation, salary max, min, 64-bit total and sorted list.
     One native aggregate; the name pair comes from a minimum over a struct."""
-    s = _salaries(spark, data_dir)
     name = F.min(F.struct("FirstName", F.col("LastName").isNull().alias("no_last"), "LastName"))
     agg = s.groupBy("id").agg(
         name.alias("_name"),
@@ -38,6 +37,11 @@ def group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary per employee id over ``staff_salaries``."""
+    return summarize_employees(_salaries(spark, data_dir))
+
+
 GROUP_PROFILE_SQL = """
 WITH n AS (SELECT id, FirstName, min(LastName) AS ln FROM staff_salaries GROUP BY id, FirstName),
 m AS (SELECT id, min(FirstName) AS first_name FROM n GROUP BY id),

@@ -127,8 +127,8 @@ def every_nth_trip(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     # sub-ranges: vendor and pickup hour, a prefix of the full row order, so a
     # busy zone is numbered hour by hour in parallel
     ranges = [F.col("VendorID"), F.substring("tpep_pickup_datetime", 1, 13)]
-    numbered = relational.numbered_within(trips, ["PULocationID"], order, ranges)
-    return numbered.where(F.col("seq") % n == 0).select(
+    kept = relational.every_nth_row(trips, ["PULocationID"], order, n, ranges)
+    return kept.select(
         "PULocationID", F.col("seq").cast("bigint").alias("seq"), "tpep_pickup_datetime", "total_amount"
     )
 
