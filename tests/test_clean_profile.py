@@ -164,7 +164,7 @@ def test_global_row_number_matches_single_window(spark):
     from pyspark.sql import Window
 
     rnd = random.Random(5)
-    rows = [(rnd.randint(0, 40), f"k{rnd.randint(0, 9999):05d}") for _ in range(3000)]
+    rows = [(rnd.randint(0, 40) if rnd.random() > 0.05 else None, f"k{rnd.randint(0, 9999):05d}") for _ in range(3000)]
     df = spark.createDataFrame(rows, "n long, k string").dropDuplicates(["k"])
     order = [F.col("n").desc(), F.col("k").asc()]
     got = relational.global_row_number(df, order, "n", descending=True, buckets=16)

@@ -199,8 +199,8 @@ def global_row_number(
 ) -> DataFrame:
     """Number all rows 1..n in ``order`` without one task sorting everything.
 
-    ``range_col`` is a numeric column that ``order`` sorts by first (ascending,
-    or descending with ``descending``). Rows are cut into value ranges of it
+    ``range_col`` is a numeric column that ``order`` sorts by first (ascending
+    with nulls first, or descending with nulls last when ``descending``). Rows are cut into value ranges of it
     from an approximate quantile sketch; each range is numbered by its own
     window and shifted by the row counts of the ranges before it.
     """
@@ -211,7 +211,8 @@ def global_row_number(
     v = F.col(range_col).cast("double")
     # ascending: bucket = cuts below the value; descending: cuts at or above it
     b = (F.size(F.filter(arr, lambda c: c >= v)) if descending else F.size(F.filter(arr, lambda c: c < v)))
-    tagged = df.withColumn("_b", F.coalesce(b, F.lit(-1)))
+    # nulls come first in ascending order and last in descending order
+    tagged = df.withColumn("_b", F.coalesce(b, F.lit(len(cuts) + 1 if descending else -1)))
     totals = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
