@@ -169,10 +169,10 @@ def test_global_row_number_matches_single_window(spark):
     order = [F.col("n").desc(), F.col("k").asc()]
     got = relational.global_row_number(df, order, "n", descending=True, buckets=16)
     want = df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     asc = relational.global_row_number(df, [F.col("n"), F.col("k")], "n", buckets=7)
     want_asc = df.withColumn("rank", F.row_number().over(Window.orderBy("n", "k")))
-    assert sorted(map(tuple, asc.collect())) == sorted(map(tuple, want_asc.collect()))
+    assert sorted(map(tuple, asc.collect()), key=repr) == sorted(map(tuple, want_asc.collect()), key=repr)
 
 
 def test_every_second_item(spark):

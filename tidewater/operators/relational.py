@@ -212,7 +212,7 @@ def global_row_number(
     # ascending: bucket = cuts below the value; descending: cuts at or above it
     b = (F.size(F.filter(arr, lambda c: c >= v)) if descending else F.size(F.filter(arr, lambda c: c < v)))
     # nulls come first in ascending order and last in descending order
-    tagged = df.withColumn("_b", F.coalesce(b, F.lit(len(cuts) + 1 if descending else -1)))
+    tagged = df.withColumn("_b", F.when(v.isNull(), F.lit(len(cuts) + 1 if descending else -1)).otherwise(b))
     totals = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
