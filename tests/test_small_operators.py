@@ -40,3 +40,19 @@ def test_plain_logistic_fit_recovers_rule(spark):
     scored = ml.score_rows(model, df)
     acc = scored.where(F.col("prediction") == F.col("y")).count() / df.count()
     assert acc > 0.9
+
+
+def test_projection_filter_rename_fill_topk(spark):
+    from tidewater.operators import reshape
+
+    df = spark.createDataFrame(
+        [(1, "a", 5.0), (1, "b", 9.0), (2, "c", None), (2, "d", 3.0), (3, None, 1.0)], "g long, name string, v double")
+    assert relational.select_columns(df, [0, "v"]).columns == ["g", "v"]
+    assert relational.filter_rows(df, F.col("v") > 2, "g < 2").count() == 2
+    assert relational.rename_columns(df, {"v": "value"}).columns == ["g", "name", "value"]
+    filled = reshape.fill_nulls(df, {"v": 0.0, "name": "?"})
+    assert filled.where("v IS NULL OR name IS NULL").count() == 0
+    top = relational.top_k_per_group(df, ["g"], [F.col("v").desc_nulls_last()], 1)
+    assert sorted((r["g"], r["name"]) for r in top.collect()) == [(1, "b"), (2, "d"), (3, None)]
+    both = relational.union_all(df.select("g", "v"), df.select("v", "g"))
+    assert both.count() == 10 and both.columns == ["g", "v"]

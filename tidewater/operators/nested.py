@@ -89,10 +89,6 @@ def json_payload(fields: Mapping[str, Column], nested: Mapping[str, Mapping[str,
     return F.to_json(F.struct(*parts))
 
 
-def defaulted_text(cols: Sequence[Column], default: str = "") -> list[Column]:
-    return [F.coalesce(c, F.lit(default)) for c in cols]
-
-
 def parse_json_struct(col: str | Column, schema, strict: bool = False) -> Column:
     """JSON text to a struct under ``schema``. Malformed text gives a struct of
     nulls, or fails the job with ``strict``."""

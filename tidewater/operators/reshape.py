@@ -59,8 +59,3 @@ def repivot(
 def fill_nulls(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Replace nulls in the listed columns with constants."""
     return df.withColumns({c: F.coalesce(F.col(f"`{c}`"), F.lit(v)) for c, v in values.items()})
-
-
-def stack_columns(one_row: DataFrame, entries: Sequence[Column]) -> DataFrame:
-    """Expand structs built over a frame's columns into rows."""
-    return one_row.select(F.inline(F.array(*entries)))
