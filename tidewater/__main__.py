@@ -1,7 +1,8 @@
 """Run one ready-made job from the command line.
 
-    spark-submit -m tidewater bills.missing_date_ranges /data/raw --out /data/out/gaps
     python -m tidewater taxi.summary /data/raw            # prints the first rows
+    spark-submit --py-files tidewater.zip tidewater/__main__.py \
+        bills.missing_date_ranges /data/raw --out /data/out/gaps
 
 The job reads ``<data_dir>/<table>.parquet``; with ``--out`` its result is
 written as Parquet (a new folder), otherwise the first rows are shown.
