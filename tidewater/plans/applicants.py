@@ -131,3 +131,24 @@ def age_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AGE_BATCHES_SQL = "SELECT * FROM credit_applicants WHERE Age > 30"
+
+
+def jdbc_roundtrip(
+    spark: SparkSession,
+    data_dir: str,
+    url: str,
+    table: str = "credit_applicants",
+    properties: dict[str, str] | None = None,
+    partitions: int = 8,
+) -> DataFrame:
+    """Overwrite ``table`` in the database at ``url`` with the applicants, then
+    read it back in ``partitions`` parallel range queries over CustomerID
+    (rows with a null id are read by the first range)."""
+    from tidewater.sources.jdbc import column_bounds, jdbc_scan, jdbc_write
+
+    src = _applicants(spark, data_dir)
+    jdbc_write(src, url, table, mode="overwrite", properties=properties, text_type="VARCHAR(256)")
+    lo, hi = column_bounds(src, ID)
+    if lo is None:
+        return jdbc_scan(spark, url, table, properties=properties)
+    return jdbc_scan(spark, url, table, ID, int(lo), int(hi), partitions, properties).select(*src.columns)
