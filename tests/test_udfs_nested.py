@@ -140,7 +140,8 @@ def test_fetch_and_post_with_injected_transport(spark):
     assert pages[1]["status"] == 200 and json.loads(pages[1]["body"])["url"].endswith("/1")
     assert pages[2]["status"] == 503 and pages[2]["body"] is None
     payloads = spark.createDataFrame([("a", '{"x": 1}')], "device_id string, payload string")
-    out = http_enrich(payloads, "https://svc.example.invalid/post", "payload", ["device_id"], transport=transport).first()
+    out = http_enrich(payloads, "https://svc.example.invalid/post", "payload", ["device_id"], transport=transport,
+                      concurrency=2).first()
     assert out["status"] == 200 and out["error"] is None
     assert json.loads(out["response"])["body"] == {"x": 1}
 

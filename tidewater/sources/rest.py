@@ -41,10 +41,12 @@ def fetch_pages(
     id_col: str = "page_id",
     transport: Transport | None = None,
     timeout: float = 30.0,
+    concurrency: int | None = None,
 ) -> DataFrame:
     """GET every URL of ``requests`` on the executors; rows of (page_id,
     fetched_at, status, body) with body null unless the status is 200 -- the
-    shape :mod:`tidewater.plans.devices` ingests."""
+    shape :mod:`tidewater.plans.devices` ingests. ``concurrency`` caps how many
+    tasks (and so connections) call the service at once."""
     send = transport or urllib_transport
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -61,9 +63,10 @@ def fetch_pages(
                 )
             yield pd.DataFrame(out, columns=["page_id", "fetched_at", "status", "body"])
 
-    return requests.select(id_col, url_col).mapInPandas(
-        run, "page_id bigint, fetched_at timestamp_ntz, status int, body string"
-    )
+    src = requests.select(id_col, url_col)
+    if concurrency:
+        src = src.repartition(concurrency)
+    return src.mapInPandas(run, "page_id bigint, fetched_at timestamp_ntz, status int, body string")
 
 
 def idempotency_key(*parts: str | None) -> str:
@@ -78,10 +81,12 @@ def http_enrich(
     transport: Transport | None = None,
     timeout: float = 30.0,
     max_attempts: int = 3,
+    concurrency: int | None = None,
 ) -> DataFrame:
     """POST each row's JSON ``payload_col`` to ``url`` and return the key columns
     with ``status``, ``response`` and ``error`` (null on success). Failures are
-    reported per row instead of failing the job; 429 and 5xx are retried."""
+    reported per row instead of failing the job; 429 and 5xx are retried.
+    ``concurrency`` caps how many tasks post at once."""
     send = transport or urllib_transport
     keys = list(key_cols)
     in_schema = df.select(*keys).schema
@@ -119,4 +124,6 @@ def http_enrich(
             yield out
 
     src = df.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col(payload_col).alias("_payload"))
+    if concurrency:
+        src = src.repartition(concurrency)
     return src.mapInPandas(run, out_schema)
