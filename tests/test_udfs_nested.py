@@ -182,3 +182,20 @@ def test_workbook_sheet_values(spark, tmp_path):
                         spark.createDataFrame([], "Col1 string, Col2 double").schema)
     assert out.count() == 6
     assert {(r["Col1"], r["Col2"]) for r in out.collect()} == {(None, 3.5), ("rich text", 7.0)}
+
+
+def test_package_code_travels_by_value(tmp_path):
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from tidewater.functions import udtfs
+
+    payload = cloudpickle.dumps((udtfs.tokens, udtfs.FixedTermCounts))
+    code = "import pickle, sys; f, c = pickle.loads(sys.stdin.buffer.read()); print(f('a  b c'))"
+    # an isolated interpreter in another folder cannot import the package itself
+    out = subprocess.run([sys.executable, "-I", "-c", code], input=payload, cwd=tmp_path,
+                         capture_output=True, timeout=120)
+    assert out.returncode == 0, out.stderr.decode()[-500:]
+    assert out.stdout.decode().strip() == "['a', 'b', 'c']"

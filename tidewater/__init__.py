@@ -15,3 +15,19 @@ evaluator; Catalyst plans the work.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_with_tasks() -> None:
+    """Send this package's functions and classes to Python workers by value, so
+    UDFs, table functions and batch maps run even where workers cannot import
+    the package (a driver started from another folder, a cluster without it)."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_with_tasks()
