@@ -192,7 +192,7 @@ def test_package_code_travels_by_value(tmp_path):
 
     from tidewater.functions import udtfs
 
-    payload = cloudpickle.dumps((udtfs.tokens, udtfs.FixedTermCounts))
+    payload = cloudpickle.dumps((udtfs.tokens, udtfs.FixedTermCounts.func))
     code = "import pickle, sys; f, c = pickle.loads(sys.stdin.buffer.read()); print(f('a  b c'))"
     # an isolated interpreter in another folder cannot import the package itself
     out = subprocess.run([sys.executable, "-I", "-c", code], input=payload, cwd=tmp_path,
