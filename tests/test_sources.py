@@ -41,5 +41,7 @@ def test_inline_range_view_and_head(spark):
     view = files.temp_view(ids.withColumn("sq", F.col("id") * F.col("id")), "squares_for_test")
     assert spark.sql("SELECT sum(sq) FROM squares_for_test").first()[0] == 285
     assert weights.count() == 2 and view.count() == 10
+    listed = {r["name"]: r["is_temporary"] for r in files.catalog_tables(spark).collect()}
+    assert listed.get("squares_for_test") is True
     assert [r["id"] for r in relational.head_rows(ids, 3, [F.col("id").desc()]).collect()] == [9, 8, 7]
     assert [r["id"] for r in relational.slice_rows(ids, 2, 5, ["id"]).collect()] == [2, 3, 4]

@@ -129,3 +129,9 @@ def temp_view(df: DataFrame, name: str) -> DataFrame:
 def col_ref(name: str) -> Column:
     """Column reference that tolerates spaces and dots in the name."""
     return F.col(f"`{name}`")
+
+
+def catalog_tables(spark: SparkSession) -> DataFrame:
+    """Tables and views the session can see: name, database, whether temporary."""
+    rows = [(t.name, t.database, bool(t.isTemporary)) for t in spark.catalog.listTables()]
+    return spark.createDataFrame(rows, "name string, database string, is_temporary boolean")
