@@ -89,3 +89,13 @@ def test_versioned_table_reads_latest_committed(spark, tmp_path):
     # an uncommitted folder (no _SUCCESS marker) is never read
     (tmp_path / "t" / "v000003").mkdir()
     assert table_scan(spark, path).count() == 5
+
+
+def test_partitioned_version_prunes_folders(spark, tmp_path):
+    path = str(tmp_path / "p")
+    df = spark.range(100).withColumn("month", (F.col("id") % 12 + 1).cast("int"))
+    table_overwrite(df, path, partition_by=["month"])
+    q = table_scan(spark, path).where("month = 3")
+    plan = q._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and "(month" in plan
+    assert sorted(r["id"] for r in q.collect()) == list(range(2, 100, 12))

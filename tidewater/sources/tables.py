@@ -66,22 +66,33 @@ def _all_versions(spark: SparkSession, path: str) -> list[int]:
     )
 
 
-def table_overwrite(df: DataFrame, path: str, format: str = "parquet", tag: str | None = None) -> str:
+def table_overwrite(
+    df: DataFrame,
+    path: str,
+    format: str = "parquet",
+    tag: str | None = None,
+    partition_by: list[str] | None = None,
+) -> str:
     """Store ``df`` as the next version of the table at ``path``; return its folder.
 
     The version folder must not exist yet, so two concurrent writers cannot
     interleave: the second one fails instead of mixing files. An optional
     ``tag`` (letters, digits, ``-``) is committed together with the version, as
-    part of its folder name; :func:`current_tag` reads it back.
+    part of its folder name; :func:`current_tag` reads it back. ``partition_by``
+    lays the version out in folders per value, so filters on those columns skip
+    whole folders when the table is read.
     """
+    writer = df.write.format(format)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if format == "delta":
-        df.write.format("delta").mode("overwrite").save(path)
+        writer.mode("overwrite").save(path)
         return path
     spark = df.sparkSession
     existing = _all_versions(spark, path)
     nxt = (existing[-1] + 1) if existing else 1
     target = f"{path.rstrip('/')}/v{nxt:06d}" + (f"_{tag}" if tag else "")
-    df.write.format(format).mode("errorifexists").save(target)
+    writer.mode("errorifexists").save(target)
     return target
 
 
