@@ -60,12 +60,12 @@ EXPORT_SCHEMA = ", ".join(f"{c} string" for c in EXPORT_ORDER)
 
 def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the export under an all-text schema, type it and overwrite the
-    stored ``flights_typed`` table; rerunning replaces the table with an
-    identical version."""
+    stored ``flights_typed`` table, laid out by month so monthly reads skip
+    the other months; rerunning replaces the table with an identical version."""
     raw = spark.read.schema(EXPORT_SCHEMA).parquet(f"{data_dir.rstrip('/')}/flights.parquet")
     path = table_location(spark, "flights_typed", data_dir)
-    table_overwrite(type_flights(raw), path)
-    return table_scan(spark, path)
+    table_overwrite(type_flights(raw), path, partition_by=["month"])
+    return table_scan(spark, path).select(*EXPORT_ORDER)
 
 
 _I = "TRY_CAST({c} AS INTEGER)"
