@@ -104,6 +104,7 @@ JOBS = [
     ("taxi", "weighted_amount", "WEIGHTED_AMOUNT_SQL"),
     ("taxi", "weighted_amount_pandas", "WEIGHTED_AMOUNT_SQL"),
     ("taxi", "weighted_amount_arrow", "WEIGHTED_AMOUNT_SQL"),
+    ("taxi", "weighted_amount_rows", "WEIGHTED_AMOUNT_SQL"),
     ("taxi", "fare_log_scale", "FARE_LOG_SCALE_SQL"),
     ("taxi", "fare_log_scale_pandas", "FARE_LOG_SCALE_SQL"),
     ("taxi", "math_fields", "MATH_FIELDS_SQL"),

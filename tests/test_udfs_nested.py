@@ -30,14 +30,14 @@ def test_weighted_sum_forms_agree(spark):
     cols = ["a", "b", "c"]
     out = df.select(
         "a", udfs.weighted_sum(cols, w).alias("n"), udfs.udf_weighted_sum(cols, w).alias("p"),
-        udfs.udf_weighted_sum_arrow(cols, w).alias("r"),
+        udfs.udf_weighted_sum_arrow(cols, w).alias("r"), udfs.udf_weighted_sum_rows(cols, w).alias("o"),
     ).collect()
     for r in out:
         if r["n"] is None:
-            assert r["p"] is None and r["r"] is None
+            assert r["p"] is None and r["r"] is None and r["o"] is None
         else:
             assert abs(r["n"] - 1.7 * r["a"]) < 1e-9
-            assert abs(r["p"] - r["n"]) < 1e-9 and abs(r["r"] - r["n"]) < 1e-9
+            assert abs(r["p"] - r["n"]) < 1e-9 and abs(r["r"] - r["n"]) < 1e-9 and abs(r["o"] - r["n"]) < 1e-9
 
 
 def test_log_scale_matches_native(spark):

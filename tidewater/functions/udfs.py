@@ -85,6 +85,19 @@ def udf_weighted_sum_arrow(cols: Sequence[str | Column], weights: Sequence[float
     return weighted(*cols)
 
 
+def udf_weighted_sum_rows(cols: Sequence[str | Column], weights: Sequence[float]) -> Column:
+    """The weighted sum as a row-at-a-time Python function with Arrow transfer:
+    each call sees one row's values; null when any is null."""
+    ws = [float(w) for w in weights]
+
+    def weighted(*values):
+        if any(v is None for v in values):
+            return None
+        return sum(w * float(v) for v, w in zip(values, ws))
+
+    return F.udf(weighted, DoubleType(), useArrow=True)(*cols)
+
+
 def weighted_sum(cols: Sequence[str | Column], weights: Sequence[float]) -> Column:
     """The native expression for the weighted sum (stays in generated code)."""
     total = None

@@ -166,6 +166,14 @@ def weighted_amount_arrow(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weighted_amount_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weighted amount through a row-at-a-time Python UDF (Arrow transfer)."""
+    cols = ["fare_amount", "tip_amount", "tolls_amount"]
+    return _trips(spark, data_dir).select(
+        *cols, udfs.udf_weighted_sum_rows(cols, AMOUNT_WEIGHTS).alias("weighted")
+    )
+
+
 WEIGHTED_AMOUNT_SQL = """
 SELECT fare_amount, tip_amount, tolls_amount,
        0.5 * fare_amount + 0.3 * tip_amount + 0.2 * tolls_amount AS weighted
