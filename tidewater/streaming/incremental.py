@@ -76,11 +76,7 @@ def additive_upsert(
                 c = F.col(f"a_{k}").eqNullSafe(F.col(f"b_{k}"))
                 cond = c if cond is None else cond & c
             j = a.join(b, cond, "full_outer")
-            cols: list[Column] = [
-                F.when(F.col(f"b_{k}").isNotNull() | F.col(f"a_{k}").isNull(), F.col(f"b_{k}"))
-                .otherwise(F.col(f"a_{k}")).alias(k)
-                for k in keys
-            ]
+            cols: list[Column] = [F.coalesce(F.col(f"b_{k}"), F.col(f"a_{k}")).alias(k) for k in keys]
             for m in measures:
                 x, y = F.col(f"a_{m}"), F.col(f"b_{m}")
                 total = F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0))
