@@ -20,6 +20,7 @@ def _cases():
         "single": [1.0],
         "pair": [2.0, 1.0],
         "tiny_spacing": [1.0, 1.0 + 1e-15, 1.0 + 2e-15] * 100,
+        "huge_range": [-1.5e308, 1.7e308, 0.0, 5e-324] + [rnd.uniform(-1e300, 1e300) for _ in range(500)],
     }
 
 

@@ -66,7 +66,9 @@ def order_statistics(
             if cnt <= COLLECT_LIMIT:
                 bucket = F.lit(-1)
             else:
-                scaled = F.floor((F.col("x") - F.lit(lo)) / F.lit(hi - lo) * F.lit(BUCKETS))
+                # halves keep the width finite even for values near the double range
+                span = hi * 0.5 - lo * 0.5
+                scaled = F.floor((F.col("x") * 0.5 - F.lit(lo * 0.5)) / F.lit(span) * F.lit(BUCKETS))
                 bucket = F.least(F.greatest(scaled, F.lit(0)), F.lit(BUCKETS - 1)).cast("int")
             members.append(F.when(inside, F.struct(F.lit(i).alias("r"), bucket.alias("b"))))
         tagged = values.select("x", F.explode(F.filter(F.array(*members), lambda m: m.isNotNull())).alias("m"))
