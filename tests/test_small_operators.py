@@ -56,3 +56,20 @@ def test_projection_filter_rename_fill_topk(spark):
     assert sorted((r["g"], r["name"]) for r in top.collect()) == [(1, "b"), (2, "d"), (3, None)]
     both = relational.union_all(df.select("g", "v"), df.select("v", "g"))
     assert both.count() == 10 and both.columns == ["g", "v"]
+
+
+def test_exact_n_sample_split_frames_and_calendar(spark):
+    import datetime as dt
+
+    from tidewater.operators import dates
+
+    df = spark.range(0, 500).withColumn("k", F.concat(F.lit("id-"), F.col("id").cast("string")))
+    a = [r["k"] for r in relational.hash_sample_n(df, "k", 25).collect()]
+    b = [r["k"] for r in relational.hash_sample_n(df.repartition(7), "k", 25).collect()]
+    assert len(a) == 25 and sorted(a) == sorted(b)
+    train, test = ml.split_frames(df, F.col("id"), 0.8)
+    assert train.count() + test.count() == 500 and train.join(test, "id").count() == 0
+    days = [r["day"] for r in dates.calendar(spark, "2025-01-01", "2025-04-30").collect()]
+    weeks = [r["day"] for r in dates.calendar(spark, "2025-01-01", "2025-04-30", 7).collect()]
+    assert len(days) == 120 and len(weeks) == 18 and weeks[-1] == dt.date(2025, 4, 30)
+    assert dates.calendar(spark, "2025-05-01", "2025-04-30").count() == 0

@@ -211,3 +211,14 @@ def integer_gaps(df: DataFrame, col: str, block_target: int = 1 << 20) -> DataFr
         (F.col("nxt") - 1).alias("gap_to"),
         (F.col("nxt") - F.col("v") - 1).alias("gap_size"),
     )
+
+
+def calendar(spark, start: str, end: str, step_days: int = 1) -> DataFrame:
+    """Dates from ``start`` to ``end`` (``yyyy-MM-dd``, inclusive) every
+    ``step_days`` days, anchored at the start; no rows when start is after end."""
+    bounds = spark.createDataFrame([(start, end)], "s string, e string").select(
+        F.to_date("s").alias("s"), F.to_date("e").alias("e")
+    )
+    return bounds.where(F.col("s") <= F.col("e")).select(
+        F.explode(F.sequence("s", "e", F.expr(f"INTERVAL {int(step_days)} DAYS"))).alias("day")
+    )

@@ -280,3 +280,14 @@ def binary_auc(df: DataFrame, label: str, score: str) -> DataFrame:
         F.when(ok, F.col("roc") / (F.col("P") * F.col("N"))).alias("roc_auc"),
         F.when(ok, F.col("pr")).alias("pr_auc"),
     )
+
+
+def split_frames(
+    df: DataFrame, key: str | Column, train_fraction: float = 0.8, seed: int = 42
+) -> tuple[DataFrame, DataFrame]:
+    """(train, test) frames of :func:`hash_split`, without the label column."""
+    labelled = hash_split(df, key, train_fraction, seed, "_split")
+    return (
+        labelled.where(F.col("_split") == "train").drop("_split"),
+        labelled.where(F.col("_split") == "test").drop("_split"),
+    )

@@ -240,3 +240,10 @@ def every_nth_row(
     else:
         numbered = df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(out) % n == 0)
+
+
+def hash_sample_n(df: DataFrame, key: str | Column, n: int, seed: int = 42) -> DataFrame:
+    """Exactly ``n`` rows (or all, if fewer): those whose key hashes lowest, ties
+    by key. Repeatable; planned as a per-partition top-n merged once."""
+    k = F.col(key) if isinstance(key, str) else key
+    return df.orderBy(unsigned_hash_fraction(k, seed), k).limit(n)
