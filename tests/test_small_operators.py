@@ -73,3 +73,10 @@ def test_exact_n_sample_split_frames_and_calendar(spark):
     weeks = [r["day"] for r in dates.calendar(spark, "2025-01-01", "2025-04-30", 7).collect()]
     assert len(days) == 120 and len(weeks) == 18 and weeks[-1] == dt.date(2025, 4, 30)
     assert dates.calendar(spark, "2025-05-01", "2025-04-30").count() == 0
+
+
+def test_sql_filter_with_quoted_names(spark):
+    df = spark.createDataFrame([(1, 5.0), (2, 50.0)], "id long, `mass (g)` double")
+    kept = relational.filter_rows(df, "`mass (g)` > 10")
+    assert [r["id"] for r in kept.collect()] == [2]
+    assert relational.cast_columns(df, {"mass (g)": "int"}).first()["mass (g)"] == 5
