@@ -61,11 +61,21 @@ def table_merge(
     """Upsert ``source`` into ``target`` on ``keys``: target rows with a matching
     source row are replaced by it, source rows without a match are inserted,
     other target rows stay. Done as one full outer join with presence markers.
+
+    Rows with a null key can never match, so they bypass the join: shuffled
+    with the others they would all land in one partition.
     """
     keys = list(keys)
     if check_source:
         check_unique_keys(source, keys)
     cols = target.columns
+    any_null = None
+    for k in keys:
+        c = F.col(k).isNull()
+        any_null = c if any_null is None else any_null | c
+    bypass = target.where(any_null).unionByName(source.select(*cols).where(any_null))
+    target = target.where(~any_null)
+    source = source.where(~any_null)
     t = target.select(*[F.col(c).alias(f"t__{c}") for c in cols], F.lit(True).alias("t__present"))
     s = source.select(*[F.col(c).alias(f"s__{c}") for c in cols], F.lit(True).alias("s__present"))
     cond = None
@@ -74,6 +84,7 @@ def table_merge(
         cond = c if cond is None else cond & c
     joined = t.join(s, cond, "full_outer")
     from_source = F.col("s__present").isNotNull()
-    return joined.select(
+    merged = joined.select(
         *[F.when(from_source, F.col(f"s__{c}")).otherwise(F.col(f"t__{c}")).alias(c) for c in cols]
     )
+    return merged.unionByName(bypass)
