@@ -80,3 +80,11 @@ def test_sql_filter_with_quoted_names(spark):
     kept = relational.filter_rows(df, "`mass (g)` > 10")
     assert [r["id"] for r in kept.collect()] == [2]
     assert relational.cast_columns(df, {"mass (g)": "int"}).first()["mass (g)"] == 5
+
+
+def test_lookup_join_without_broadcast_keeps_null_keys(spark, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", 0)
+    df = spark.createDataFrame([("a", 1), (None, 2), ("b", 3), (None, 4)], "k string, v long")
+    lookup = spark.createDataFrame([("a", "A"), ("c", "C")], "key string, name string")
+    got = sorted((r["v"], r["k"], r["name"]) for r in relational.join_lookup(df, lookup, "k", "key").collect())
+    assert got == [(1, "a", "A"), (2, None, None), (3, "b", None), (4, None, None)]

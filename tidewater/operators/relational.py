@@ -54,9 +54,19 @@ def join_lookup(
     df: DataFrame, lookup: DataFrame, left_on: str, right_on: str, how: str = "left"
 ) -> DataFrame:
     """Attach a lookup's columns by key (``right_on`` dropped afterwards); the
-    lookup is broadcast when it is small enough."""
+    lookup is broadcast when it is small enough. Otherwise, for a left join,
+    rows with a null key skip the shuffle join (they cannot match, and would
+    all hash to one partition) and get null lookup columns."""
     right = broadcast_if_small(lookup)
-    return df.join(right, df[left_on] == right[right_on], how).drop(right[right_on])
+    if right is not lookup or how != "left":
+        return df.join(right, df[left_on] == right[right_on], how).drop(right[right_on])
+    keyed = df.where(F.col(left_on).isNotNull())
+    joined = keyed.join(lookup, keyed[left_on] == lookup[right_on], "left").drop(lookup[right_on])
+    extra = [f for f in lookup.schema.fields if f.name != right_on]
+    unkeyed = df.where(F.col(left_on).isNull()).select(
+        *df.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
+    )
+    return joined.unionByName(unkeyed)
 
 
 def anti_join(df: DataFrame, other: DataFrame, left_on: str, right_on: str) -> DataFrame:
