@@ -1,6 +1,8 @@
 """Sources and sinks: files, stored versioned tables, JDBC, REST pages and workbooks."""
 
 from tidewater.sources.files import (
+    catalog_tables,
+    csv_read_back,
     csv_scan,
     csv_scan_typed,
     csv_write,
@@ -9,9 +11,14 @@ from tidewater.sources.files import (
     range_source,
     temp_view,
 )
-from tidewater.sources.tables import committed_versions, table_overwrite, table_scan
+from tidewater.sources.jdbc import column_bounds, jdbc_scan, jdbc_write
+from tidewater.sources.rest import fetch_pages, http_enrich
+from tidewater.sources.tables import committed_versions, current_tag, table_overwrite, table_scan
+from tidewater.sources.workbook import sheet_rows, workbook_scan
 
 __all__ = [
+    "catalog_tables",
+    "csv_read_back",
     "csv_scan",
     "csv_scan_typed",
     "csv_write",
@@ -19,7 +26,15 @@ __all__ = [
     "json_scan",
     "range_source",
     "temp_view",
+    "column_bounds",
+    "jdbc_scan",
+    "jdbc_write",
+    "fetch_pages",
+    "http_enrich",
     "committed_versions",
+    "current_tag",
     "table_overwrite",
     "table_scan",
+    "sheet_rows",
+    "workbook_scan",
 ]
