@@ -8,7 +8,7 @@ a text longer than that makes a block of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,6 +65,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """Put the letters A-Z of UTF-8 bytes in lower case."""
+    return _LOWER[data]
+
+
 def _power(base: int, n: int) -> np.ndarray:
     known = _powers.get(base)
     if known is None or len(known) < n:
@@ -88,12 +93,15 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = end
 
 
-def word_blocks(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Split every text into words; ``lower`` puts A-Z in lower case first."""
+def word_blocks(
+    texts: pa.Array, lower: bool = False, inside_word: Callable[[np.ndarray], np.ndarray] = lambda data: ~_SPACE[data]
+) -> Iterator[Words]:
+    """Split every text into words; ``lower`` puts A-Z in lower case first.
+    ``inside_word`` says of each byte whether it belongs to a word."""
     for row, data, at in text_blocks(texts):
         if lower:
-            data = _LOWER[data]
-        inside = ~_SPACE[data]
+            data = lower_case(data)
+        inside = inside_word(data)
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         edges = at[:-1][at[:-1] < len(data)]
