@@ -246,6 +246,19 @@ def remove_repeated_passages(
     )
 
 
+def replace_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text`` and ``n_chars``, if there, set to
+    the new length. Documents of which nothing is left are dropped; all columns keep their
+    names and order."""
+    cut = remove_repeated_passages(docs).where("n_removed < n_words or n_words = 0")
+    texts = cut.groupBy("doc_id").agg(F.first("text").alias("text"))  # rows with one id are one document
+    joined = docs.drop("text").join(texts, "doc_id")
+    if "n_chars" in docs.columns:
+        kind = docs.schema["n_chars"].dataType
+        joined = joined.withColumn("n_chars", F.coalesce(F.length("text").cast(kind), F.col("n_chars")))
+    return joined.select(docs.columns)
+
+
 def document_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier passage, and a digest of the
     rest."""

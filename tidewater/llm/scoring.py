@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tidewater.llm import words as w
 from tidewater.llm.elias_fano import EliasFano
 
-PRIOR = 200.0
+PRIOR = 500.0
 HOT_WORDS = 1_000
 BLOCK_TOKENS = 4_000_000
 END, START = np.uint64(0x656E64), np.uint64(0x7374617274)
@@ -129,7 +129,7 @@ class ModelBlock:
         node = (np.cumsum(new_token) - 1)[pairs].astype(np.uint64)
         self.children = EliasFano((node << np.uint64(CONTEXT_BITS)) | contexts[pairs], max(1, len(totals)) << CONTEXT_BITS)
         upper = np.log10(np.diff(np.append(pairs, len(tokens))) + self.fallback(self.counts[node.astype(np.int64)]))
-        edges = np.unique(np.quantile(upper, np.linspace(0, 1, 257))) if len(upper) else np.zeros(2)
+        edges = np.linspace(upper.min(initial=0), upper.max(initial=0), 257)
         self.codes = np.clip(np.searchsorted(edges, upper, "right") - 1, 0, 255).astype(np.uint8)
         n = np.bincount(self.codes, minlength=256)
         self.levels = np.bincount(self.codes, upper, 256) / np.maximum(n, 1)
