@@ -2,9 +2,9 @@
 
 Texts are reduced to templates: numbers, names (capitalised words within a sentence) and
 units of measure become typed placeholders. Windows of ``window`` template words are
-joined by hash between benchmark and documents. A match counts only if the slots are
-consistent: within the window, equal slot values of the item stand for equal values in
-the document and different ones for different ones. A question with new numbers is thus
+joined by hash between benchmark and documents. Matches count only if the slots are
+consistent over all windows of one place: wherever a value of the item returns, the value
+that stands for it in the document must return too. A question with new numbers is thus
 caught, and a chance likeness of shape is not. Windows in which less than half the words
 are literal say too little and are not used.
 
@@ -142,9 +142,8 @@ def _document_windows(docs: DataFrame, keys: np.ndarray, lengths: list[int]) ->
 def find_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", window: int = TEMPLATE_WORDS
 ) -> DataFrame:
-    """Pairs of documents and benchmark items that share a template window with
-    consistent slots: ``doc_id``, ``item_id``, ``n_windows`` (distinct places in the
-    document) and ``verbatim`` (some shared window has equal slot values too).
+    """Pairs of documents and benchmark items that share template windows with
+    consistent slots: ``doc_id``, ``item_id``, ``n_windows`` (how many are shared) and ``verbatim`` (some shared window has equal slot values too).
 
     Items shorter than ``window`` words must occur whole; those of fewer than
     ``LEAST_WORDS`` identify nothing. Null and blank texts match
@@ -162,19 +161,23 @@ def find_benchmark_items(
         part = items.select("key").distinct().where(F.pmod("key", F.lit(passes)) == i).toArrow()["key"]
         hits = _document_windows(texts, np.sort(part.to_numpy().view(np.uint64)), lengths)
         found = hits if found is None else found.union(hits)
-    other = items.select(F.col("doc_id").alias("item_id"), "key", F.col("slots").alias("item_slots"))
-    pairs = F.arrays_zip("slots", "item_slots")
-    kinds = lambda values: F.size(F.array_distinct(values))
-    consistent = (
-        (F.size("slots") == F.size("item_slots"))
-        & (kinds(pairs) == kinds(F.col("slots")))
-        & (kinds(pairs) == kinds(F.col("item_slots")))
+    other = items.select(F.col("doc_id").alias("item_id"), F.col("at").alias("item_at"), "key", F.col("slots").alias("item_slots"))
+    # windows of one occurrence of an item have the same distance between the two texts
+    places = (
+        found.join(other, "key")
+        .where(F.size("slots") == F.size("item_slots"))
+        .groupBy("doc_id", "item_id", (F.col("at") - F.floor(F.col("item_at") / 100)).alias("distance"))
+        .agg(
+            F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
+            F.countDistinct("at").alias("n_windows"),
+            F.max(F.col("slots") == F.col("item_slots")).alias("verbatim"),
+        )
     )
+    consistent = F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots")))
     return (
-        found.join(other, "key")
-        .where(consistent)
+        places.where(consistent)
         .groupBy("doc_id", "item_id")
-        .agg(F.countDistinct("at").alias("n_windows"), F.max(F.col("slots") == F.col("item_slots")).alias("verbatim"))
+        .agg(F.sum("n_windows").alias("n_windows"), F.max("verbatim").alias("verbatim"))
     )
 
 

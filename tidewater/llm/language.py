@@ -41,7 +41,7 @@ def codewords(languages: int) -> np.ndarray:
             for size in range(languages - 1)
             for group in combinations(range(1, languages), size)
         ]
-        return np.array(splits, np.float64).reshape(-1, languages).T
+        return np.array(splits, np.float64).reshape(len(splits), languages).T
     order = np.ones((1, 1))
     while len(order) < 2 * languages:
         order = np.block([[order, order], [order, -order]])

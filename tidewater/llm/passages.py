@@ -56,13 +56,14 @@ def _packed(order: np.ndarray, blocks: int, *columns: np.ndarray) -> Iterator[tu
         yield b, *(c[cuts[b] : cuts[b + 1]].tobytes() for c in columns)
 
 
-def _index_rows(keys: np.ndarray, places: np.ndarray, blocks: int, first_is_found: bool) -> pa.RecordBatch:
+def _index_rows(keys: np.ndarray, places: np.ndarray, blocks: int) -> pa.RecordBatch:
     """Send the first place of each distinct key to its index block; later places of the
-    same task, known to repeat, only pass through. ``places`` are in order.
-    ``first_is_found``: the first place counts as found as soon as a second exists."""
-    order = np.lexsort((np.arange(len(keys)), keys["low"], keys["high"]))
+    same task, known to repeat, only pass through. A place given twice counts once."""
+    order = np.lexsort((places["word"], places["doc"], keys["low"], keys["high"]))
     keys, places = keys[order], places[order]
     new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    once = new | np.append(True, places[1:] != places[:-1])[: len(keys)]
+    keys, places, new = keys[once], places[once], new[once]
     often = np.diff(np.append(np.flatnonzero(new), len(keys))) > 1
     rows = {
         b: [k, p, o, b""]
@@ -143,7 +144,7 @@ def _seed_index(docs: DataFrame, blocks: int, window: int, seed: int) -> DataFra
                 keys.append(np.zeros(len(at), KEYS))
                 keys[-1]["high"] = hashes
                 places.append(_places(block, ids, at))
-            yield _index_rows(np.concatenate(keys), np.concatenate(places), blocks, True)
+            yield _index_rows(np.concatenate(keys), np.concatenate(places), blocks)
 
     return docs.select("doc_id", "text").mapInArrow(run, INDEX_ROWS)
 
@@ -184,7 +185,7 @@ def _window_index(texts: DataFrame, seeds: DataFrame, blocks: int, window: int,
             keys[-1]["high"] = w.window_hashes(hashes, window)[at]
             keys[-1]["low"] = w.window_hashes(hashes, window, SECOND_FACTOR)[at] >> np.uint64(32)
             places.append(_places(block, ids, at))
-        return pa.Table.from_batches([_index_rows(np.concatenate(keys), np.concatenate(places), blocks, False)])
+        return pa.Table.from_batches([_index_rows(np.concatenate(keys), np.concatenate(places), blocks)])
 
     return texts.groupBy("block").cogroup(seeds.groupBy("block")).applyInArrow(run, INDEX_ROWS)
 
