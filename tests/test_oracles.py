@@ -103,7 +103,12 @@ JOBS = [
     ("taxi", "every_nth_trip", "EVERY_NTH_TRIP_SQL"),
     ("taxi", "weighted_amount", "WEIGHTED_AMOUNT_SQL"),
     ("taxi", "weighted_amount_pandas", "WEIGHTED_AMOUNT_SQL"),
+    ("taxi", "weighted_amount_pandas", "WEIGHTED_AMOUNT_SQL"),
     ("taxi", "weighted_amount_arrow", "WEIGHTED_AMOUNT_SQL"),
+    ("trends", "cohort_retention", "COHORT_RETENTION_SQL"),
+    ("trends", "yearly_growth", "YEARLY_GROWTH_SQL"),
+    ("trends", "zone_peak_load", "ZONE_PEAK_LOAD_SQL"),
+    ("flights", "rule_checks", "RULE_CHECKS_SQL"),
     ("taxi", "weighted_amount_rows", "WEIGHTED_AMOUNT_SQL"),
     ("taxi", "fare_log_scale", "FARE_LOG_SCALE_SQL"),
     ("taxi", "fare_log_scale_pandas", "FARE_LOG_SCALE_SQL"),

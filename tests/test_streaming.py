@@ -1,9 +1,14 @@
 """Incremental jobs over a landing folder that receives files between runs."""
 
+import os
+import subprocess
+import sys
+
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.sources.tables import table_scan
-from tidewater.streaming.incremental import additive_upsert, dedup_to_table, file_stream, run_available
+from tidewater.streaming.incremental import additive_upsert, dedup_to_table, file_stream, loaded_rows, run_available
 
 
 def _totals(batch):
@@ -62,4 +67,59 @@ def test_streaming_dedup_appends_distinct_rows(spark, tmp_path):
     dedup_to_table(file_stream(spark, str(land), schema, file_glob="*.parquet"), out, ckpt, "ingest_ts")
     _land(str(land / "b.parquet"), [2, 2], "2024-03-01 11:00:00")
     dedup_to_table(file_stream(spark, str(land), schema, file_glob="*.parquet"), out, ckpt, "ingest_ts")
-    assert sorted(r["id"] for r in spark.read.parquet(out).collect()) == [1, 2]
+    assert sorted(r["id"] for r in loaded_rows(spark, out, schema).collect()) == [1, 2]
+    # an older file lands last, with a copy of a stored row and a new one
+    _land(str(land / "0.parquet"), [1, 7], "2024-03-01 10:00:00")
+    _land(str(land / "z.parquet"), [2, 2], "2023-01-01 00:00:00")
+    dedup_to_table(file_stream(spark, str(land), schema, file_glob="*.parquet"), out, ckpt, "ingest_ts")
+    dedup_to_table(file_stream(spark, str(land), schema, file_glob="*.parquet"), out, str(tmp_path / "new"), "ingest_ts")
+    assert sorted(r["id"] for r in loaded_rows(spark, out, schema).collect()) == [1, 2, 2, 7]
+
+
+def test_lost_checkpoint_stops_the_totals(spark, tmp_path):
+    land = str(tmp_path / "land")
+    spark.createDataFrame([("a", 1)], "k string, v long").write.parquet(land)
+    table = str(tmp_path / "totals")
+
+    def run(checkpoint):
+        stream = file_stream(spark, land, spark.read.parquet(land).schema)
+        run_available(stream, additive_upsert(table, ["k"], _totals, checkpoint=checkpoint), checkpoint)
+
+    run(str(tmp_path / "first"))
+    run(str(tmp_path / "first"))
+    with pytest.raises(Exception, match="another checkpoint"):
+        run(str(tmp_path / "second"))
+    assert table_scan(spark, table).first()["n"] == 1
+
+
+SECOND_APPLICATION = """
+import sys
+from pyspark.sql import SparkSession
+from tidewater.plans import streams
+
+folder, shared = sys.argv[1:]
+spark = (
+    SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+    .config("spark.sql.session.timeZone", "UTC").config("spark.sql.shuffle.partitions", "2")
+    .config("spark.checkpoint.dir", shared).getOrCreate()
+)
+landed = streams.taxi_stream_dedup(spark, folder)
+trips = streams.taxi_hourly_stream(spark, folder).agg({"trips": "sum"}).first()[0]
+print("RESULT", landed.count(), trips)
+"""
+
+
+def test_a_new_application_resumes(spark, data_root, tmp_path):
+    table = spark.read.parquet(os.path.join(data_root, "sf0.001", "taxi_trips.parquet"))
+    folder, shared = tmp_path / "data", str(tmp_path / "shared")
+    first, second = (table.where(F.pmod(F.hash("ingest_ts"), F.lit(2)) == i) for i in (0, 1))
+
+    def run():
+        env = os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}
+        done = subprocess.run([sys.executable, "-c", SECOND_APPLICATION, str(folder), shared], env=env, capture_output=True, text=True)
+        return [int(x) for x in done.stdout.partition("RESULT")[2].split()]
+
+    first.write.parquet(str(folder / "taxi_trips.parquet"))
+    assert run() == [first.distinct().count(), first.count()]
+    second.union(first.limit(5)).write.mode("append").parquet(str(folder / "taxi_trips.parquet"))
+    assert run() == [table.distinct().count(), table.count() + 5]

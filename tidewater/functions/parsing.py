@@ -64,7 +64,7 @@ def boolean_flag(
 ) -> Column:
     """Mixed yes/no spellings to a boolean: trimmed, case-insensitive match with
     ``truthy``; every other value, null included, gives ``default``."""
-    norm = F.lower(F.trim(_c(col)))
+    norm = F.lower(F.regexp_replace(_c(col), r"(?U)^\s+|\s+$", ""))
     hit = norm.isin([t.lower() for t in truthy])
     return F.when(hit, F.lit(True)).otherwise(F.lit(default))
 

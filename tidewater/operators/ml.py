@@ -270,14 +270,14 @@ def binary_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     prev_tp = F.col("cum_pos") - F.col("pos")
     prev_all = prev_tp + F.col("cum_neg") - F.col("neg")
     prev_prec = F.when(prev_all > 0, prev_tp / prev_all).otherwise(prec)
-    pr_term = (F.col("pos") / F.col("P")) * (prec + prev_prec) / 2
+    pr_term = F.try_divide("pos", "P") * (prec + prev_prec) / 2
     agg = j.agg(
         F.first("P").alias("P"), F.first("N").alias("N"),
         F.sum(roc_term).alias("roc"), F.sum(pr_term).alias("pr"),
     )
     ok = (F.col("P") > 0) & (F.col("N") > 0)
     return agg.select(
-        F.when(ok, F.col("roc") / (F.col("P") * F.col("N"))).alias("roc_auc"),
+        F.try_divide(F.col("roc"), F.col("P") * F.col("N")).alias("roc_auc"),
         F.when(ok, F.col("pr")).alias("pr_auc"),
     )
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_MARK = "end of text"
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -20,8 +21,27 @@ def _path(*keys: str) -> str:
 
 
 def parse_json(col: str | Column) -> Column:
-    """JSON text to a Variant; null for null or malformed text."""
-    return F.try_parse_json(F.col(col) if isinstance(col, str) else col)
+    """JSON text to a Variant; null for null or malformed text.
+
+    The parser ignores whatever follows a first value. Read as the first of two elements,
+    the second a known mark, the text must be one whole value.
+    """
+    text = F.col(col) if isinstance(col, str) else col
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]'))), "$", "array<variant>")
+    marked = (F.size(both) == 2) & (F.try_variant_get(F.try_element_at(both, F.lit(2)), "$", "string") == _MARK)
+    return F.when(marked, F.try_element_at(both, F.lit(1)))
+
+
+def quote_numbers(text: Column) -> Column:
+    """JSON text with every number turned into a string of the same spelling; parsing and
+    writing JSON would otherwise respell ``14.10`` and ``1e2``."""
+    before = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    return F.regexp_replace(text, before + r"(-?[0-9][0-9.eE+-]*)", '$1"$2"')
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let this session parse objects that repeat a key, as JSON allows; the last wins."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def kind(v: Column) -> Column:
@@ -52,6 +72,12 @@ def int_at(v: Column, *keys: str) -> Column:
     return F.when(kind(x).isin(list(INTEGER_KINDS)), F.try_variant_get(x, "$", "int"))
 
 
+def long_at(v: Column, *keys: str) -> Column:
+    """As :func:`int_at`, up to 64 bits."""
+    x = at(v, *keys)
+    return F.when(kind(x).isin(list(INTEGER_KINDS)), F.try_variant_get(x, "$", "bigint"))
+
+
 def number_at(v: Column, *keys: str) -> Column:
     """A double from a number, or from text that reads as a number; else null."""
     x = at(v, *keys)

@@ -165,8 +165,11 @@ def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False)
         c = F.col(f"`{name}`")
         whole = t.lower() in ("int", "integer", "bigint", "long", "smallint", "tinyint")
         if dict(df.dtypes).get(name) == "string" and whole:
-            c = c.cast("double") if strict else c.try_cast("double")
-        out[name] = c.cast(t) if strict else c.try_cast(t)
+            # whole numbers are read as they are: a double holds them only up to 2^53
+            through = c.cast("double").cast(t) if strict else c.try_cast("double").try_cast(t)
+            out[name] = F.coalesce(c.try_cast(t), through)
+        else:
+            out[name] = c.cast(t) if strict else c.try_cast(t)
     return df.withColumns(out)
 
 

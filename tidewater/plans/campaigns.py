@@ -378,11 +378,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     typos = [k for k, v in CHANNEL_FIXES.items() if v is not None]
 
     def weighted(cond: Column) -> Column:
-        return F.sum(F.when(cond, F.col("_n")).otherwise(0))
+        return F.coalesce(F.sum(F.when(cond, F.col("_n")).otherwise(0)), F.lit(0))
 
     one = grouped.agg(
-        F.sum("_n").alias("rows"),
-        (F.sum("_n") - F.count(F.lit(1))).alias("repeated_rows"),
+        weighted(F.lit(True)).alias("rows"),
+        (weighted(F.lit(True)) - F.count(F.lit(1))).alias("repeated_rows"),
         weighted(parsing.money("Spend") < 0).alias("negative_spend"),
         weighted(F.col("Spend").contains("$")).alias("dollar_spend"),
         weighted(F.col("Conversions").isNull()).alias("null_conversions"),

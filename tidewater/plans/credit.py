@@ -101,7 +101,7 @@ def risk_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     auc = ml.binary_auc(scored, LABEL, "probability").select("roc_auc")
     rates = ml.binary_rates(scored, LABEL, "prediction").select(
-        "tn", "fp", "fn", "tp", ((F.col("tn") + F.col("tp")) / (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp"))).alias("accuracy")
+        "tn", "fp", "fn", "tp", F.try_divide(F.col("tn") + F.col("tp"), F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("accuracy")
     )
     table_overwrite(auc.crossJoin(rates), table_location(spark, "credit_tree_metrics", data_dir))
     return scored

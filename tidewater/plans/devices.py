@@ -34,6 +34,7 @@ CATALOG_COLUMNS = [
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    nested.accept_repeated_keys(spark)
     return load(spark, data_dir, "device_pages")
 
 
@@ -74,13 +75,14 @@ def device_objects(pages: DataFrame) -> DataFrame:
         F.try_variant_get(data, "$.year", "int").alias("year"),
         nested.number_at(o, "data", "Screen size").alias("screen_size"),
         "fetched_at",
-        F.when(nested.is_object(data), F.get_json_object(F.col("t"), "$.data")).alias("data_json"),
+        F.when(nested.is_object(data), F.from_json("t", "struct<data: string>")["data"]).alias("data_json"),
     )
 
 
 def object_texts(v: Column, body: Column) -> Column:
-    """The page's device objects as JSON text in body order, numbers spelled as
-    in the body (Variant would normalise ``14.0`` to ``14``)."""
+    """The page's device objects as JSON text in body order, numbers as strings
+    spelled as in the body (Variant would normalise ``14.0`` to ``14``)."""
+    body = nested.quote_numbers(body)
     as_array = F.from_json(body, "array<string>")
     as_object = F.from_json(body, "struct<objects: array<string>>")["objects"]
     return F.when(nested.kind(v) == "ARRAY", as_array).when(
@@ -175,7 +177,7 @@ def payload_column(id_col: Column, name_col: Column, data_json: Column) -> Colum
             fields.append(F.lit(PAYLOAD_PRICE).alias(key))
         else:
             fields.append(F.coalesce(F.try_element_at(data, F.lit(key)), F.lit("")).alias(key))
-    return F.to_json(F.struct(id_col.alias("id"), name_col.alias("name"), F.struct(*fields).alias("data")))
+    return F.to_json(F.struct(id_col.alias("id"), name_col.alias("name"), F.struct(*fields).alias("data")), {"ignoreNullFields": "false"})
 
 
 def payload_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +200,7 @@ def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         v.isNotNull().alias("valid"),
         F.size(objs).alias("n_objects"),
         F.try_variant_get(first, "$.id", "string").alias("first_id"),
-        F.when(nested.kind(v) == "OBJECT", nested.int_at(v, "next").cast("bigint")).alias("next_page"),
+        F.when(nested.kind(v) == "OBJECT", nested.long_at(v, "next")).alias("next_page"),
         nested.number_at(first, "data", "price").alias("first_price"),
     ).withColumn("n_objects", F.when(F.col("valid"), F.col("n_objects")))
 

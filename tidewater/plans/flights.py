@@ -64,9 +64,43 @@ def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     the other months; rerunning replaces the table with an identical version."""
     raw = spark.read.schema(EXPORT_SCHEMA).parquet(f"{data_dir.rstrip('/')}/flights.parquet")
     path = table_location(spark, "flights_typed", data_dir)
-    table_overwrite(type_flights(raw), path, partition_by=["month"])
-    return table_scan(spark, path).select(*EXPORT_ORDER)
-
+    typed = type_flights(raw)
+    # few files per month, large months split, instead of every task writing every month
+    table_overwrite(typed.hint("rebalance", "month"), path, partition_by=["month"])
+    return table_scan(spark, path, schema=typed.schema).select(*EXPORT_ORDER)
+
+
+# Conditions that typed flights are checked against, by name.
+FLIGHT_RULES = {
+    "long_flight": "distance > 1000",
+    "late": "arr_delay > 0",
+    "complete": "arr_delay is not null and dep_delay is not null and air_time is not null",
+}
+
+
+def rule_checks(spark: SparkSession, data_dir: str, rules: dict[str, str] | None = None) -> DataFrame:
+    """Per rule, given as the text of an SQL condition, how many flights pass it, fail it
+    or leave it undecided; all rules are counted in one pass."""
+    rules = rules or FLIGHT_RULES
+    typed = type_flights(_flights(spark, data_dir))
+    counts = typed.agg(*[
+        F.struct(
+            F.lit(name).alias("rule"), F.count_if(F.expr(condition)).alias("passed"),
+            F.count_if(~F.expr(condition)).alias("failed"), F.count_if(F.expr(condition).isNull()).alias("unknown"),
+        ).alias(f"r{i}")
+        for i, (name, condition) in enumerate(rules.items())
+    ])
+    return counts.select(F.explode(F.array(*counts.columns)).alias("r")).select("r.*")
+
+
+RULE_CHECKS_SQL = """
+WITH f AS (SELECT TRY_CAST(distance AS DOUBLE) AS distance, TRY_CAST(arr_delay AS INTEGER) AS arr_delay,
+                  TRY_CAST(dep_delay AS INTEGER) AS dep_delay, TRY_CAST(air_time AS INTEGER) AS air_time FROM flights),
+c AS (SELECT unnest([{'rule': 'long_flight', 'ok': distance > 1000}, {'rule': 'late', 'ok': arr_delay > 0},
+             {'rule': 'complete', 'ok': arr_delay IS NOT NULL AND dep_delay IS NOT NULL AND air_time IS NOT NULL}]) AS c FROM f)
+SELECT c.rule AS rule, count(*) FILTER (WHERE c.ok) AS passed, count(*) FILTER (WHERE NOT c.ok) AS failed,
+       count(*) FILTER (WHERE c.ok IS NULL) AS unknown FROM c GROUP BY 1
+"""
 
 _I = "TRY_CAST({c} AS INTEGER)"
 

@@ -13,12 +13,23 @@ from pyspark.sql import functions as F
 from tidewater.functions.parsing import hour_of, timestamp_text, whole_number
 from tidewater.plans.tables import load
 from tidewater.session import table_location
-from tidewater.sources.tables import table_scan
-from tidewater.streaming.incremental import additive_upsert, dedup_to_table, file_stream, run_available
+from tidewater.sources.tables import is_folder, table_scan
+from tidewater.streaming.incremental import (
+    additive_upsert,
+    dedup_to_table,
+    file_stream,
+    loaded_rows,
+    run_available,
+)
 
 
 def _stream_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The table's files as a stream: every file of its folder, whatever its name, or the
+    one file that holds the table."""
     schema = load(spark, data_dir, table).schema
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    if is_folder(spark, path):
+        return file_stream(spark, path, schema)
     return file_stream(spark, data_dir, schema, file_glob=f"{table}.parquet")
 
 
@@ -40,8 +51,11 @@ def flight_delay_stream(spark: SparkSession, data_dir: str, table: str = "flight
     """Daily departure-delay totals per origin, kept current as flight files
     arrive; stored in ``table`` with its checkpoint beside it."""
     path = table_location(spark, table, data_dir)
-    sink = additive_upsert(path, ["origin", "month", "day"], daily_origin_delays, nullable_sums=["sum_dep_delay"])
-    run_available(_stream_of(spark, data_dir, "flights"), sink, table_location(spark, f"_checkpoints/{table}", data_dir))
+    checkpoint = table_location(spark, f"_checkpoints/{table}", data_dir)
+    sink = additive_upsert(
+        path, ["origin", "month", "day"], daily_origin_delays, nullable_sums=["sum_dep_delay"], checkpoint=checkpoint
+    )
+    run_available(_stream_of(spark, data_dir, "flights"), sink, checkpoint)
     return table_scan(spark, path)
 
 
@@ -68,8 +82,11 @@ def taxi_hourly_stream(spark: SparkSession, data_dir: str, table: str = "taxi_ho
     """Hourly trips and revenue per pickup zone, updated as trip records land
     (late ones add to their hour); stored in ``table``."""
     path = table_location(spark, table, data_dir)
-    sink = additive_upsert(path, ["PULocationID", "hour"], hourly_zone_trips, nullable_sums=["revenue"])
-    run_available(_stream_of(spark, data_dir, "taxi_trips"), sink, table_location(spark, f"_checkpoints/{table}", data_dir))
+    checkpoint = table_location(spark, f"_checkpoints/{table}", data_dir)
+    sink = additive_upsert(
+        path, ["PULocationID", "hour"], hourly_zone_trips, nullable_sums=["revenue"], checkpoint=checkpoint
+    )
+    run_available(_stream_of(spark, data_dir, "taxi_trips"), sink, checkpoint)
     return table_scan(spark, path)
 
 
@@ -83,11 +100,9 @@ FROM t WHERE p IS NOT NULL GROUP BY 1, 2
 def taxi_stream_dedup(spark: SparkSession, data_dir: str, table: str = "taxi_trips_landed") -> DataFrame:
     """Distinct trip records appended once to ``table``."""
     path = table_location(spark, table, data_dir)
-    dedup_to_table(
-        _stream_of(spark, data_dir, "taxi_trips"), path,
-        table_location(spark, f"_checkpoints/{table}", data_dir), "ingest_ts",
-    )
-    return spark.read.parquet(path)
+    stream = _stream_of(spark, data_dir, "taxi_trips")
+    dedup_to_table(stream, path, table_location(spark, f"_checkpoints/{table}", data_dir), "ingest_ts")
+    return loaded_rows(spark, path, stream.schema)
 
 
 TAXI_STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM taxi_trips"

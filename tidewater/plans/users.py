@@ -17,6 +17,7 @@ from tidewater.sources.tables import table_overwrite
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    nested.accept_repeated_keys(spark)
     return load(spark, data_dir, "user_settings")
 
 

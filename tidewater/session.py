@@ -16,23 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """Return the shared folder for this session's stored tables and checkpoints."""
+    """Return the shared folder for stored tables, stream checkpoints and models: the
+    configured folder itself, so that the next application finds them again. (Spark's own
+    checkpoint folder below it is new for every application.)"""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every "
-            "executor can reach (HDFS, S3, a shared mount) before running jobs "
-            "that store tables or checkpoints"
-        )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
-    return sc.getCheckpointDir().rstrip("/")
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder that every "
+                "executor can reach (HDFS, S3, a shared mount) before running jobs "
+                "that store tables or checkpoints"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
+    return sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
 
 
 def table_location(spark: SparkSession, name: str, source: str | None = None) -> str:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v(\d{6})(?:_([A-Za-z0-9-]+))?$")
 
@@ -41,6 +42,18 @@ def _committed(spark: SparkSession, path: str) -> dict[int, str]:
     return found
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``."""
+    fs, jpath, _ = _filesystem(spark, path)
+    return fs.exists(jpath)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system that Spark reads."""
+    fs, jpath, _ = _filesystem(spark, path)
+    return fs.getFileStatus(jpath).isDirectory()
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Version numbers under ``path`` whose write has committed, ascending."""
     return sorted(_committed(spark, path))
@@ -97,9 +110,14 @@ def table_overwrite(
 
 
 def table_scan(
-    spark: SparkSession, path: str, format: str = "parquet", version: int | None = None
+    spark: SparkSession,
+    path: str,
+    format: str = "parquet",
+    version: int | None = None,
+    schema: StructType | None = None,
 ) -> DataFrame:
-    """Read the current (or a given committed) version of the table at ``path``."""
+    """Read the current (or a given committed) version of the table at ``path``. A version
+    that may hold no rows needs its ``schema``, which can't be read off its files."""
     if format == "delta":
         reader = spark.read.format("delta")
         if version is not None:
@@ -112,4 +130,7 @@ def table_scan(
         version = max(found)
     elif version not in found:
         raise FileNotFoundError(f"version {version} of {path} is not committed")
-    return spark.read.format(format).load(f"{path.rstrip('/')}/{found[version]}")
+    reader = spark.read.format(format)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(f"{path.rstrip('/')}/{found[version]}")

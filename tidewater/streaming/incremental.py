@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.sources.tables import committed_versions, current_tag, table_overwrite, table_scan
+from tidewater.sources.tables import committed_versions, current_tag, exists, table_overwrite, table_scan
 
 
 def file_stream(
@@ -33,7 +33,8 @@ def file_stream(
 ) -> DataFrame:
     """New files in ``folder`` (optionally only names matching ``file_glob``) as
     a stream under a declared schema."""
-    reader = spark.readStream.format(format).schema(schema)
+    # files may arrive long after newer ones; by default the stream skips week-old ones
+    reader = spark.readStream.format(format).schema(schema).option("maxFileAge", "36500d")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -41,6 +42,11 @@ def file_stream(
     return reader.load(folder)
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The identity that Spark gave the stream when it began this checkpoint."""
+    return spark.read.schema("id string").json(f"{checkpoint.rstrip('/')}/metadata").first()["id"].replace("-", "")
+
+
 def _batch_tag(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
@@ -50,6 +56,7 @@ def additive_upsert(
     keys: Sequence[str],
     aggregate: Callable[[DataFrame], DataFrame],
     nullable_sums: Sequence[str] = (),
+    checkpoint: str | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function adding each batch's per-key totals into the
     stored table at ``path``.
@@ -57,13 +64,20 @@ def additive_upsert(
     ``aggregate`` turns a batch into one row per key with additive measure
     columns. Measures listed in ``nullable_sums`` stay null while every added
     value is null (a sum of nothing); the others treat null as 0.
+
+    With the stream's ``checkpoint`` the table remembers which checkpoint it belongs to. A
+    new checkpoint would count its batches, and read its files, from the start again, so
+    the job then fails instead of skipping or double-counting rows.
     """
     keys = list(keys)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        owner = f"-{_stream_id(spark, checkpoint)}" if checkpoint else ""
         tag = current_tag(spark, path)
-        if tag is not None and tag >= _batch_tag(batch_id):
+        if tag is not None and tag.partition("-")[2] != owner[1:]:
+            raise RuntimeError(f"the table at {path} was filled under another checkpoint than {checkpoint}")
+        if tag is not None and tag.partition("-")[0] >= _batch_tag(batch_id):
             return
         delta = aggregate(batch)
         measures = [c for c in delta.columns if c not in keys]
@@ -86,7 +100,7 @@ def additive_upsert(
             merged = j.select(*cols)
         else:
             merged = delta
-        table_overwrite(merged, path, tag=_batch_tag(batch_id))
+        table_overwrite(merged, path, tag=_batch_tag(batch_id) + owner)
 
     return apply
 
@@ -106,30 +120,38 @@ def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], che
         raise RuntimeError(str(query.exception()))
 
 
-def dedup_to_table(
-    stream: DataFrame,
-    path: str,
-    checkpoint: str,
-    event_time: str,
-    delay: str = "1 hour",
-) -> None:
-    """Append each distinct row of ``stream`` once to the Parquet table at
-    ``path`` (the file sink, exactly once through its commit log). Repeats
-    share their event time, so the watermark on ``event_time`` bounds the
-    de-duplication state without letting a repeat through."""
-    cols = stream.columns
-    # watermarks need a zoned timestamp; the copy is a function of the event
-    # time, so adding it to the de-duplication key changes nothing
-    timed = stream.withColumn("_event", F.col(event_time).cast("timestamp"))
-    deduped = timed.withWatermark("_event", delay).dropDuplicates([*cols, "_event"]).select(*cols)
-    query = (
-        deduped.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+def dedup_to_table(stream: DataFrame, path: str, checkpoint: str, event_time: str) -> None:
+    """Add each distinct row of ``stream`` once to the table at ``path``, however late or
+    out of order its copies arrive.
+
+    Copies share their event time, so a batch is compared with the stored rows of its own
+    dates only; no streaming state is kept and nothing is dropped for being late. Every
+    batch writes its own folder, which a replay after a failure overwrites. Read the
+    table with :func:`loaded_rows`.
+    """
+    columns = stream.columns
+    day = F.to_date(event_time)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        load = f"{_stream_id(spark, checkpoint)}-{batch_id}"
+        rows = batch.distinct().withColumn("_day", day)
+        stored = loaded_rows(spark, path, stream.schema, days=True)
+        if stored is not None:
+            first, last = rows.agg(F.min("_day"), F.max("_day")).first()
+            near = F.col("_day").isNull() | F.col("_day").between(F.lit(first), F.lit(last))
+            old = stored.where(near & (F.col("_load") != load)).select(*[F.col(c).alias(f"_old_{c}") for c in columns])
+            same = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in columns]
+            rows = rows.join(old, same, "left_anti")
+        rows.write.mode("overwrite").partitionBy("_day").parquet(f"{path.rstrip('/')}/_load={load}")
+
+    run_available(stream, apply, checkpoint)
+
+
+def loaded_rows(spark: SparkSession, path: str, schema: StructType, days: bool = False) -> DataFrame | None:
+    """The rows that :func:`dedup_to_table` stored; with ``days`` also the folder columns
+    ``_load`` and ``_day``, or None if nothing is stored yet."""
+    if days and not exists(spark, path):
+        return None
+    table = spark.read.schema(StructType([*schema.fields]).add("_load", "string").add("_day", "date")).parquet(path)
+    return table if days else table.select(*schema.names)
