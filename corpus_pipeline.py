@@ -17,8 +17,9 @@ from tidewater.llm.store import stored
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be determined: those without a letter."""
     labelled = docs.select("doc_id", "text", F.col("lang").alias("language"))
-    found = language.predict(docs.withColumn("_text", F.col("text")), language.train(labelled), "_text")
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("document"), "text")
+    found = language.predict(rows, language.train(labelled))
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("document.*")
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
