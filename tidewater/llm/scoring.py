@@ -30,7 +30,9 @@ from tidewater.llm.elias_fano import EliasFano
 
 PRIOR = 500.0
 HOT_WORDS = 1_000
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 2_000_000
+ROWS_AT_ONCE = 4_000
+TOKENS_AT_ONCE = 500_000
 END, START = np.uint64(0x656E64), np.uint64(0x7374617274)
 CONTEXT_BITS = 31
 _LEARNED = np.uint32(1 << CONTEXT_BITS)
@@ -53,6 +55,13 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.concatenate([none.astype(kind), *x]) for x, kind in ((rows, np.int64), (tokens, np.uint64), (before, np.uint64)))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that working memory stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def _bytes(values: list[np.ndarray]) -> pa.Array:
     return pa.array([v.tobytes() for v in values], pa.binary())
 
@@ -69,7 +78,7 @@ def count_words(texts: DataFrame, blocks: int) -> dict:
     with their counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             tokens, n = np.unique(_tokens(batch.column(0))[1], return_counts=True)
             parts = list(_dealt((tokens % np.uint64(blocks)).astype(np.int64), blocks))
             yield pa.RecordBatch.from_arrays(
@@ -177,7 +186,7 @@ def score_texts(
     model = docs.sparkSession.sparkContext.broadcast(counts)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             ids, learned = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
             row, token, before = _tokens(batch.column(1))
             context = (w.mix(before) >> np.uint64(64 - CONTEXT_BITS)).astype(np.uint32)
@@ -206,9 +215,12 @@ def score_texts(
             ids.append(np.frombuffer(offsets, f"u{len(offsets) // len(contexts[-1])}").astype(np.int64) + least)
         token, context, doc = np.concatenate(tokens), np.concatenate(contexts), np.concatenate(ids)
         learned = context >= _LEARNED
-        context = (context & ~_LEARNED).astype(np.uint64)
+        context = context & ~_LEARNED
         trie = ModelBlock(token[learned], context[learned], model.value, prior)
-        count, upper = trie.look_up(token, context)
+        count, upper = np.empty(len(token), np.int64), np.empty(len(token))
+        for start in range(0, len(token), TOKENS_AT_ONCE):
+            some = slice(start, start + TOKENS_AT_ONCE)
+            count[some], upper[some] = trie.look_up(token[some], context[some])
         lower = np.where(token == END, 0.0, np.log10(count + prior))
         docs_, back = np.unique(doc, return_inverse=True)
         add = lambda x: np.bincount(back, x, len(docs_))
