@@ -31,6 +31,7 @@ from tidewater.llm.elias_fano import EliasFano
 PRIOR = 500.0
 HOT_WORDS = 1_000
 BLOCK_TOKENS = 2_000_000
+LEAST_BLOCKS = 40
 ROWS_AT_ONCE = 4_000
 TOKENS_AT_ONCE = 500_000
 END, START = np.uint64(0x656E64), np.uint64(0x7374617274)
@@ -181,7 +182,7 @@ def score_texts(
         F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")
     ).where("doc_id is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 7 + size // (6 * BLOCK_TOKENS)
+    blocks = LEAST_BLOCKS + size // (6 * BLOCK_TOKENS)
     counts = count_words(rows.where("learn").select("text"), blocks)
     model = docs.sparkSession.sparkContext.broadcast(counts)
 
