@@ -1,5 +1,6 @@
 """Bounded-memory exact quantiles against NumPy on awkward value sets."""
 
+import math
 import random
 
 import numpy as np
@@ -17,6 +18,7 @@ def _cases():
         "one_mass": [5.0] * 1500 + [rnd.random() for _ in range(300)],
         "few_values": [float(rnd.randint(0, 3)) for _ in range(3000)],
         "heavy_tail": [rnd.lognormvariate(0, 3) for _ in range(3000)] + [1e-300, -1e9],
+        "halving": [2.0**-k for k in range(1000)],
         "single": [1.0],
         "pair": [2.0, 1.0],
         "tiny_spacing": [1.0, 1.0 + 1e-15, 1.0 + 2e-15] * 100,
@@ -25,8 +27,8 @@ def _cases():
 
 
 @pytest.mark.parametrize("name", list(_cases()))
-def test_matches_numpy_with_histogram_passes(spark, monkeypatch, name):
-    monkeypatch.setattr(select, "COLLECT_LIMIT", 50)
+def test_matches_numpy_over_several_passes(spark, monkeypatch, name):
+    monkeypatch.setattr(select, "ACCURACY", 20)
     vals = _cases()[name]
     df = spark.createDataFrame([(v,) for v in vals] + [(None,), (float("nan"),)], "x double")
     got = select.exact_quantiles(df, "x", PROBS)
@@ -35,7 +37,7 @@ def test_matches_numpy_with_histogram_passes(spark, monkeypatch, name):
 
 
 def test_many_columns_share_passes(spark, monkeypatch):
-    monkeypatch.setattr(select, "COLLECT_LIMIT", 50)
+    monkeypatch.setattr(select, "ACCURACY", 20)
     rnd = random.Random(2)
     rows = [(rnd.random(), float(rnd.randint(0, 9)), None) for _ in range(3000)]
     df = spark.createDataFrame(rows, "a double, b double, c double")
@@ -44,3 +46,8 @@ def test_many_columns_share_passes(spark, monkeypatch):
         v = np.array([r[i] for r in rows])
         assert g == pytest.approx([float(np.quantile(v, p)) for p in PROBS], abs=1e-12)
     assert got[2] == [None] * len(PROBS)
+
+
+def test_infinite_values_are_values(spark):
+    df = spark.createDataFrame([(v,) for v in [-math.inf, 1.0, 2.0, math.inf, math.inf]], "x double")
+    assert select.exact_quantiles(df, "x", [0, 0.25, 0.5, 1]) == [-math.inf, 1.0, 2.0, math.inf]

@@ -88,8 +88,7 @@ def summarize_columns(
     selected with bounded memory (:mod:`tidewater.operators.select`)."""
     described = {r["column_name"]: r for r in _describe(df, cols, drop_nan=True).collect()}
     names = [f"q{int(round(p * 100)):02d}" for p in probs]
-    known = [(described[c]["n"], described[c]["min"], described[c]["max"]) for c in cols]
-    qs = exact_quantiles_many(df, list(cols), probs, known)
+    qs = exact_quantiles_many(df, list(cols), probs, [described[c]["n"] for c in cols])
     rows = []
     for c, q in zip(cols, qs):
         d = described[c]

@@ -1,27 +1,42 @@
-"""Exact quantiles with bounded memory.
-
-Spark's exact ``percentile`` keeps one count per distinct value and merges
-them in a single task, which grows with the data for continuous columns. Here
-each needed order statistic is found by repeated histograms instead: a pass
-counts the values of each open value range in 65,536 equal-width buckets (a
-map-side combined aggregate of at most that many groups per range) and every
-range shrinks to the bucket holding its wanted rank. A range is settled when it
-holds one distinct value, or few enough values to be sorted in one task.
-Ranges shrink about 65,536-fold per pass, so a few passes suffice, and all
-columns and ranks share the same passes.
+"""Exact quantiles with bounded memory, whatever the number or spread of the values.
+
+Spark's exact ``percentile`` merges one count per distinct value in a single task, which
+grows with the data. Here an approximate sketch proposes splitters around each wanted
+order statistic, and one map-side combined count per slot between them shows which slot
+holds it. A statistic that equals a splitter is settled; otherwise the search goes on
+between the two splitters next to it. Every pass leaves about 1/2,500 of the values, and
+always fewer than before, so the search ends. Spark's driver receives a few counts per
+wanted statistic, never values in bulk.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 16
-COLLECT_LIMIT = 200_000
-MAX_PASSES = 24
+ACCURACY = 10_000
+
+
+class Gap(NamedTuple):
+    """Values of a column strictly between two bounds (None: open), ``below`` before them."""
+
+    column: int
+    low: float | None
+    high: float | None
+    below: int
+    count: int
+
+    def holds(self, x: Column) -> Column:
+        inside = x.isNotNull()
+        if self.low is not None:
+            inside = inside & (x > self.low)
+        if self.high is not None:
+            inside = inside & (x < self.high)
+        return inside
 
 
 def _clean(col: str | Column) -> Column:
@@ -29,78 +44,57 @@ def _clean(col: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def _pairs(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
-    """(c, x): column index and non-null, non-NaN value, one row per cell."""
-    cells = F.array(*[F.struct(F.lit(i).alias("c"), _clean(col).alias("x")) for i, col in enumerate(cols)])
-    return df.select(F.inline(cells)).where(F.col("x").isNotNull())
+def _splitters(df: DataFrame, values: Sequence[Column], gaps: dict[Gap, set[int]]) -> dict[int, list[float]]:
+    """Per column: approximate values just before, at and after each rank, with the gaps' bounds."""
+    sketches = []
+    for gap, ranks in gaps.items():
+        middles = [(r - gap.below + 0.5) / gap.count for r in ranks]
+        probs = sorted({min(1.0, max(0.0, m + d / ACCURACY)) for m in middles for d in (-2, 0, 2)})
+        x = values[gap.column]
+        sketches.append(F.percentile_approx(F.when(gap.holds(x), x), probs, ACCURACY))
+    found: dict[int, set[float]] = {}
+    for gap, proposed in zip(gaps, df.agg(*sketches).first()):
+        bounds = [b for b in (gap.low, gap.high) if b is not None]
+        found.setdefault(gap.column, set()).update(proposed, bounds)
+    return {column: sorted(s) for column, s in found.items()}
+
+
+def _slot_counts(df: DataFrame, values: Sequence[Column], splitters: dict[int, list[float]]) -> dict[tuple[int, int], int]:
+    """Values per (column, slot): slot 2i + 1 equals splitter i, slot 2i lies just before it."""
+    cells = []
+    for column, cuts in splitters.items():
+        x = values[column]
+        slot = sum(((x >= s).cast("int") + (x > s).cast("int") for s in cuts), F.lit(0))
+        cells.append(F.struct(F.lit(column).alias("column"), slot.alias("slot")))
+    counts = df.select(F.inline(F.array(*cells))).where("slot is not null").groupBy("column", "slot").count()
+    return {(r["column"], r["slot"]): r["count"] for r in counts.collect()}
 
 
 def order_statistics(
-    df: DataFrame,
-    cols: Sequence[str | Column],
-    ranks: Sequence[Sequence[int]],
-    bounds: Sequence[tuple[int, float, float]],
+    df: DataFrame, cols: Sequence[str | Column], counts: Sequence[int], ranks: Sequence[set[int]]
 ) -> list[dict[int, float]]:
-    """Values at the given 0-based ranks of each column, given each column's
-    (count, min, max) of non-null values."""
-    values = _pairs(df, cols)
-    # open range -> ranks looked for inside it; a range is (column, lo, hi, below, count)
-    ranges: dict[tuple, list[int]] = {}
-    for i, (n, lo, hi) in enumerate(bounds):
-        if ranks[i]:
-            ranges[(i, lo, hi, 0, n)] = sorted(set(ranks[i]))
+    """Values at the given 0-based ranks of each column, which has ``counts`` non-null values."""
+    values = [_clean(c) for c in cols]
     found: list[dict[int, float]] = [{} for _ in cols]
-    for _ in range(MAX_PASSES):
-        open_ranges = {}
-        for key, rs in ranges.items():
-            if key[1] == key[2]:
-                found[key[0]].update({r: key[1] for r in rs})
-            else:
-                open_ranges[key] = rs
-        if not open_ranges:
-            break
-        keys = list(open_ranges)
-        members = []
-        for i, (c, lo, hi, _, cnt) in enumerate(keys):
-            inside = (F.col("c") == c) & (F.col("x") >= F.lit(lo)) & (F.col("x") <= F.lit(hi))
-            if cnt <= COLLECT_LIMIT:
-                bucket = F.lit(-1)
-            else:
-                # halves keep the width finite even for values near the double range
-                span = hi * 0.5 - lo * 0.5
-                scaled = F.floor((F.col("x") * 0.5 - F.lit(lo * 0.5)) / F.lit(span) * F.lit(BUCKETS))
-                bucket = F.least(F.greatest(scaled, F.lit(0)), F.lit(BUCKETS - 1)).cast("int")
-            members.append(F.when(inside, F.struct(F.lit(i).alias("r"), bucket.alias("b"))))
-        tagged = values.select("x", F.explode(F.filter(F.array(*members), lambda m: m.isNotNull())).alias("m"))
-        summary = tagged.groupBy(F.col("m.r").alias("r"), F.col("m.b").alias("b")).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("x").alias("lo"),
-            F.max("x").alias("hi"),
-            # values are gathered only for ranges small enough to settle directly
-            F.sort_array(F.collect_list(F.when(F.col("m.b") < 0, F.col("x")))).alias("v"),
-        )
-        new_ranges: dict[tuple, list[int]] = {}
-        by_range: dict[int, list] = {}
-        for row in summary.collect():
-            by_range.setdefault(row["r"], []).append(row)
-        for i, key in enumerate(keys):
-            c, _, _, below, _ = key
-            rows = sorted(by_range.get(i, []), key=lambda x: x["b"])
-            if rows and rows[0]["b"] < 0:
-                for r in open_ranges[key]:
-                    found[c][r] = rows[0]["v"][r - below]
-                continue
-            cum = below
-            for row in rows:
-                hit = [r for r in open_ranges[key] if cum <= r < cum + row["n"]]
-                if hit:
-                    new_ranges.setdefault((c, row["lo"], row["hi"], cum, row["n"]), []).extend(hit)
-                cum += row["n"]
-        ranges = new_ranges
-    for i, rs in enumerate(ranks):
-        missing = [r for r in rs if r not in found[i]]
-        if missing:
-            raise RuntimeError(f"order statistics {missing[:3]} not settled after {MAX_PASSES} passes")
+    gaps = {Gap(i, None, None, 0, n): set(rs) for i, (n, rs) in enumerate(zip(counts, ranks)) if rs}
+    while gaps:
+        splitters = _splitters(df, values, gaps)
+        sizes = _slot_counts(df, values, splitters)
+        open_ranks = {c: set().union(*(rs for g, rs in gaps.items() if g.column == c)) for c in splitters}
+        gaps = {}
+        for column, cuts in splitters.items():
+            below = 0
+            for slot in range(2 * len(cuts) + 1):
+                n = sizes.get((column, slot), 0)
+                hit = {r for r in open_ranks[column] if below <= r < below + n}
+                i = slot // 2
+                if hit and slot % 2:
+                    found[column].update(dict.fromkeys(hit, cuts[i]))
+                elif hit:
+                    low = cuts[i - 1] if i else None
+                    high = cuts[i] if i < len(cuts) else None
+                    gaps[Gap(column, low, high, below, n)] = hit
+                below += n
     return found
 
 
@@ -108,44 +102,23 @@ def exact_quantiles_many(
     df: DataFrame,
     cols: Sequence[str | Column],
     probs: Sequence[float],
-    known: Sequence[tuple[int, float | None, float | None]] | None = None,
+    counts: Sequence[int] | None = None,
 ) -> list[list[float | None]]:
-    """Linearly interpolated quantiles (position p(n-1) of the sorted non-null,
-    non-NaN values) of every column, exactly and with bounded memory.
-    ``known`` may pass each column's (count, min, max) when already computed."""
-    if known is None:
-        aggs = []
-        for i, col in enumerate(cols):
-            x = _clean(col)
-            aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-        stats = df.agg(*aggs).first()
-        known = [(stats[f"n{i}"], stats[f"lo{i}"], stats[f"hi{i}"]) for i in range(len(cols))]
-    bounds, ranks, positions = [], [], []
-    for i in range(len(cols)):
-        n = int(known[i][0])
-        lo, hi = known[i][1], known[i][2]
-        if n and not (math.isfinite(lo) and math.isfinite(hi)):
-            raise ValueError("exact quantiles need finite values")
-        pos = [float(p) * (n - 1) for p in probs] if n else []
-        rs = sorted({int(math.floor(q)) for q in pos} | {min(int(math.floor(q)) + 1, n - 1) for q in pos})
-        bounds.append((n, lo, hi))
-        ranks.append(rs)
-        positions.append(pos)
-    found = order_statistics(df, cols, ranks, bounds)
-    out = []
-    for i in range(len(cols)):
-        if not positions[i]:
-            out.append([None for _ in probs])
-            continue
-        n = bounds[i][0]
-        vals = []
-        for pos in positions[i]:
-            r0 = int(math.floor(pos))
-            r1 = min(r0 + 1, n - 1)
-            frac = pos - r0
-            v0, v1 = found[i][r0], found[i][r1]
-            vals.append(v0 + (v1 - v0) * frac if frac else v0)
-        out.append(vals)
+    """Linearly interpolated quantiles (position p(n-1) of the sorted non-null, non-NaN
+    values) of every column; None without values. ``counts`` may pass each column's number
+    of such values when already known."""
+    if counts is None:
+        counts = list(df.agg(*[F.count(_clean(c)) for c in cols]).first())
+    positions = [[float(p) * (n - 1) for p in probs] if n else [] for n in counts]
+    ranks = [{r for q in qs for r in (math.floor(q), math.ceil(q))} for qs in positions]
+    found = order_statistics(df, cols, counts, ranks)
+    out: list[list[float | None]] = []
+    for values, qs in zip(found, positions):
+        quantiles = []
+        for q in qs:
+            v0, v1 = values[math.floor(q)], values[math.ceil(q)]
+            quantiles.append(v0 if v0 == v1 else v0 + (v1 - v0) * (q - math.floor(q)))
+        out.append(quantiles or [None for _ in probs])
     return out
 
 
