@@ -15,6 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.select import exact_quantiles
+from tidewater.session import cut_lineage
+
+# Most group medians that are sent to every task.
+BROADCAST_GROUPS = 100_000
 
 
 def _c(col: str | Column) -> Column:
@@ -118,10 +122,14 @@ def group_median_fill(
 ) -> DataFrame:
     """Fill nulls in ``col`` with the median of its ``by`` group (null key is a
     group), rounded half away from zero. Medians are computed per group with a
-    partial aggregate and joined back null-safely."""
+    partial aggregate and stored; up to ``BROADCAST_GROUPS`` of them are broadcast, so that
+    the rows stay where they are however uneven the groups."""
     med = df.groupBy(by).agg(
         F.round(F.percentile(F.col(col), F.lit(0.5))).cast("bigint").alias("_median")
     ).withColumnRenamed(by, "_by")
+    med = cut_lineage(med)
+    if med.count() <= BROADCAST_GROUPS:
+        med = F.broadcast(med)
     joined = df.join(med, df[by].eqNullSafe(med["_by"]), "left")
     result = joined.withColumn(out, F.coalesce(F.col(col), F.col("_median")))
     if flag:

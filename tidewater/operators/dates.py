@@ -9,8 +9,10 @@ count, so a customer holding a third of all rows is still a small sort.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -178,24 +180,28 @@ def date_spine(df: DataFrame, day: str | Column, steps: dict[str, int] | None =
     return out
 
 
-def integer_gaps(df: DataFrame, col: str, block_target: int = 1 << 20) -> DataFrame:
+def value_blocks(df: DataFrame, col: str, blocks: int, out: str = "b") -> DataFrame:
+    """Number contiguous blocks of ``col`` that hold about equally many rows, however
+    unevenly the values spread; at most ``blocks`` of them."""
+    probs = [i / blocks for i in range(1, blocks)]
+    cuts = df.agg(F.percentile_approx(col, probs, 10_000)).first()[0] or [0]
+    splits = [-math.inf, *sorted({float(c) for c in cuts}), math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol="_block")
+    placed = bucketizer.transform(df.withColumn("_value", F.col(col).cast("double")))
+    return placed.withColumn(out, F.col("_block").cast("int")).drop("_value", "_block")
+
+
+def integer_gaps(df: DataFrame, col: str, block_target: int = 1000) -> DataFrame:
     """Maximal runs of integers absent from ``col`` between its smallest and largest
     value: ``gap_from``, ``gap_to`` (inclusive) and ``gap_size``.
 
     Values are cut into contiguous blocks so that finding each value's successor
     is a window per block instead of one global sort in a single task. A block's
     last value takes its successor from the first value of the next non-empty
-    block; there are at most about ``block_target`` blocks.
+    block; there are at most ``block_target`` (two or more) blocks of about equal size.
     """
     ids = df.select(F.col(col).cast("bigint").alias("v")).where(F.col("v").isNotNull()).distinct()
-    lo_hi = ids.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    spark = df.sparkSession
-    schema = "gap_from bigint, gap_to bigint, gap_size bigint"
-    if lo_hi is None or lo_hi["lo"] is None:
-        return spark.createDataFrame([], schema)
-    lo, hi = int(lo_hi["lo"]), int(lo_hi["hi"])
-    width = max(1, -(-(hi - lo + 1) // block_target))
-    blocked = ids.withColumn("b", F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    blocked = value_blocks(ids, "v", block_target)
     w = Window.partitionBy("b").orderBy("v")
     within = blocked.withColumn("nxt", F.lead("v").over(w))
     heads = blocked.groupBy("b").agg(F.min("v").alias("head"))
