@@ -10,7 +10,7 @@ from tidewater.operators.mutate import DuplicateSourceKey
 
 # jobs that merge the even-id applicants back and must refuse a source with
 # two rows for one id
-MERGING = {("applicants", "table_merge"), ("applicants", "table_sequence")}
+MERGING = {("applicants", "table_merge"), ("applicants", "table_sequence"), ("applicants", "version_changes")}
 
 JOBS = [
     ("applicants", "table_update", "TABLE_UPDATE_SQL"),
@@ -109,6 +109,13 @@ JOBS = [
     ("trends", "yearly_growth", "YEARLY_GROWTH_SQL"),
     ("trends", "zone_peak_load", "ZONE_PEAK_LOAD_SQL"),
     ("flights", "rule_checks", "RULE_CHECKS_SQL"),
+    ("flights", "airport_delay_forecast", "AIRPORT_DELAY_FORECAST_SQL"),
+    ("flights", "plane_csv_load", "PLANE_CSV_LOAD_SQL"),
+    ("applicants", "version_changes", "VERSION_CHANGES_SQL"),
+    ("campaigns", "daily_spend", "DAILY_SPEND_SQL"),
+    ("campaigns", "name_check", "NAME_CHECK_SQL"),
+    ("devices", "price_history", "PRICE_HISTORY_SQL"),
+    ("users", "current_settings", "CURRENT_SETTINGS_SQL"),
     ("taxi", "weighted_amount_rows", "WEIGHTED_AMOUNT_SQL"),
     ("taxi", "fare_log_scale", "FARE_LOG_SCALE_SQL"),
     ("taxi", "fare_log_scale_pandas", "FARE_LOG_SCALE_SQL"),

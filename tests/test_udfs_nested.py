@@ -175,7 +175,7 @@ def _xlsx(rows):
 
 def test_workbook_sheet_values(spark, tmp_path):
     content = _xlsx([[("s", 0), ("s", 1)], [("s", 2), 7], [None, 3.5]])
-    assert sheet_rows(content, "Sheet1") == [["Col1", "Col2"], ["rich text", "7"], [None, "3.5"]]
+    assert sheet_rows(content, "Sheet1") == {1: ["Col1", "Col2"], 2: ["rich text", "7"], 3: [None, "3.5"]}
     for i in range(3):
         (tmp_path / f"book{i}.xlsx").write_bytes(content)
     out = workbook_scan(spark, str(tmp_path / "*.xlsx"), "Sheet1",

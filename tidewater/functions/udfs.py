@@ -8,6 +8,7 @@ UDFs receive whole column batches, never single rows.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 
 def udf_prefix(col: str | Column, prefix: str) -> Column:
@@ -129,6 +130,19 @@ def udf_parse_struct(col: str | Column, schema: StructType | str) -> Column:
     return parse(col)
 
 
+def udf_text_parts(col: str | Column, pattern: str) -> Column:
+    """The named groups of the first match of ``pattern`` as a struct of texts; a struct of
+    nulls for null text or without a match."""
+    names = sorted(re.compile(pattern).groupindex.items(), key=lambda item: item[1])
+    schema = StructType([StructField(name, StringType()) for name, _ in names])
+
+    @F.pandas_udf(schema)
+    def split(s: pd.Series) -> pd.DataFrame:
+        return s.astype("string").str.extract(pattern)
+
+    return split(col)
+
+
 def udaf_mean(col: str | Column) -> Column:
     """Group mean as a series-to-scalar pandas aggregate (for ``groupBy().agg``)."""
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import unsigned_hash_fraction
+from tidewater.session import cut_lineage
 
 
 # --- splits -------------------------------------------------------------------
@@ -133,13 +134,16 @@ def tune_logistic(
     parallelism: int = 4,
 ):
     """Pick regularisation by cross-validated ROC AUC and refit on all training
-    rows. Encoders are inside the tuned pipeline, so each fold learns its
-    categories from its own training rows only."""
+    rows; returns the fitted pipeline and the chosen parameters. Categories are encoded once,
+    from all training rows: the encoding uses no labels, and every fit reads the same
+    stored vectors."""
+    labelled = train.withColumn("_label", F.col(label).cast("double"))
+    encoder = Pipeline(stages=feature_pipeline(categorical, numeric, one_hot=True)).fit(labelled)
+    vectors = cut_lineage(encoder.transform(labelled).select("features", "_label", fold_col))
     lr = LogisticRegression(featuresCol="features", labelCol="_label")
-    pipe = Pipeline(stages=[*feature_pipeline(categorical, numeric, one_hot=True), lr])
     grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).addGrid(lr.elasticNetParam, list(elastic_nets)).build()
     cv = CrossValidator(
-        estimator=pipe,
+        estimator=lr,
         estimatorParamMaps=grid,
         evaluator=BinaryClassificationEvaluator(labelCol="_label", rawPredictionCol="rawPrediction", metricName="areaUnderROC"),
         numFolds=folds,
@@ -147,9 +151,8 @@ def tune_logistic(
         parallelism=parallelism,
         seed=42,
     )
-    model = cv.fit(train.withColumn("_label", F.col(label).cast("double")))
-    best = model.bestModel.stages[-1]
-    return model, float(best.getRegParam()), float(best.getElasticNetParam())
+    best = cv.fit(vectors).bestModel
+    return PipelineModel([*encoder.stages, best]), float(best.getRegParam()), float(best.getElasticNetParam())
 
 
 def score_rows(model, df: DataFrame) -> DataFrame:

@@ -88,3 +88,15 @@ def table_merge(
         *[F.when(from_source, F.col(f"s__{c}")).otherwise(F.col(f"t__{c}")).alias(c) for c in cols]
     )
     return merged.unionByName(bypass)
+
+
+def version_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Distinct rows with more copies in one version of a table than in the other: ``change``
+    (added or removed), ``copies`` (how many more) and the row. Nulls count as equal."""
+    columns = earlier.columns
+    both = later.withColumn("_copies", F.lit(1)).unionByName(earlier.withColumn("_copies", F.lit(-1)))
+    counts = both.groupBy(*columns).agg(F.sum("_copies").alias("_copies")).where("_copies <> 0")
+    return counts.select(
+        F.when(F.col("_copies") > 0, "added").otherwise("removed").alias("change"),
+        F.abs("_copies").alias("copies"), *columns,
+    )

@@ -82,13 +82,18 @@ def _raised_even(df: DataFrame) -> DataFrame:
     return df.where(even_id()).withColumn("Income", F.col("Income") + 100)
 
 
-def table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert changed applicants (even ids, income + 100) into the table of
-    applicants whose id is null or not a multiple of three."""
+def _stored_merge(spark: SparkSession, data_dir: str) -> str:
     src = _applicants(spark, data_dir)
     path = run_location(spark, "applicants_merge")
     table_overwrite(src.where(F.col(ID).isNull() | (F.col(ID) % 3 != 0)), path)
-    return merge_into(spark, path, _raised_even(src))
+    merge_into(spark, path, _raised_even(src))
+    return path
+
+
+def table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert changed applicants (even ids, income + 100) into the table of
+    applicants whose id is null or not a multiple of three."""
+    return table_scan(spark, _stored_merge(spark, data_dir))
 
 
 TABLE_MERGE_SQL = """
@@ -101,6 +106,22 @@ UNION ALL SELECT * FROM s
 """
 
 
+def version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that the merge removed from the stored table and rows that it added, with the
+    number of copies; rows it left alone cancel out."""
+    path = _stored_merge(spark, data_dir)
+    return mutate.version_changes(table_scan(spark, path, version=1), table_scan(spark, path, version=2))
+
+
+VERSION_CHANGES_SQL = f"""
+WITH earlier AS (SELECT * FROM credit_applicants WHERE CustomerID IS NULL OR CustomerID % 3 <> 0),
+later AS ({TABLE_MERGE_SQL}),
+u AS (SELECT 1 AS d, * FROM later UNION ALL SELECT -1 AS d, * FROM earlier)
+SELECT CASE WHEN sum(d) > 0 THEN 'added' ELSE 'removed' END AS change, CAST(abs(sum(d)) AS BIGINT) AS copies, * EXCLUDE (d)
+FROM u GROUP BY ALL HAVING sum(d) <> 0
+"""
+
+
 def table_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update, delete, then merge the original changed rows back, each step stored
     as a new version read by the next; return the final version."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tidewater.functions import parsing
+from tidewater.functions.udfs import udf_text_parts
 from tidewater.operators import clean
 from tidewater.plans.tables import load
 from tidewater.session import run_location, table_location
@@ -305,6 +306,59 @@ FROM d GROUP BY channel, season
 """
 
 
+def daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaigns running and their spend per day and channel, each campaign's spend spread
+    evenly over its days. Campaigns with the same channel and dates are summed before they
+    are spread, so the days to expand grow with the distinct periods, not with the rows."""
+    periods = (
+        clean_campaigns(_raw(spark, data_dir)).dropDuplicates()
+        .where("start_date is not null and end_date is not null and spend is not null")
+        .groupBy("channel", F.to_date("start_date").alias("first"), F.to_date("end_date").alias("last"))
+        .agg(F.count("*").alias("campaigns"), F.sum("spend").alias("spend"))
+    )
+    daily = periods.select(
+        F.explode(F.sequence("first", "last")).alias("day"), "channel", "campaigns",
+        (F.col("spend") / (F.datediff("last", "first") + 1)).alias("spend"),
+    )
+    return daily.groupBy("day", "channel").agg(F.sum("campaigns").alias("campaigns"), F.sum("spend").alias("spend"))
+
+
+DAILY_SPEND_SQL = f"""
+WITH {_CLEAN_CTE}, d AS (SELECT DISTINCT * FROM c),
+e AS (SELECT channel, spend / (date_diff('day', start_date, end_date) + 1) AS spend,
+             unnest(generate_series(CAST(start_date AS DATE), CAST(end_date AS DATE), INTERVAL 1 DAY)) AS day
+      FROM d WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND spend IS NOT NULL)
+SELECT CAST(day AS DATE) AS day, channel, count(*) AS campaigns, sum(spend) AS spend FROM e GROUP BY 1, 2
+"""
+
+# Quarter, season and id inside a packed campaign name such as Q3_Summer_0042.
+NAME_PARTS = r"Q(?P<quarter>[0-9])_(?P<season>[^_]+)_(?P<name_id>[^ ]*)"
+
+
+def name_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's packed name split by one function that returns a struct, and whether
+    its id and quarter agree with the campaign's own columns."""
+    named = _raw(spark, data_dir).select("Campaign_ID", "Campaign_Name", "Start_Date").dropDuplicates(["Campaign_ID"])
+    parts = named.withColumn("parts", udf_text_parts("Campaign_Name", NAME_PARTS))
+    quarter = F.col("parts.quarter").cast("int")
+    return parts.select(
+        F.col("Campaign_ID").alias("campaign_id"), quarter.alias("quarter"), "parts.season", "parts.name_id",
+        (F.col("parts.name_id") == F.col("Campaign_ID")).alias("id_matches"),
+        (quarter == F.quarter(parsing.timestamp_text("Start_Date"))).alias("quarter_matches"),
+    )
+
+
+NAME_CHECK_SQL = f"""
+WITH d AS (SELECT DISTINCT Campaign_ID AS campaign_id, {_ts_sql('Start_Date')} AS s,
+                  CASE WHEN regexp_matches(Campaign_Name, 'Q[0-9]_[^_]+_')
+                       THEN regexp_extract(Campaign_Name, 'Q([0-9])_([^_]+)_([^ ]*)', ['q', 'season', 'name_id']) END AS p
+           FROM campaigns)
+SELECT campaign_id, CAST(p.q AS INTEGER) AS quarter, p.season AS season, p.name_id AS name_id,
+       p.name_id = campaign_id AS id_matches, CAST(p.q AS INTEGER) = quarter(s) AS quarter_matches
+FROM d
+"""
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign and step (channel fix, date repair, spend cap), the value
     before and after, for the steps that changed something."""

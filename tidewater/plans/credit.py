@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import clean, ml
 from tidewater.plans.tables import load
-from tidewater.session import run_location, table_location
+from tidewater.session import cut_lineage, run_location, table_location
 from tidewater.sources.tables import table_overwrite
 
 NUMERIC = ["Age", "Income", "YearsEmployed", "NumDefaultAccounts", "DebtToIncomeRatio"]
@@ -95,10 +95,11 @@ def risk_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     held-out ones and store their ROC AUC, accuracy and confusion counts in the
     ``credit_tree_metrics`` table."""
     model, rows = risk_tree_model(spark, data_dir)
-    model.write().overwrite().save(run_location(spark, "credit_risk_tree_model"))
-    scored = ml.score_rows(model, rows.where(F.col("split") == "test")).select(
+    model.write().save(run_location(spark, "credit_risk_tree_model"))
+    # scored once, for the result and for each of its measures
+    scored = cut_lineage(ml.score_rows(model, rows.where(F.col("split") == "test")).select(
         "CustomerID", LABEL, "prediction", "probability"
-    )
+    ))
     auc = ml.binary_auc(scored, LABEL, "probability").select("roc_auc")
     rates = ml.binary_rates(scored, LABEL, "prediction").select(
         "tn", "fp", "fn", "tp", F.try_divide(F.col("tn") + F.col("tp"), F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("accuracy")

@@ -8,13 +8,16 @@ matched exactly, so ``capacity`` and ``Capacity`` stay apart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.udtfs import FIXED_VOCABULARY, sorted_terms
 from tidewater.operators import nested, text
 from tidewater.plans.tables import load
-from tidewater.session import table_location
+from tidewater.session import run_location, table_location
+from tidewater.sources.rest import crawl_pages
 from tidewater.sources.tables import committed_versions, table_overwrite, table_scan
 
 # Keys of a device's "data" object, in the order request payloads list them.
@@ -166,6 +169,71 @@ FROM t WHERE rn = 1 AND device_id IS NOT NULL
 """
 
 
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's prices with the periods in which they held, kept in the stored
+    ``device_price_history`` table and brought up to date with the given pages."""
+    prices = table_location(spark, "device_prices_seen", data_dir)
+    history = table_location(spark, "device_price_history", data_dir)
+    return update_price_history(spark, prices, history, _pages(spark, data_dir))
+
+
+def update_price_history(spark: SparkSession, prices: str, history: str, pages: DataFrame) -> DataFrame:
+    """Add the prices on ``pages`` to those stored at ``prices`` and store the history that
+    follows from all of them at ``history``. Pages may come again, in any portions and order:
+    a price is known by its page and position, and periods are derived anew."""
+    seen = device_objects(pages).where("device_id is not null and price is not null").select(
+        "device_id", "price", "fetched_at", "page_id", "pos"
+    )
+    if committed_versions(spark, prices):
+        seen = table_scan(spark, prices).unionByName(seen)
+    table_overwrite(seen.dropDuplicates(["page_id", "pos"]), prices)
+    order = Window.partitionBy("device_id").orderBy("fetched_at", "page_id", "pos")
+    changed = F.coalesce(F.col("price") != F.lag("price").over(order), F.lit(True))
+    runs = (
+        table_scan(spark, prices).withColumn("changed", changed)
+        .withColumn("version", F.sum(F.col("changed").cast("int")).over(order).cast("int"))
+        .groupBy("device_id", "version")
+        .agg(F.min("price").alias("price"), F.count("*").alias("n_seen"), F.min("fetched_at").alias("valid_from"))
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("device_id").orderBy("version"))
+    table_overwrite(runs.withColumn("valid_to", following), history)
+    return table_scan(spark, history)
+
+
+PRICE_HISTORY_SQL = _OBJECTS_SQL + """,
+p AS (SELECT o->>'$.id' AS device_id, TRY_CAST(o->>'$.data.price' AS DOUBLE) AS price, fetched_at, page_id, pos FROM o),
+c AS (SELECT *, lag(price) OVER w IS DISTINCT FROM price AS changed FROM p
+      WHERE device_id IS NOT NULL AND price IS NOT NULL
+      WINDOW w AS (PARTITION BY device_id ORDER BY fetched_at, page_id, pos)),
+n AS (SELECT *, CAST(sum(changed::INTEGER) OVER w AS INTEGER) AS version FROM c
+      WINDOW w AS (PARTITION BY device_id ORDER BY fetched_at, page_id, pos)),
+r AS (SELECT device_id, version, min(price) AS price, count(*) AS n_seen, min(fetched_at) AS valid_from
+      FROM n GROUP BY device_id, version)
+SELECT *, lead(valid_from) OVER (PARTITION BY device_id ORDER BY version) AS valid_to FROM r
+"""
+
+
+def linked_page(status: Column, body: Column) -> Column:
+    """The page that a response links to: the integer under ``next`` of a readable object."""
+    v = nested.parse_json(body)
+    return F.when((status == 200) & nested.is_object(v), nested.long_at(v, "next"))
+
+
+def page_crawl(spark: SparkSession, starts: DataFrame, address: Callable[[DataFrame], DataFrame], **fetching) -> DataFrame:
+    """Fetch the catalog from each ``page_id`` of ``starts`` along the links between pages,
+    and report every request. ``address`` adds a ``url`` column to rows with a page_id;
+    ``fetching`` goes to :func:`tidewater.sources.rest.fetch_pages`. The bodies are kept in
+    the crawl's table, from which the report is read."""
+    nested.accept_repeated_keys(spark)
+    path = run_location(spark, "device_crawl")
+    fetched = crawl_pages(spark, starts, address, linked_page, path, **fetching)
+    objects = F.size(nested.body_objects(nested.parse_json("body")))
+    readable = (F.col("status") == 200) & nested.parse_json("body").isNotNull()
+    return fetched.select(
+        "start_page", "step", "page_id", "status", "attempts", F.when(readable, objects).alias("n_objects")
+    )
+
+
 def payload_column(id_col: Column, name_col: Column, data_json: Column) -> Column:
     """Request body: id, name and a data object of the ten payload keys as text
     (empty when missing), with price always the number 200. Values come from

@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.functions.parsing import number, whole_number
+from tidewater.functions.udfs import udf_weighted_sum
 from tidewater.operators import profile, relational
 from tidewater.plans.tables import load
-from tidewater.session import table_location
+from tidewater.session import cut_lineage, run_location, table_location
+from tidewater.sources.files import csv_scan_typed, csv_write
 from tidewater.sources.tables import table_overwrite, table_scan
 
 INT_COLUMNS = [
@@ -510,10 +513,9 @@ def delay_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame
     Rows are split about 60/40 by a seeded hash of their values (repeatable
     under recomputation), folds come from a second hash, and the training rows
     are checkpointed once so the 61 fits do not recompute the joins. The fitted
-    model is saved and the scored test rows are stored.
+    model is saved; the scored test rows are stored and read back for the AUC.
     """
     from tidewater.operators import ml
-    from tidewater.session import cut_lineage, run_location
 
     feats = delay_features(spark, data_dir)
     marked = feats.withColumn("_u", ml.row_hash_fraction(MODEL_FEATURES + ["arr_delay"], seed)).withColumn(
@@ -522,13 +524,14 @@ def delay_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame
     marked = cut_lineage(marked)
     train = marked.where(F.col("_u") < 0.6)
     test = marked.where(F.col("_u") >= 0.6)
-    cv, reg, enet = ml.tune_logistic(
+    model, reg, enet = ml.tune_logistic(
         train, ["carrier", "dest"], ["month", "air_time", "plane_age"], "label",
         REG_PARAMS, ELASTIC_NETS, fold_col="_fold", folds=3, parallelism=4,
     )
-    cv.bestModel.write().overwrite().save(run_location(spark, "flight_delay_model"))
-    scored = ml.score_rows(cv.bestModel, test).select(*MODEL_FEATURES, "label", "probability")
-    table_overwrite(scored, table_location(spark, "flight_delay_scored", data_dir))
+    model.write().save(run_location(spark, "flight_delay_model"))
+    scored_path = table_location(spark, "flight_delay_scored", data_dir)
+    table_overwrite(ml.score_rows(model, test).select(*MODEL_FEATURES, "label", "probability"), scored_path)
+    scored = table_scan(spark, scored_path)
     auc = ml.binary_auc(scored, "label", "probability").select("roc_auc")
     counts = marked.agg(
         F.count_if(F.col("_u") < 0.6).alias("n_train"), F.count_if(F.col("_u") >= 0.6).alias("n_test")
@@ -537,3 +540,63 @@ def delay_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame
         "n_train", "n_test", F.lit(reg).alias("reg_param"), F.lit(enet).alias("elastic_net"),
         F.col("roc_auc").alias("auc"),
     )
+
+
+# Weights of the mean delays one, two and three days earlier.
+FORECAST_WEIGHTS = [0.5, 0.3, 0.2]
+
+
+def airport_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airport's mean departure delay per day beside a forecast from the three days
+    before it, weighted by a user-defined function; no forecast where one of them is missing."""
+    flight_date = F.try_make_timestamp_ntz(
+        whole_number("year"), whole_number("month"), whole_number("day"), F.lit(0), F.lit(0), F.lit(0)
+    ).cast("date")
+    daily = (
+        _flights(spark, data_dir).select("origin", flight_date.alias("day"), whole_number("dep_delay").alias("delay"))
+        .where("day is not null and delay is not null").groupBy("origin", "day").agg(F.avg("delay").alias("delay"))
+    )
+    # a day's mean counts for itself and for each of the days that it helps to forecast
+    ages = range(len(FORECAST_WEIGHTS) + 1)
+    used = daily.withColumn("age", F.explode(F.array(*[F.lit(a) for a in ages])))
+    days = used.groupBy("origin", F.date_add("day", F.col("age")).alias("flight_date")).agg(
+        *[F.max(F.when(F.col("age") == a, F.col("delay"))).alias(f"delay_{a}") for a in ages]
+    )
+    forecast = udf_weighted_sum([f"delay_{a}" for a in ages[1:]], FORECAST_WEIGHTS)
+    return days.select("origin", "flight_date", F.col("delay_0").alias("actual"), forecast.alias("forecast")).where(
+        "actual is not null or forecast is not null"
+    )
+
+
+AIRPORT_DELAY_FORECAST_SQL = """
+WITH f AS (SELECT origin, TRY_CAST(dep_delay AS INTEGER) AS delay,
+                  TRY_CAST(try_strptime(TRY_CAST(year AS INTEGER) || '-' || TRY_CAST(month AS INTEGER) || '-'
+                           || TRY_CAST(day AS INTEGER), '%Y-%m-%d') AS DATE) AS d FROM flights),
+a AS (SELECT origin, d, avg(delay) AS m FROM f WHERE d IS NOT NULL AND delay IS NOT NULL GROUP BY origin, d),
+k AS (SELECT DISTINCT origin, CAST(d + CAST(i AS INTEGER) AS DATE) AS d FROM a, range(0, 4) r(i)),
+j AS (SELECT k.origin, k.d AS flight_date, a0.m AS actual, 0.5 * a1.m + 0.3 * a2.m + 0.2 * a3.m AS forecast FROM k
+      LEFT JOIN a a0 ON a0.origin = k.origin AND a0.d = k.d LEFT JOIN a a1 ON a1.origin = k.origin AND a1.d = k.d - 1
+      LEFT JOIN a a2 ON a2.origin = k.origin AND a2.d = k.d - 2 LEFT JOIN a a3 ON a3.origin = k.origin AND a3.d = k.d - 3)
+SELECT * FROM j WHERE actual IS NOT NULL OR forecast IS NOT NULL
+"""
+
+PLANE_SCHEMA = """tailnum string, year int, type string, manufacturer string, model string,
+  engines int, seats int, speed int, engine string"""
+
+
+def plane_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the aircraft register from headed CSV files into the typed table ``planes_typed``;
+    NA and empty text mean missing, and loading again replaces the table."""
+    export = run_location(spark, "planes_csv")
+    schema = StructType.fromDDL(PLANE_SCHEMA)
+    csv_write(_planes(spark, data_dir).select(*schema.names), export)
+    path = table_location(spark, "planes_typed", data_dir)
+    table_overwrite(csv_scan_typed(spark, export, schema), path)
+    return table_scan(spark, path)
+
+
+PLANE_CSV_LOAD_SQL = "SELECT " + ", ".join(
+    f"TRY_CAST(CASE WHEN regexp_full_match({c}, '-?[0-9]+') THEN {c} END AS INTEGER) AS {c}"
+    if c in ("year", "engines", "seats", "speed") else f"NULLIF(NULLIF({c}, 'NA'), '') AS {c}"
+    for c in ("tailnum", "year", "type", "manufacturer", "model", "engines", "seats", "speed", "engine")
+) + " FROM planes"

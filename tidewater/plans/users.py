@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import nested, profile
 from tidewater.plans.tables import load
-from tidewater.session import table_location
+from tidewater.session import run_location, table_location
+from tidewater.sources.files import json_scan
 from tidewater.sources.tables import table_overwrite
 
 
@@ -144,3 +145,45 @@ SELECT CAST(rn - 1 AS INTEGER) AS position, line_no, value
 FROM (SELECT line_no, value, row_number() OVER (ORDER BY line_no) AS rn FROM user_settings)
 WHERE rn - 1 >= 10 AND rn - 1 < 24
 """
+
+
+# A line of the log's JSON files. Leaves stay untyped, so that a number is not read as text.
+LOG_SCHEMA = """line_no bigint, record struct<user: struct<name: variant,
+  profile: struct<settings: struct<theme: variant, font_size: variant>>>>"""
+
+
+def write_log(lines: DataFrame, path: str) -> None:
+    """Write the preference log as JSON lines: each line's number and its object, null where
+    the line holds none."""
+    # JSON text has line breaks only between its tokens, where a space means the same
+    one_line = F.regexp_replace("value", r"[\r\n]", " ")
+    record = F.when(nested.is_object(nested.parse_json("value")), one_line).otherwise("null")
+    lines.select(F.format_string('{"line_no":%d,"record":%s}', "line_no", record)).write.text(path)
+
+
+def current_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest theme and latest font size, which may come from different lines,
+    read from the log's JSON files under a declared schema."""
+    path = run_location(spark, "user_settings_log")
+    write_log(_lines(spark, data_dir), path)
+    user = F.col("record.user")
+    settings = user["profile"]["settings"]
+    lines = json_scan(spark, path, LOG_SCHEMA).select(
+        "line_no", nested.text_at(user["name"]).alias("user_name"),
+        nested.text_at(settings["theme"]).alias("theme"), nested.int_at(settings["font_size"]).alias("font_size"),
+    )
+
+    def latest(col: str) -> Column:
+        return F.max(F.when(F.col(col).isNotNull(), F.struct("line_no", col)))[col].alias(col)
+
+    return lines.where("user_name is not null").groupBy("user_name").agg(
+        latest("theme"), latest("font_size"), F.max("line_no").alias("last_line")
+    )
+
+
+CURRENT_SETTINGS_SQL = (
+    _FIELDS_SQL
+    + """SELECT user_name, arg_max(theme, line_no) FILTER (theme IS NOT NULL) AS theme,
+       arg_max(font_size, line_no) FILTER (font_size IS NOT NULL) AS font_size, max(line_no) AS last_line
+FROM f WHERE user_name IS NOT NULL GROUP BY user_name"""
+)

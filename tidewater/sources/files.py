@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 
 def _all_text_schema(names: Sequence[str]) -> StructType:
@@ -43,7 +43,8 @@ def csv_scan_typed(
     na_tokens: Iterable[str] = ("NA", ""),
 ) -> DataFrame:
     """Read a headed CSV into ``schema``: values equal to any ``na_tokens`` and
-    values that do not convert to the column's type become null.
+    values that do not convert to the column's type become null. Whole numbers are an
+    optional minus sign and digits, nothing else.
 
     The file is read as text first, so a bad value in one cell nulls that cell
     instead of failing or dropping the whole row.
@@ -54,6 +55,8 @@ def csv_scan_typed(
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
         cleaned = F.when(c.isin(tokens), F.lit(None)).otherwise(c) if tokens else c
+        if isinstance(f.dataType, IntegralType):
+            cleaned = F.when(cleaned.rlike(r"\A-?[0-9]+\z"), cleaned)
         cols.append(
             (cleaned if isinstance(f.dataType, StringType) else cleaned.try_cast(f.dataType)).alias(f.name)
         )

@@ -14,6 +14,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -41,8 +42,9 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
-def sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
-    """Cell values of ``sheet`` as text, row by row (missing cells are None)."""
+def sheet_rows(content: bytes, sheet: str) -> dict[int, list[str | None]] | None:
+    """Cell values of ``sheet`` as text by row number (missing cells are None, rows without
+    cells are left out); None where the workbook has no such sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         book = ET.fromstring(z.read("xl/workbook.xml"))
         rid = None
@@ -50,7 +52,7 @@ def sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
             if s.get("name") == sheet:
                 rid = s.get(f"{{{_NS['r']}}}id")
         if rid is None:
-            return []
+            return None
         rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
         target = next(r.get("Target") for r in rels.iter(f"{{{_NS['rel']}}}Relationship") if r.get("Id") == rid)
         target = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
@@ -59,8 +61,10 @@ def sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
             sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.iter(f"{{{_NS['m']}}}si")]
         ws = ET.fromstring(z.read(target))
-    rows: list[list[str | None]] = []
+    rows: dict[int, list[str | None]] = {}
+    number = 0
     for row in ws.iter(f"{{{_NS['m']}}}row"):
+        number = int(row.get("r") or number + 1)
         values: dict[int, str | None] = {}
         for i, c in enumerate(row.iter(f"{{{_NS['m']}}}c")):
             ref = c.get("r")
@@ -78,41 +82,50 @@ def sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
                 values[col] = "true" if v.text == "1" else "false"
             else:
                 values[col] = v.text
-        width = max(values) + 1 if values else 0
-        rows.append([values.get(i) for i in range(width)])
+        if values:
+            rows[number] = [values.get(i) for i in range(max(values) + 1)]
     return rows
 
 
-def workbook_scan(spark: SparkSession, path_glob: str, sheet: str, schema: StructType) -> DataFrame:
-    """Rows of worksheet ``sheet`` from every workbook matching ``path_glob``,
-    columns matched to ``schema`` by header name, plus ``source_file`` and the
-    1-based ``sheet_row`` of each row."""
+def workbook_rows(files: DataFrame, name_col: str, content_col: str, sheet: str, schema: StructType) -> DataFrame:
+    """Rows of worksheet ``sheet`` of every workbook in ``files``: ``source_file``, the row's
+    number ``sheet_row``, ``problem`` and the columns of ``schema``, found by header. A workbook
+    that can't be opened or lacks the sheet gives one row that says so under ``problem``."""
     names = [f.name for f in schema.fields]
-    text_schema = ", ".join(["source_file string", "sheet_row int"] + [f"`{n}` string" for n in names])
+    fixed = ["source_file", "sheet_row", "problem"]
+    text_schema = ", ".join(["source_file string, sheet_row int, problem string", *[f"`{n}` string" for n in names]])
+
+    def table(name: str, content: bytes) -> pd.DataFrame:
+        try:
+            rows = sheet_rows(bytes(content), sheet)
+            problem = None if rows is not None else "no such sheet"
+        except (zipfile.BadZipFile, zlib.error, KeyError, ET.ParseError) as e:
+            rows, problem = None, f"unreadable: {type(e).__name__}"
+        if problem:
+            return pd.DataFrame([(name, None, problem, *[None] * len(names))], columns=[*fixed, *names])
+        header = [(h or "").strip() for h in rows.pop(min(rows))] if rows else []
+        where = [header.index(n) if n in header else None for n in names]
+        cells = [
+            (name, number, None, *[row[i] if i is not None and i < len(row) else None for i in where])
+            for number, row in rows.items()
+        ]
+        return pd.DataFrame(cells, columns=[*fixed, *names])
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                rows = sheet_rows(bytes(content), sheet)
-                if not rows:
-                    continue
-                header = [(h or "").strip() for h in rows[0]]
-                where = {n: header.index(n) for n in names if n in header}
-                for r, cells in enumerate(rows[1:], start=2):
-                    rec = {"source_file": path, "sheet_row": r}
-                    for n in names:
-                        i = where.get(n)
-                        rec[n] = cells[i] if i is not None and i < len(cells) else None
-                    out.append(rec)
-            yield pd.DataFrame(out, columns=["source_file", "sheet_row", *names])
-
-    files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
-    text = files.mapInPandas(parse, text_schema)
-    return text.select(
-        "source_file", "sheet_row",
+            for name, content in zip(pdf["name"], pdf["content"]):
+                yield table(name, content)
+
+    source = files.select(F.col(name_col).alias("name"), F.col(content_col).alias("content"))
+    return source.mapInPandas(parse, text_schema).select(
+        *fixed,
         *[
             (F.col(f"`{f.name}`") if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`").try_cast(f.dataType)).alias(f.name)
             for f in schema.fields
         ],
     )
+
+
+def workbook_scan(spark: SparkSession, path_glob: str, sheet: str, schema: StructType) -> DataFrame:
+    """:func:`workbook_rows` of every workbook file that matches ``path_glob``."""
+    return workbook_rows(spark.read.format("binaryFile").load(path_glob), "path", "content", sheet, schema)
