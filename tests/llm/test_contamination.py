@@ -24,6 +24,17 @@ def test_tables_of_numbers_do_not_match(spark):
     assert found(spark, [" ".join(map(str, range(100, 140)))], [(1, numbers), (2, None)]) == {}
 
 
+def test_texts_in_capitals_are_found(spark):
+    item = "Each day the old train from Lyon to Nice carries 300 tired people. Où était Émile when it left ?"
+    texts = [item.upper(), item.replace("300", "450").upper(), f"READ THIS. {item.replace('Lyon', 'Metz')}"]
+    assert found(spark, texts, [(1, item)]) == {(0, 1): True, (1, 1): False, (2, 1): True}
+
+
+def test_copies_of_numbers_and_names_are_found(spark):
+    item = "In 1990 Ada Bell , Tom Hill and Eve Ross won 3 , 5 and 7 of 12 games"
+    assert found(spark, [f"See here: {item}."], [(1, item)]) == {(0, 1): True}
+
+
 def test_short_items_must_occur_whole(spark):
     items = [(1, "name the seven hills of rome"), (2, "what is it")]
     assert found(spark, ["please name the seven hills of rome now", "the seven hills of rome", "what is it"], items) == {(0, 1): True}

@@ -1,12 +1,14 @@
 """Benchmark items in documents, also with other numbers, names and units.
 
-Texts are reduced to templates: numbers, names (capitalised words within a sentence) and
-units of measure become typed placeholders. Windows of ``window`` template words are
-joined by hash between benchmark and documents. Matches count only if the slots are
+Every text is read in several ways: word for word, with typed placeholders for numbers and
+units of measure, and with placeholders for names (capitalised words within a sentence) as
+well. Case matters only for names, and a sentence written wholly in capitals shows none.
+Windows of ``window`` words are joined by hash between benchmark and documents, each
+reading with its like. Matches count only if the slots are
 consistent over all windows of one place: wherever a value of the item returns, the value
 that stands for it in the document must return too. A question with new numbers is thus
-caught, and a chance likeness of shape is not. Windows in which less than half the words
-are literal say too little and are not used.
+caught, and a chance likeness of shape is not. Windows with placeholders in which less than
+half the words are literal say too little and are not used.
 
 The item windows' hashes are sent to the workers in blocks of at most ``BLOCK_KEYS``;
 a larger benchmark takes several passes over the documents.
@@ -37,6 +39,11 @@ UNITS = (
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (0x6E756D626572, 0x6E616D65, 0x756E6974))
 _ROWS = "doc_id long, at int, key long, slots array<long>"
 
+# the characters of two bytes in UTF-8: Latin with accents, Greek, Cyrillic and others
+_TWO_BYTES = [chr(code) for code in range(0x800)]
+_SMALL = np.array([c.islower() for c in _TWO_BYTES])
+_LOWER = np.array([ord(c.lower()) if len(c.lower().encode()) == len(c.encode()) else ord(c) for c in _TWO_BYTES])
+
 
 def _word_bytes(data: np.ndarray) -> np.ndarray:
     """Letters and digits, and a point or comma between two digits."""
@@ -48,12 +55,34 @@ def _word_bytes(data: np.ndarray) -> np.ndarray:
     return inside | between
 
 
-def template(block: w.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template code, value and whether it is a slot, for each word of a block."""
+def _letter_case(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes in lower case, and which bytes begin a small letter; letters of three
+    bytes and more stay as they are."""
+    lower = w.lower_case(data)
+    small = (data >= 0x61) & (data <= 0x7A)
+    at = np.flatnonzero((data[:-1] >= 0xC3) & (data[:-1] <= 0xDF))
+    code = (data[at] & 0x1F).astype(np.int64) << 6 | data[at + 1] & 0x3F
+    small[at] = _SMALL[code]
+    lower[at], lower[at + 1] = 0xC0 | _LOWER[code] >> 6, 0x80 | _LOWER[code] & 0x3F
+    return lower, small
+
+
+def _in_capitals(starts: np.ndarray, opens: np.ndarray, small: np.ndarray) -> np.ndarray:
+    """Which words stand in a sentence without a small letter."""
+    if not len(starts):
+        return np.zeros(0, bool)
+    begins = starts[opens]
+    count = np.append(0, np.cumsum(small))
+    return (count[np.append(begins[1:], len(small))] == count[begins])[np.cumsum(opens) - 1]
+
+
+def readings(block: w.Words) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Value of each word of a block and, for every reading, its code and whether it is a
+    slot. The first reading has no slots."""
     data, starts = block.data, block.starts
-    first = data[starts]
-    second = data[np.minimum(starts + 1, max(len(data) - 1, 0))]
-    capital = ((first >= 0x41) & (first <= 0x5A)) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
+    lower, small = _letter_case(data)
+    first, second = starts, np.minimum(starts + 1, max(len(data) - 1, 0))
+    capital = (lower[first] != data[first]) | ((data[first] >= 0xC3) & (lower[second] != data[second]))
     # a capital after a full stop, colon, question or exclamation mark or line break, or
     # at the start of a text, says nothing about names
     stop = np.isin(data, np.frombuffer(b".:!?\n\r", np.uint8))
@@ -61,13 +90,16 @@ def template(block: w.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     previous = np.append(0, block.ends[:-1])[: len(starts)]
     opens = stops[starts] > stops[previous]
     opens[block.first[:-1][np.diff(block.first) > 0]] = True
-    lowered = w.Words(block.row, w.lower_case(data), starts, block.ends, block.first)
-    values = w.word_hashes(lowered)
-    number = (first >= 0x30) & (first <= 0x39)
+    values = w.word_hashes(w.Words(block.row, lower, starts, block.ends, block.first))
+    number = (data[first] >= 0x30) & (data[first] <= 0x39)
     unit = np.isin(values, _unit_hashes())
-    name = capital & ~opens & ~unit
-    codes = np.select([number, unit, name], [NUMBER, UNIT, NAME], values)
-    return codes, values, number | unit | name
+    name = capital & ~opens & ~unit & ~_in_capitals(starts, opens, small)
+    amounts = np.select([number, unit], [NUMBER, UNIT], values)
+    return values, [
+        (values, np.zeros(len(values), bool)),
+        (amounts, number | unit),
+        (np.where(name, NAME, amounts), number | unit | name),
+    ]
 
 
 def _unit_hashes() -> np.ndarray:
@@ -76,15 +108,17 @@ def _unit_hashes() -> np.ndarray:
 
 
 def _windows(texts: pa.Array, lengths: list[int]) -> Iterator[tuple]:
-    """Usable template windows: ``(length, block, first words, hashes, values, slots)``."""
+    """Usable windows of every reading: ``(length, block, first words, hashes, values, slots)``."""
     for block in w.word_blocks(texts, inside_word=_word_bytes):
-        codes, values, slots = template(block)
-        filled = np.append(0, np.cumsum(slots))
-        for length in lengths:
-            whole = w.whole_windows(block, length)
-            n = len(whole)
-            at = np.flatnonzero(whole & (2 * (filled[length : length + n] - filled[:n]) <= length))
-            yield length, block, at, w.window_hashes(codes, length)[at], values, slots
+        values, ways = readings(block)
+        for reading, (codes, slots) in enumerate(ways):
+            filled = np.append(0, np.cumsum(slots))
+            for length in lengths:
+                whole = w.whole_windows(block, length)
+                n = len(whole)
+                at = np.flatnonzero(whole & (2 * (filled[length : length + n] - filled[:n]) <= length))
+                keys = w.mix(w.window_hashes(codes, length)[at] + np.uint64(reading))
+                yield length, block, at, keys, values, slots
 
 
 def _slot_values(at: np.ndarray, length: int, values: np.ndarray, slots: np.ndarray) -> list:
