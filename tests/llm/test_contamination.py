@@ -11,7 +11,7 @@ def found(spark, texts, items=((1, ITEM),)):
 
 def test_new_names_and_numbers_are_found(spark):
     renamed = ITEM.replace("Tom", "Ada").replace("Mary", "Bob").replace("12", "1,340").replace("5", "7.5")
-    mixed_up = ITEM.replace("Tom had", "Ada had").replace("did Tom", "did Eve")
+    mixed_up = ITEM.replace("Tom had", "Ada had").replace("Mary had", "Bob had").replace("Tom and Mary", "Eve and Zoe")
     clean = "Last week it rained and nobody had any apples to speak of in the whole of the town ."
     texts = [f"Intro. {ITEM} More.", f"Intro. {renamed} More.", mixed_up, clean, None, ""]
     result = found(spark, texts)
@@ -24,6 +24,16 @@ def test_tables_of_numbers_do_not_match(spark):
     assert found(spark, [" ".join(map(str, range(100, 140)))], [(1, numbers), (2, None)]) == {}
 
 
+def test_exact_passages_count_whatever_changed_around_them(spark):
+    item = (
+        "A train leaves at 5 in the morning and carries several hundred tired workers across"
+        " the wide valley before it stops for 5 minutes near the old mill"
+    )
+    assert found(spark, [item.replace("for 5", "for 8")], [(1, item)]) == {(0, 1): True}
+    renamed = ITEM.replace("Tom had", "Ada had").replace("did Tom", "did Eve")
+    assert found(spark, [renamed]) == {(0, 1): True}
+
+
 def test_texts_in_capitals_are_found(spark):
     item = "Each day the old train from Lyon to Nice carries 300 tired people. Où était Émile when it left ?"
     texts = [item.upper(), item.replace("300", "450").upper(), f"READ THIS. {item.replace('Lyon', 'Metz')}"]

@@ -4,10 +4,10 @@ Every text is read in several ways: word for word, with typed placeholders for n
 units of measure, and with placeholders for names (capitalised words within a sentence) as
 well. Case matters only for names, and a sentence written wholly in capitals shows none.
 Windows of ``window`` words are joined by hash between benchmark and documents, each
-reading with its like. Matches count only if the slots are
-consistent over all windows of one place: wherever a value of the item returns, the value
-that stands for it in the document must return too. A question with new numbers is thus
-caught, and a chance likeness of shape is not. Windows with placeholders in which less than
+reading with its like. A window shared word for word always counts. Other matches count only
+if the slots are consistent over all windows of one place and reading: wherever a value of
+the item returns, the value that stands for it in the document must return too. A question
+with new numbers is thus caught, and a chance likeness of shape is not. Windows with placeholders in which less than
 half the words are literal say too little and are not used.
 
 The item windows' hashes are sent to the workers in blocks of at most ``BLOCK_KEYS``;
@@ -37,7 +37,7 @@ UNITS = (
 ).split()
 
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (0x6E756D626572, 0x6E616D65, 0x756E6974))
-_ROWS = "doc_id long, at int, key long, slots array<long>"
+_ROWS = "doc_id long, at int, reading int, key long, slots array<long>"
 
 # the characters of two bytes in UTF-8: Latin with accents, Greek, Cyrillic and others
 _TWO_BYTES = [chr(code) for code in range(0x800)]
@@ -108,7 +108,7 @@ def _unit_hashes() -> np.ndarray:
 
 
 def _windows(texts: pa.Array, lengths: list[int]) -> Iterator[tuple]:
-    """Usable windows of every reading: ``(length, block, first words, hashes, values, slots)``."""
+    """Usable windows of every reading: ``(length, reading, block, first words, hashes, values, slots)``."""
     for block in w.word_blocks(texts, inside_word=_word_bytes):
         values, ways = readings(block)
         for reading, (codes, slots) in enumerate(ways):
@@ -118,7 +118,7 @@ def _windows(texts: pa.Array, lengths: list[int]) -> Iterator[tuple]:
                 n = len(whole)
                 at = np.flatnonzero(whole & (2 * (filled[length : length + n] - filled[:n]) <= length))
                 keys = w.mix(w.window_hashes(codes, length)[at] + np.uint64(reading))
-                yield length, block, at, keys, values, slots
+                yield length, reading, block, at, keys, values, slots
 
 
 def _slot_values(at: np.ndarray, length: int, values: np.ndarray, slots: np.ndarray) -> list:
@@ -127,11 +127,11 @@ def _slot_values(at: np.ndarray, length: int, values: np.ndarray, slots: np.ndar
 
 
 def _rows(parts: list[tuple]) -> pa.RecordBatch:
-    ids, at, keys, slots = zip(*parts) if parts else ([], [], [], [])
+    ids, at, readings, keys, slots = zip(*parts) if parts else ([], [], [], [], [])
     join = lambda x, kind: pa.array(np.concatenate([np.zeros(0, kind), *x]).astype(kind))
     return pa.RecordBatch.from_arrays(
-        [join(ids, np.int64), join(at, np.int32), join(keys, np.int64), pa.array([s for own in slots for s in own], pa.list_(pa.int64()))],
-        names=["doc_id", "at", "key", "slots"],
+        [join(ids, np.int64), join(at, np.int32), join(readings, np.int32), join(keys, np.int64), pa.array([s for own in slots for s in own], pa.list_(pa.int64()))],
+        names=["doc_id", "at", "reading", "key", "slots"],
     )
 
 
@@ -141,13 +141,13 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, parts = batch.column(0).to_numpy(), []
-            for length, block, at, keys, values, slots in _windows(batch.column(1), list(range(min(LEAST_WORDS, window), window + 1))):
+            for length, reading, block, at, keys, values, slots in _windows(batch.column(1), list(range(min(LEAST_WORDS, window), window + 1))):
                 owner = np.searchsorted(block.first, at, "right") - 1
                 size = np.diff(block.first)[owner]
                 use = (size == length) | ((length == window) & (size > window))
                 at, owner, keys = at[use], owner[use], keys[use]
                 begin = (at - block.first[owner]) * 100 + length
-                parts.append((ids[block.row + owner], begin, keys.view(np.int64), _slot_values(at, length, values, slots)))
+                parts.append((ids[block.row + owner], begin, np.full(len(at), reading), keys.view(np.int64), _slot_values(at, length, values, slots)))
             yield _rows(parts)
 
     return benchmark.mapInArrow(run, _ROWS)
@@ -161,13 +161,13 @@ def _document_windows(docs: DataFrame, keys: np.ndarray, lengths: list[int]) ->
         known = np.append(wanted.value, ~np.uint64(0))
         for batch in batches:
             ids, parts = batch.column(0).to_numpy(), []
-            for length, block, at, found, values, slots in _windows(batch.column(1), lengths):
+            for length, reading, block, at, found, values, slots in _windows(batch.column(1), lengths):
                 hit = known[np.searchsorted(known[:-1], found)] == found
                 at, found = at[hit], found[hit]
                 if len(at):
                     owner = np.searchsorted(block.first, at, "right") - 1
                     begin = at - block.first[owner]
-                    parts.append((ids[block.row + owner], begin, found.view(np.int64), _slot_values(at, length, values, slots)))
+                    parts.append((ids[block.row + owner], begin, np.full(len(at), reading), found.view(np.int64), _slot_values(at, length, values, slots)))
             yield _rows(parts)
 
     return docs.mapInArrow(run, _ROWS)
@@ -176,7 +176,7 @@ def _document_windows(docs: DataFrame, keys: np.ndarray, lengths: list[int]) ->
 def find_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", window: int = TEMPLATE_WORDS
 ) -> DataFrame:
-    """Pairs of documents and benchmark items that share template windows with
+    """Pairs of documents and benchmark items that share windows word for word or with
     consistent slots: ``doc_id``, ``item_id``, ``n_windows`` (how many are shared) and ``verbatim`` (some shared window has equal slot values too).
 
     Items shorter than ``window`` words must occur whole; those of fewer than
@@ -200,16 +200,18 @@ def find_benchmark_items(
     places = (
         found.join(other, "key")
         .where(F.size("slots") == F.size("item_slots"))
-        .groupBy("doc_id", "item_id", (F.col("at") - F.floor(F.col("item_at") / 100)).alias("distance"))
+        .groupBy("doc_id", "item_id", (F.col("at") - F.floor(F.col("item_at") / 100)).alias("distance"), "reading")
         .agg(
             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
-            F.countDistinct("at").alias("n_windows"),
+            F.collect_set("at").alias("windows"),
             F.max(F.col("slots") == F.col("item_slots")).alias("verbatim"),
         )
     )
     consistent = F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots")))
     return (
         places.where(consistent)
+        .groupBy("doc_id", "item_id", "distance")
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).alias("n_windows"), F.max("verbatim").alias("verbatim"))
         .groupBy("doc_id", "item_id")
         .agg(F.sum("n_windows").alias("n_windows"), F.max("verbatim").alias("verbatim"))
     )
