@@ -34,6 +34,15 @@ def test_exact_passages_count_whatever_changed_around_them(spark):
     assert found(spark, [renamed]) == {(0, 1): True}
 
 
+def test_names_that_begin_sentences_are_found(spark):
+    item = "Tom has 5 apples. Tom buys 7 more apples. How many apples does Tom have now?"
+    short = "Tom has 5 apples. He eats 3. He buys 7. How many are left for Tom?"
+    change = lambda text: text.replace("Tom", "Ada").replace("5", "6").replace("7", "9")
+    other = "Eve saw 5 horses. Tom met 7 more people. How many roads does Rome have now?"
+    texts = [item.replace("Tom", "Ada"), f"The Hague. {change(item)} The end.", change(short), other]
+    assert found(spark, texts, [(1, item), (2, short)]) == {(0, 1): False, (1, 1): False, (2, 2): False}
+
+
 def test_texts_in_capitals_are_found(spark):
     item = "Each day the old train from Lyon to Nice carries 300 tired people. Où était Émile when it left ?"
     texts = [item.upper(), item.replace("300", "450").upper(), f"READ THIS. {item.replace('Lyon', 'Metz')}"]

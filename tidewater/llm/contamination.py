@@ -1,14 +1,18 @@
 """Benchmark items in documents, also with other numbers, names and units.
 
 Every text is read in several ways: word for word, with typed placeholders for numbers and
-units of measure, and with placeholders for names (capitalised words within a sentence) as
-well. Case matters only for names, and a sentence written wholly in capitals shows none.
+units of measure, and with placeholders for names as well. Names are the capitalised words
+within sentences in one reading and all capitalised words in another, since a sentence may
+begin with a name or not. Case matters only for names, and a sentence written wholly in
+capitals shows none.
 Windows of ``window`` words are joined by hash between benchmark and documents, each
 reading with its like. A window shared word for word always counts. Other matches count only
 if the slots are consistent over all windows of one place and reading: wherever a value of
 the item returns, the value that stands for it in the document must return too. A question
 with new numbers is thus caught, and a chance likeness of shape is not. Windows with placeholders in which less than
-half the words are literal say too little and are not used.
+half the words are literal say too little and are not used. Capitalised words that begin a
+sentence may be literal or not: with them, a third must be literal, and half the words must
+be the same in both texts.
 
 The item windows' hashes are sent to the workers in blocks of at most ``BLOCK_KEYS``;
 a larger benchmark takes several passes over the documents.
@@ -37,6 +41,7 @@ UNITS = (
 ).split()
 
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (0x6E756D626572, 0x6E616D65, 0x756E6974))
+SURE_NAMES = 2  # the last reading whose names all stand within sentences
 _ROWS = "doc_id long, at int, reading int, key long, slots array<long>"
 
 # the characters of two bytes in UTF-8: Latin with accents, Greek, Cyrillic and others
@@ -78,7 +83,7 @@ def _in_capitals(starts: np.ndarray, opens: np.ndarray, small: np.ndarray) -> np
 
 def readings(block: w.Words) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """Value of each word of a block and, for every reading, its code and whether it is a
-    slot. The first reading has no slots."""
+    slot. The first reading has no slots; each has all those of the one before."""
     data, starts = block.data, block.starts
     lower, small = _letter_case(data)
     first, second = starts, np.minimum(starts + 1, max(len(data) - 1, 0))
@@ -93,12 +98,14 @@ def readings(block: w.Words) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndar
     values = w.word_hashes(w.Words(block.row, lower, starts, block.ends, block.first))
     number = (data[first] >= 0x30) & (data[first] <= 0x39)
     unit = np.isin(values, _unit_hashes())
-    name = capital & ~opens & ~unit & ~_in_capitals(starts, opens, small)
+    any_name = capital & ~unit & ~_in_capitals(starts, opens, small)
+    name = any_name & ~opens
     amounts = np.select([number, unit], [NUMBER, UNIT], values)
     return values, [
         (values, np.zeros(len(values), bool)),
         (amounts, number | unit),
         (np.where(name, NAME, amounts), number | unit | name),
+        (np.where(any_name, NAME, amounts), number | unit | any_name),
     ]
 
 
@@ -111,12 +118,16 @@ def _windows(texts: pa.Array, lengths: list[int]) -> Iterator[tuple]:
     """Usable windows of every reading: ``(length, reading, block, first words, hashes, values, slots)``."""
     for block in w.word_blocks(texts, inside_word=_word_bytes):
         values, ways = readings(block)
+        counts = [np.append(0, np.cumsum(slots)) for _, slots in ways]
         for reading, (codes, slots) in enumerate(ways):
-            filled = np.append(0, np.cumsum(slots))
             for length in lengths:
-                whole = w.whole_windows(block, length)
-                n = len(whole)
-                at = np.flatnonzero(whole & (2 * (filled[length : length + n] - filled[:n]) <= length))
+                usable = w.whole_windows(block, length)
+                n = len(usable)
+                filled = lambda of: counts[of][length : length + n] - counts[of][:n]
+                usable &= 2 * filled(min(reading, SURE_NAMES)) <= length
+                if reading > SURE_NAMES:
+                    usable &= 3 * filled(reading) <= 2 * length
+                at = np.flatnonzero(usable)
                 keys = w.mix(w.window_hashes(codes, length)[at] + np.uint64(reading))
                 yield length, reading, block, at, keys, values, slots
 
@@ -196,10 +207,11 @@ def find_benchmark_items(
         hits = _document_windows(texts, np.sort(part.to_numpy().view(np.uint64)), lengths)
         found = hits if found is None else found.union(hits)
     other = items.select(F.col("doc_id").alias("item_id"), F.col("at").alias("item_at"), "key", F.col("slots").alias("item_slots"))
+    changed = F.size(F.filter(F.arrays_zip("item_slots", "slots"), lambda pair: pair.item_slots != pair.slots))
     # windows of one occurrence of an item have the same distance between the two texts
     places = (
         found.join(other, "key")
-        .where(F.size("slots") == F.size("item_slots"))
+        .where((F.size("slots") == F.size("item_slots")) & (2 * changed <= F.col("item_at") % 100))
         .groupBy("doc_id", "item_id", (F.col("at") - F.floor(F.col("item_at") / 100)).alias("distance"), "reading")
         .agg(
             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
