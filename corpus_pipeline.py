@@ -15,10 +15,14 @@ from tidewater.llm.store import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be determined: those without a letter."""
+    """Drop documents whose language can't be determined: those without a letter.
+    Where no document has a label there is no language to learn, and all with a letter stay."""
     labelled = docs.select("doc_id", "text", F.col("lang").alias("language"))
+    model = language.train(labelled)
+    if not model["languages"]:
+        return docs.where(language.has_letter("text"))
     rows = docs.select(F.struct("*").alias("document"), "text")
-    found = language.predict(rows, language.train(labelled))
+    found = language.predict(rows, model)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select("document.*")
 
 

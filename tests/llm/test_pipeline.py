@@ -23,6 +23,14 @@ def test_stages_on_planted_rows(spark, tmp_path):
     assert decoded.where("decoded <> text").count() == 0
 
 
+def test_documents_without_any_language_label_stay(spark, tmp_path):
+    rows = [(1, "the cat sat", None), (2, "où est-il", None), (3, "12 34", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_stages_keep_the_columns_and_take_empty_tables(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).limit(0)

@@ -147,6 +147,11 @@ def _reliability(rows: DataFrame, model: dict) -> np.ndarray:
     return right / right.sum(axis=1, keepdims=True)
 
 
+def has_letter(text: str) -> Column:
+    """Whether a text has a letter of any script; a null text has none."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` to each row from its whole
     text.
@@ -180,9 +185,8 @@ def predict(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
 
     if not model.value["languages"]:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "ambiguous": F.lit(True)})
-    has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     found = docs.withColumn("_found", decide(F.col(text)))
-    either = lambda field, other: F.when(has_letter, F.col(f"_found.{field}")).otherwise(F.lit(other))
+    either = lambda field, other: F.when(has_letter(text), F.col(f"_found.{field}")).otherwise(F.lit(other))
     return found.withColumns({
         "lang_pred": either("language", UNDETERMINED),
         "score": either("score", 0.0),
