@@ -116,12 +116,14 @@ def word_blocks(
         )
 
 
-def word_hashes(words: Words) -> np.ndarray:
-    """A 64-bit hash of every word's bytes, the same on every machine."""
+def word_hashes(words: Words, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of every word's bytes, the same on every machine; each ``seed`` gives
+    another hash function."""
     if not len(words.starts):
         return np.zeros(0, np.uint64)
+    codes = mix(_BYTE_CODES + np.uint64(seed)) if seed else _BYTE_CODES
     sums = np.zeros(len(words.data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[words.data] * _power(_BASE, len(words.data)), out=sums[1:])
+    np.cumsum(codes[words.data] * _power(_BASE, len(words.data)), out=sums[1:])
     inverse = _power(_BASE_INVERSE, len(words.data))
     return mix((sums[words.ends] - sums[words.starts]) * inverse[words.starts])
 
