@@ -5,12 +5,7 @@ import importlib
 
 import pytest
 
-from tests.oracle import assert_matches_sql, duck
-from tidewater.operators.mutate import DuplicateSourceKey
-
-# jobs that merge the even-id applicants back and must refuse a source with
-# two rows for one id
-MERGING = {("applicants", "table_merge"), ("applicants", "table_sequence"), ("applicants", "version_changes")}
+from tests.oracle import assert_matches_sql
 
 JOBS = [
     ("applicants", "table_update", "TABLE_UPDATE_SQL"),
@@ -125,6 +120,7 @@ JOBS = [
     ("users", "theme_counts", "THEME_COUNTS_SQL"),
     ("users", "first_seen", "FIRST_SEEN_SQL"),
     ("users", "settings_slice", "SETTINGS_SLICE_SQL"),
+    ("trip_days", "late_reload", "LATE_RELOAD_SQL"),
 ]
 
 
@@ -133,13 +129,4 @@ JOBS = [
 def test_job_matches_sql(spark, data_root, scale, module, job, sql):
     mod = importlib.import_module(f"tidewater.plans.{module}")
     data_dir = f"{data_root}/{scale}"
-    if (module, job) in MERGING:
-        dup = duck(data_dir).execute(
-            "SELECT count(*) FROM (SELECT CustomerID FROM credit_applicants WHERE CustomerID % 2 = 0 "
-            "GROUP BY 1 HAVING count(*) > 1)"
-        ).fetchall()[0][0]
-        if dup:
-            with pytest.raises(DuplicateSourceKey):
-                getattr(mod, job)(spark, data_dir)
-            return
     assert_matches_sql(getattr(mod, job)(spark, data_dir), getattr(mod, sql), data_dir)

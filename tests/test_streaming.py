@@ -7,14 +7,18 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.sources.tables import table_scan
-from tidewater.streaming.incremental import additive_upsert, dedup_to_table, file_stream, loaded_rows, run_available
+from tidewater.streaming.incremental import additive_upsert, dedup_to_table, file_stream, loaded_rows, run_available, stored_totals
 
 
 def _totals(batch):
     return batch.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("s"))
 
 
+def _stored(spark, table):
+    schema = _totals(spark.createDataFrame([], "k string, v long")).schema
+    return stored_totals(spark, table, schema)
+
+
 def test_resume_counts_every_row_once(spark, tmp_path):
     land = str(tmp_path / "land")
     schema = "k string, v long, t timestamp_ntz"
@@ -29,7 +33,7 @@ def test_resume_counts_every_row_once(spark, tmp_path):
     spark.createDataFrame(rows[25:], schema).coalesce(1).write.parquet(f"{land}/part=3")
     run_available(stream(), sink, ckpt)
     run_available(stream(), sink, ckpt)
-    got = {r["k"]: (r["n"], r["s"]) for r in table_scan(spark, table).collect()}
+    got = {r["k"]: (r["n"], r["s"]) for r in _stored(spark, table).collect()}
     want = {}
     for k, v, _ in rows:
         n, s = want.get(k, (0, None))
@@ -44,7 +48,7 @@ def test_replayed_batch_is_skipped(spark, tmp_path):
     sink(batch, 0)
     sink(batch, 0)  # the same micro-batch delivered again after a failure
     sink(batch, 1)
-    got = {r["k"]: (r["n"], r["s"]) for r in table_scan(spark, table).collect()}
+    got = {r["k"]: (r["n"], r["s"]) for r in _stored(spark, table).collect()}
     assert got == {"a": (4, 6), "b": (2, 10)}
 
 
@@ -89,7 +93,7 @@ def test_lost_checkpoint_stops_the_totals(spark, tmp_path):
     run(str(tmp_path / "first"))
     with pytest.raises(Exception, match="another checkpoint"):
         run(str(tmp_path / "second"))
-    assert table_scan(spark, table).first()["n"] == 1
+    assert _stored(spark, table).first()["n"] == 1
 
 
 SECOND_APPLICATION = """

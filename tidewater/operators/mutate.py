@@ -4,7 +4,7 @@ new version, so a job never rewrites the folder it is reading.
 
 Semantics: assignments all see the old row; a condition that is null leaves the
 row alone; null keys never match in a merge; two source rows for one key is an
-error.
+error, unless the merge is told to accept them as long as they match nothing.
 """
 
 from __future__ import annotations
@@ -56,18 +56,22 @@ def table_merge(
     target: DataFrame,
     source: DataFrame,
     keys: Sequence[str],
-    check_source: bool = True,
+    check_source: bool | str = True,
 ) -> DataFrame:
     """Upsert ``source`` into ``target`` on ``keys``: target rows with a matching
     source row are replaced by it, source rows without a match are inserted,
     other target rows stay. Done as one full outer join with presence markers.
 
+    Two source rows for one key are an error. With ``check_source="matched"`` they are one
+    only where the target has the key, and are all inserted otherwise.
+
     Rows with a null key can never match, so they bypass the join: shuffled
     with the others they would all land in one partition.
     """
     keys = list(keys)
     if check_source:
-        check_unique_keys(source, keys)
+        met = source.join(target.select(*keys).distinct(), keys, "left_semi") if check_source == "matched" else source
+        check_unique_keys(met, keys)
     cols = target.columns
     any_null = None
     for k in keys:
@@ -90,6 +94,13 @@ def table_merge(
     return merged.unionByName(bypass)
 
 
+def last_per_key(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of rows that share their keys keep the last in ascending order of all columns, nulls
+    first: a merge source with one row per key."""
+    rows = source.groupBy(*keys).agg(F.max(F.struct(*source.columns)).alias("_row"))
+    return rows.select("_row.*")
+
+
 def version_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Distinct rows with more copies in one version of a table than in the other: ``change``
     (added or removed), ``copies`` (how many more) and the row. Nulls count as equal."""

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from tidewater.functions.parsing import hour_of, timestamp_text, whole_number
 from tidewater.plans.tables import load
 from tidewater.session import table_location
-from tidewater.sources.tables import is_folder, table_scan
+from tidewater.sources.tables import is_folder
 from tidewater.streaming.incremental import (
     additive_upsert,
     dedup_to_table,
     file_stream,
     loaded_rows,
     run_available,
+    stored_totals,
 )
 
 
@@ -53,10 +54,12 @@ def flight_delay_stream(spark: SparkSession, data_dir: str, table: str = "flight
     path = table_location(spark, table, data_dir)
     checkpoint = table_location(spark, f"_checkpoints/{table}", data_dir)
     sink = additive_upsert(
-        path, ["origin", "month", "day"], daily_origin_delays, nullable_sums=["sum_dep_delay"], checkpoint=checkpoint
+        path, ["origin", "month", "day"], daily_origin_delays, nullable_sums=["sum_dep_delay"], checkpoint=checkpoint,
+        part=F.col("month"),
     )
-    run_available(_stream_of(spark, data_dir, "flights"), sink, checkpoint)
-    return table_scan(spark, path)
+    flights = _stream_of(spark, data_dir, "flights")
+    run_available(flights, sink, checkpoint)
+    return stored_totals(spark, path, daily_origin_delays(flights).schema)
 
 
 FLIGHT_DELAY_STREAM_SQL = """
@@ -84,10 +87,12 @@ def taxi_hourly_stream(spark: SparkSession, data_dir: str, table: str = "taxi_ho
     path = table_location(spark, table, data_dir)
     checkpoint = table_location(spark, f"_checkpoints/{table}", data_dir)
     sink = additive_upsert(
-        path, ["PULocationID", "hour"], hourly_zone_trips, nullable_sums=["revenue"], checkpoint=checkpoint
+        path, ["PULocationID", "hour"], hourly_zone_trips, nullable_sums=["revenue"], checkpoint=checkpoint,
+        part=F.to_date("hour"),
     )
-    run_available(_stream_of(spark, data_dir, "taxi_trips"), sink, checkpoint)
-    return table_scan(spark, path)
+    trips = _stream_of(spark, data_dir, "taxi_trips")
+    run_available(trips, sink, checkpoint)
+    return stored_totals(spark, path, hourly_zone_trips(trips).schema)
 
 
 TAXI_HOURLY_STREAM_SQL = """

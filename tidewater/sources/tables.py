@@ -54,6 +54,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(jpath).isDirectory()
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in the folder ``path``."""
+    fs, jpath, _ = _filesystem(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(jpath)]
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Version numbers under ``path`` whose write has committed, ascending."""
     return sorted(_committed(spark, path))

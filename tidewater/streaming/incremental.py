@@ -3,8 +3,9 @@
 * :func:`file_stream` reads a landing folder as a stream of new files.
 * :func:`additive_upsert` is a ``foreachBatch`` sink that keeps a stored table of
   running totals per key. Each micro-batch is aggregated on its own (no
-  streaming state), added to the stored totals with one full outer join, and
-  written as a new table version tagged with the batch id. A batch replayed
+  streaming state), added to the stored totals of the parts it touches, such as its
+  days, and written as a new table version tagged with the batch id; other parts stay as
+  they are. A batch replayed
   after a failure finds its id already committed and is skipped, so rows are
   counted exactly once, and rows arriving late or out of order simply add to
   their key's totals.
@@ -20,7 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.sources.tables import committed_versions, current_tag, exists, table_overwrite, table_scan
+from tidewater.sources.parts import part_tag, part_values, part_versions, replace_parts, scan_parts
+from tidewater.sources.tables import exists
+
+PART = "_part"
 
 
 def file_stream(
@@ -47,8 +51,20 @@ def _stream_id(spark: SparkSession, checkpoint: str) -> str:
     return spark.read.schema("id string").json(f"{checkpoint.rstrip('/')}/metadata").first()["id"].replace("-", "")
 
 
-def _batch_tag(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
+def batch_tag(spark: SparkSession, batch_id: int, checkpoint: str | None) -> str:
+    """What a table stores with a batch's changes: its number and the stream it belongs to."""
+    return f"b{batch_id:012d}" + (f"-{_stream_id(spark, checkpoint)}" if checkpoint else "")
+
+
+def next_batch(spark: SparkSession, path: str, batch_id: int, checkpoint: str | None) -> bool:
+    """Whether the batch is new to the table at ``path``; false if it is delivered again.
+    Fails if the table was filled under another checkpoint or is gone."""
+    found, wanted = part_tag(spark, path), batch_tag(spark, batch_id, checkpoint)
+    if found is None and batch_id > 0:
+        raise RuntimeError(f"earlier batches of this stream should have filled the table at {path}, but it is missing")
+    if found is not None and found.partition("-")[2] != wanted.partition("-")[2]:
+        raise RuntimeError(f"the table at {path} was filled under another checkpoint than {checkpoint}")
+    return found is None or found.partition("-")[0] < wanted.partition("-")[0]
 
 
 def additive_upsert(
@@ -57,32 +73,33 @@ def additive_upsert(
     aggregate: Callable[[DataFrame], DataFrame],
     nullable_sums: Sequence[str] = (),
     checkpoint: str | None = None,
+    part: Column | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function adding each batch's per-key totals into the
-    stored table at ``path``.
+    stored table at ``path``, which :func:`stored_totals` reads.
 
     ``aggregate`` turns a batch into one row per key with additive measure
     columns. Measures listed in ``nullable_sums`` stay null while every added
-    value is null (a sum of nothing); the others treat null as 0.
+    value is null (a sum of nothing); the others treat null as 0. ``part`` derives a date
+    or whole number from the keys; a batch rewrites only the parts it has keys in.
 
     With the stream's ``checkpoint`` the table remembers which checkpoint it belongs to. A
     new checkpoint would count its batches, and read its files, from the start again, so
     the job then fails instead of skipping or double-counting rows.
     """
     keys = list(keys)
+    part = F.lit(0) if part is None else part
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        owner = f"-{_stream_id(spark, checkpoint)}" if checkpoint else ""
-        tag = current_tag(spark, path)
-        if tag is not None and tag.partition("-")[2] != owner[1:]:
-            raise RuntimeError(f"the table at {path} was filled under another checkpoint than {checkpoint}")
-        if tag is not None and tag.partition("-")[0] >= _batch_tag(batch_id):
+        if not next_batch(spark, path, batch_id, checkpoint):
             return
         delta = aggregate(batch)
         measures = [c for c in delta.columns if c not in keys]
-        if committed_versions(spark, path):
-            current = table_scan(spark, path)
+        delta = delta.withColumn(PART, part)
+        touched = part_values(delta, PART)
+        if part_versions(spark, path):
+            current = scan_parts(spark, path, delta.schema, part=PART, only=touched)
             a = current.select(*[F.col(c).alias(f"a_{c}") for c in current.columns])
             b = delta.select(*[F.col(c).alias(f"b_{c}") for c in delta.columns])
             cond = None
@@ -97,14 +114,19 @@ def additive_upsert(
                 if m in nullable_sums:
                     total = F.when(x.isNull() & y.isNull(), F.lit(None)).otherwise(total)
                 cols.append(total.cast(delta.schema[m].dataType).alias(m))
-            merged = j.select(*cols)
-        else:
-            merged = delta
-        table_overwrite(merged, path, tag=_batch_tag(batch_id) + owner)
+            delta = j.select(*cols).withColumn(PART, part)
+        replace_parts(delta, path, PART, touched, tag=batch_tag(spark, batch_id, checkpoint))
 
     return apply
 
 
+def stored_totals(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that :func:`additive_upsert` keeps; no rows before the first batch."""
+    if not part_versions(spark, path):
+        return spark.createDataFrame([], schema)
+    return scan_parts(spark, path, StructType([*schema.fields]).add(PART, "string")).drop(PART)
+
+
 def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process every file available now through ``sink``, then stop. The
     checkpoint records which files were consumed, so the next run continues
