@@ -158,21 +158,20 @@ def test_minutes_between_across_daylight_saving(spark):
     assert got == [90, -89]
 
 
-def test_global_row_number_matches_single_window(spark):
+def test_numbers_over_ranges_match_a_single_window(spark):
     import random
 
     from pyspark.sql import Window
 
+    from tidewater.operators.running import running_totals
+
     rnd = random.Random(5)
     rows = [(rnd.randint(0, 40) if rnd.random() > 0.05 else None, f"k{rnd.randint(0, 9999):05d}") for _ in range(3000)]
     df = spark.createDataFrame(rows, "n long, k string").dropDuplicates(["k"])
-    order = [F.col("n").desc(), F.col("k").asc()]
-    got = relational.global_row_number(df, order, "n", descending=True, buckets=16)
-    want = df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
-    asc = relational.global_row_number(df, [F.col("n"), F.col("k")], "n", buckets=7)
-    want_asc = df.withColumn("rank", F.row_number().over(Window.orderBy("n", "k")))
-    assert sorted(map(tuple, asc.collect()), key=repr) == sorted(map(tuple, want_asc.collect()), key=repr)
+    for order in ([F.col("n").desc(), F.col("k").asc()], [F.col("n"), F.col("k")]):
+        got = running_totals(df, order, {"rank": F.lit(1)}, rows_per_range=200)
+        want = df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
 def test_every_second_item(spark):

@@ -92,7 +92,7 @@ def test_date_spine_empty_without_dates(spark):
 def test_integer_gaps_across_blocks(spark):
     ids = [1, 2, 5, 6, 7, 20, 21, None, 40, 40]
     df = spark.createDataFrame([(i,) for i in ids], "id long")
-    got = rows(dates.integer_gaps(df, "id", block_target=4), "gap_from", "gap_to", "gap_size")
+    got = rows(dates.integer_gaps(df, "id", rows_per_range=2), "gap_from", "gap_to", "gap_size")
     assert got == sorted([(3, 4, 2), (8, 19, 12), (22, 39, 18)], key=repr)
 
 

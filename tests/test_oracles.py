@@ -23,6 +23,7 @@ JOBS = [
     ("bills", "date_bounds", "DATE_BOUNDS_SQL"),
     ("bills", "amount_lists", "AMOUNT_LISTS_SQL"),
     ("bills", "date_spine", "DATE_SPINE_SQL"),
+    ("bills", "ledger", "LEDGER_SQL"),
     ("campaigns", "clean_table", "CLEAN_SQL"),
     ("campaigns", "headers", "HEADERS_SQL"),
     ("campaigns", "spend_parse", "SPEND_PARSE_SQL"),

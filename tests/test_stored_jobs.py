@@ -6,7 +6,8 @@ import json
 from pyspark.sql import functions as F
 
 from tests.test_udfs_nested import _xlsx
-from tidewater.operators import dates, mutate, nested
+from tidewater.operators import mutate, nested
+from tidewater.operators.running import in_ranges
 from tidewater.plans import devices
 from tidewater.session import run_location
 from tidewater.sources import files
@@ -70,10 +71,11 @@ def test_broken_workbooks_are_named_and_the_others_read(spark):
     assert missing["problem"] == "no such sheet"
 
 
-def test_one_far_value_leaves_the_others_spread_over_blocks(spark):
+def test_one_far_value_leaves_the_others_spread_over_ranges(spark):
     ids = spark.range(1000).union(spark.createDataFrame([(10**15,)], "id long"))
-    sizes = [r["count"] for r in dates.value_blocks(ids, "id", 10).groupBy("b").count().collect()]
-    assert len(sizes) == 10 and max(sizes) < 150
+    dealt = in_ranges(ids, [F.col("id")], rows_per_range=101)
+    sizes = [r["count"] for r in dealt.groupBy("_range").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 250
 
 
 def test_csv_keeps_awkward_text_and_strict_whole_numbers(spark):

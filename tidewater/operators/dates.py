@@ -9,13 +9,14 @@ count, so a customer holding a third of all rows is still a small sort.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.running import ROWS_PER_RANGE, in_ranges
+from tidewater.session import written_once
+
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -180,38 +181,21 @@ def date_spine(df: DataFrame, day: str | Column, steps: dict[str, int] | None =
     return out
 
 
-def value_blocks(df: DataFrame, col: str, blocks: int, out: str = "b") -> DataFrame:
-    """Number contiguous blocks of ``col`` that hold about equally many rows, however
-    unevenly the values spread; at most ``blocks`` of them."""
-    probs = [i / blocks for i in range(1, blocks)]
-    cuts = df.agg(F.percentile_approx(col, probs, 10_000)).first()[0] or [0]
-    splits = [-math.inf, *sorted({float(c) for c in cuts}), math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol="_block")
-    placed = bucketizer.transform(df.withColumn("_value", F.col(col).cast("double")))
-    return placed.withColumn(out, F.col("_block").cast("int")).drop("_value", "_block")
-
-
-def integer_gaps(df: DataFrame, col: str, block_target: int = 1000) -> DataFrame:
+def integer_gaps(df: DataFrame, col: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Maximal runs of integers absent from ``col`` between its smallest and largest
     value: ``gap_from``, ``gap_to`` (inclusive) and ``gap_size``.
 
-    Values are cut into contiguous blocks so that finding each value's successor
-    is a window per block instead of one global sort in a single task. A block's
-    last value takes its successor from the first value of the next non-empty
-    block; there are at most ``block_target`` (two or more) blocks of about equal size.
+    Values are dealt to ranges, as many as their number calls for, so that finding each
+    value's successor is a window per range instead of one global sort in a single task. A
+    range's last value takes its successor from the first value of the next range.
     """
     ids = df.select(F.col(col).cast("bigint").alias("v")).where(F.col("v").isNotNull()).distinct()
-    blocked = value_blocks(ids, "v", block_target)
-    w = Window.partitionBy("b").orderBy("v")
-    within = blocked.withColumn("nxt", F.lead("v").over(w))
-    heads = blocked.groupBy("b").agg(F.min("v").alias("head"))
-    next_head = heads.withColumn("next_head", F.lead("head").over(Window.orderBy("b"))).select(
-        "b", "next_head"
-    )
-    tails = within.where(F.col("nxt").isNull()).join(next_head, "b").select(
-        "v", F.col("next_head").alias("nxt")
-    )
-    pairs = within.where(F.col("nxt").isNotNull()).select("v", "nxt").unionByName(tails)
+    ranges = written_once(in_ranges(ids, [F.col("v")], rows_per_range), "integer-ranges")
+    w = Window.partitionBy("_range").orderBy("v")
+    within = ranges.withColumn("nxt", F.lead("v").over(w))
+    heads = ranges.groupBy("_range").agg(F.min("v").alias("head"))
+    next_head = heads.select("_range", F.lead("head").over(Window.orderBy("_range")).alias("next_head"))
+    pairs = within.join(F.broadcast(next_head), "_range").select("v", F.coalesce("nxt", "next_head").alias("nxt"))
     return pairs.where(F.col("nxt") - F.col("v") > 1).select(
         (F.col("v") + 1).alias("gap_from"),
         (F.col("nxt") - 1).alias("gap_to"),

@@ -5,7 +5,7 @@ Model fitting uses Spark MLlib. Evaluation is computed exactly with DataFrame
 aggregates: every metric comes from counts per (label, prediction) or per
 distinct score, so the work is a map-side combined aggregate whose size is
 bounded by the number of distinct scores, and cumulative counts over scores
-are taken bucket by bucket rather than in one global sort.
+are taken range by range rather than in one global sort.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import unsigned_hash_fraction
+from tidewater.operators.running import running_totals
 from tidewater.session import cut_lineage
 
 
@@ -226,38 +227,16 @@ def multiclass_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
     )
 
 
-def score_cumulative(df: DataFrame, label: str, score: str, buckets: int = 64) -> DataFrame:
+def score_cumulative(df: DataFrame, label: str, score: str) -> DataFrame:
     """Per distinct score (descending): positives and negatives at it, and the
-    cumulative positives and negatives at or above it.
-
-    Rows are first counted per distinct score. Scores are then cut into value
-    ranges from approximate quantiles; each range's running totals are a
-    window within the range plus the totals of all higher ranges, so no single
-    task sorts every score.
-    """
+    cumulative positives and negatives at or above it. Rows are first counted per
+    distinct score."""
     per_score = df.where(F.col(score).isNotNull() & F.col(label).isNotNull()).groupBy(
         F.col(score).cast("double").alias("s")
     ).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
     )
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = per_score.agg(F.percentile_approx("s", probs, 10000).alias("c")).first()["c"] or []
-    cuts = sorted(set(cuts))
-    arr = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
-    # bucket 0 holds the highest scores
-    bucketed = per_score.withColumn("b", F.size(F.filter(arr, lambda c: c >= F.col("s"))))
-    totals = bucketed.groupBy("b").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
-    before = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "b",
-        F.coalesce(F.sum("bp").over(before), F.lit(0)).alias("op"),
-        F.coalesce(F.sum("bn").over(before), F.lit(0)).alias("on"),
-    )
-    within = Window.partitionBy("b").orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    local = bucketed.withColumn("lp", F.sum("pos").over(within)).withColumn("ln", F.sum("neg").over(within))
-    return local.join(F.broadcast(offsets), "b").select(
-        "s", "pos", "neg", (F.col("lp") + F.col("op")).alias("cum_pos"), (F.col("ln") + F.col("on")).alias("cum_neg")
-    )
+    return running_totals(per_score, [F.col("s").desc()], {"cum_pos": F.col("pos"), "cum_neg": F.col("neg")})
 
 
 def binary_auc(df: DataFrame, label: str, score: str) -> DataFrame:

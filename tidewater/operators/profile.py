@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.running import running_totals
 from tidewater.operators.select import exact_quantiles_many
 
 
@@ -32,10 +33,8 @@ def value_counts(df: DataFrame, cols: Sequence[str], dropna: bool = True) -> Dat
 def rank_by_count(df: DataFrame, count_col: str, tie_cols: Sequence[str], out: str = "rank") -> DataFrame:
     """Gapless 1..k ranking by descending count, ties broken by ``tie_cols``,
     numbered range by range rather than in one task."""
-    from tidewater.operators.relational import global_row_number
-
     order = [F.col(count_col).desc(), *[F.col(c).asc() for c in tie_cols]]
-    return global_row_number(df, order, count_col, descending=True, out=out)
+    return running_totals(df, order, {out: F.lit(1)}).withColumn(out, F.col(out).cast("int"))
 
 
 def distinct_first_seen(
@@ -43,14 +42,12 @@ def distinct_first_seen(
 ) -> DataFrame:
     """Distinct non-null values of ``col`` with where each first appears (smallest
     ``order_by``), its 1-based order of appearance and its number of rows."""
-    from tidewater.operators.relational import global_row_number
-
     firsts = (
         df.where(_c(col).isNotNull())
         .groupBy(col)
         .agg(F.min(order_by).alias(first_out), F.count(F.lit(1)).alias("n_lines"))
     )
-    return global_row_number(firsts, [F.col(first_out), F.col(col)], first_out, out=order_out)
+    return running_totals(firsts, [F.col(first_out), F.col(col)], {order_out: F.lit(1)})
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:

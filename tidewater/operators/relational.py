@@ -202,41 +202,6 @@ def head_rows(df: DataFrame, n: int, order_by: Sequence[str | Column]) -> DataFr
     return df.orderBy(*order_by).limit(n)
 
 
-def global_row_number(
-    df: DataFrame,
-    order: Sequence[Column],
-    range_col: str,
-    descending: bool = False,
-    out: str = "rank",
-    buckets: int = 64,
-) -> DataFrame:
-    """Number all rows 1..n in ``order`` without one task sorting everything.
-
-    ``range_col`` is a numeric column that ``order`` sorts by first (ascending
-    with nulls first, or descending with nulls last when ``descending``). Rows are cut into value ranges of it
-    from an approximate quantile sketch; each range is numbered by its own
-    window and shifted by the row counts of the ranges before it.
-    """
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.agg(F.percentile_approx(F.col(range_col), probs, 10000).alias("c")).first()["c"] or []
-    cuts = sorted({float(c) for c in cuts if c is not None})
-    arr = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<double>")
-    v = F.col(range_col).cast("double")
-    # ascending: bucket = cuts below the value; descending: cuts at or above it
-    b = (F.size(F.filter(arr, lambda c: c >= v)) if descending else F.size(F.filter(arr, lambda c: c < v)))
-    # nulls come first in ascending order and last in descending order
-    tagged = df.withColumn("_b", F.when(v.isNull(), F.lit(len(cuts) + 1 if descending else -1)).otherwise(b))
-    totals = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_b").orderBy(*order)))
-    return (
-        local.join(F.broadcast(offsets), "_b")
-        .withColumn(out, (F.col("_off") + F.col("_local")).cast("int"))
-        .drop("_b", "_off", "_local")
-    )
-
-
 def every_nth_row(
     df: DataFrame,
     keys: Sequence[str],

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.session import run_location
+from tidewater.session import written_once
 
 ROWS_PER_RANGE = 1_000_000
 
@@ -58,10 +58,8 @@ def running_totals(
                 batch = batch.set_column(at, name, pa.array(sums))
             yield batch
 
-    location = run_location(df.sparkSession, "running-totals")
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in dealt.schema.fields])
-    dealt.mapInArrow(total, schema).write.parquet(location)
-    summed = df.sparkSession.read.schema(schema).parquet(location)
+    summed = written_once(dealt.mapInArrow(total, schema), "running-totals")
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     ends = summed.groupBy("_range").agg(*[F.max_by(name, "_row").alias(f"_{name}") for name in totals])
     offsets = ends.select("_range", *[F.coalesce(F.sum(f"_{name}").over(before), F.lit(0)).alias(f"_{name}") for name in totals])

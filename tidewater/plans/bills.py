@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import date_text
 from tidewater.operators import dates
+from tidewater.operators.running import running_totals
 from tidewater.plans.tables import load
 from tidewater.session import table_location
 from tidewater.sources.tables import table_overwrite, table_scan
@@ -209,3 +210,20 @@ SELECT cust_id,
        CAST(count(amount) AS INTEGER) AS n_amounts
 FROM bill_records GROUP BY cust_id
 """
+
+
+def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All dated bills in one ledger by date, customer and amount: numbered without gaps,
+    with the balance of all entries so far."""
+    bills = load(spark, data_dir, "bill_records").select(date_text("bill_date").alias("bill_date"), KEY, "amount")
+    order = [F.col("bill_date"), F.col(KEY), F.col("amount").asc_nulls_first()]
+    entries = running_totals(bills.where("bill_date is not null"), order, {"entry_no": F.lit(1), "balance": F.col("amount")})
+    return entries.select("entry_no", "bill_date", KEY, "amount", "balance")
+
+
+LEDGER_SQL = """
+WITH b AS (SELECT CAST(TRY_STRPTIME(bill_date, '%Y-%m-%d') AS DATE) AS bill_date, cust_id, amount FROM bill_records),
+n AS (SELECT CAST(row_number() OVER (ORDER BY bill_date, cust_id, amount NULLS FIRST) AS BIGINT) AS entry_no, *
+      FROM b WHERE bill_date IS NOT NULL)
+SELECT *, CAST(coalesce(sum(amount) OVER (ORDER BY entry_no), 0) AS BIGINT) AS balance FROM n
+"""

@@ -51,6 +51,14 @@ def run_location(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder and return a DataFrame that reads it: for what must not
+    be computed twice, such as rows dealt to ranges whose borders come from a sample."""
+    location = run_location(df.sparkSession, name)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return a DataFrame
     that reads it back, so later stages do not recompute (or re-randomise) it and
