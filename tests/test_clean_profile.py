@@ -200,3 +200,29 @@ def test_salary_summary_fixture(spark):
            for r in summarize_employees(df).collect()}
     assert got == {1: ("Ann", "Lee", 3000, 2000, 5000, [2000, 3000]), 2: ("Bob", None, 3000, 1000, 4000, [1000, 3000]),
                    3: ("Cy", "Moe", 2500, 1500, 4000, [1500, 2500])}
+
+
+def test_a_table_and_its_counts_come_from_one_read(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(500).mapInArrow(read, "id long")
+    counted, counts = clean.count_while_read(rows, {"even": F.col("id") % 2 == 0, "negative": F.col("id") < 0})
+    counted.write.parquet(str(tmp_path / "t"))
+    assert counts() == {"rows": 500, "even": 250, "negative": 0} and reads.value == 500
+
+
+def test_problems_are_stored_with_the_clean_campaigns(spark, sf001):
+    from tidewater.plans import campaigns
+    from tidewater.session import table_location
+    from tidewater.sources.tables import table_scan
+
+    campaigns.clean_table(spark, sf001)
+    stored = {r["metric"]: r["value"] for r in table_scan(spark, table_location(spark, "campaigns_problems", sf001)).collect()}
+    report = {r["metric"]: r["value"] for r in campaigns.quality_report(spark, sf001).collect()}
+    del report["repeated_rows"]
+    assert stored == report

@@ -9,9 +9,9 @@ All are column expressions or single aggregates; the only global statistics
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.select import exact_quantiles
@@ -102,6 +102,24 @@ def quartile_fence(df: DataFrame, col: str | Column, k: float = 3.0) -> DataFram
     return df.sparkSession.createDataFrame([(q1, q3, fence)], "q1 double, q3 double, upper_fence double")
 
 
+def count_while_read(df: DataFrame, conditions: Mapping[str, Column]) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """Count rows that meet each condition while another job reads them.
+
+    Returns the rows to work on, and a function that gives the counts once the first job on
+    them, such as storing a table, is done; it waits for that job. No read of its own is
+    needed. The job has to read the rows to their end (no limit), and in one stage with its
+    output where a lost executor must not count a row twice.
+    """
+    seen = Observation()
+    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(name) for name, c in conditions.items()])
+    return observed, lambda: {name: seen.get.get(name, 0) for name in ["rows", *conditions]}
+
+
+def count_table(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
+    """Counts as one ``metric`` and ``value`` row each."""
+    return spark.createDataFrame(list(counts.items()), "metric string, value long").coalesce(1)
+
+
 def upper_fence(df: DataFrame, col: str | Column, k: float = 3.0) -> float | None:
     """The upper fence ``Q3 + k IQR`` of ``col`` as a number (None without values)."""
     q1, q3 = exact_quantiles(df, col, [0.25, 0.75])
@@ -111,7 +129,11 @@ def upper_fence(df: DataFrame, col: str | Column, k: float = 3.0) -> float | Non
 def cap_outliers(df: DataFrame, col: str, k: float = 3.0, limit_col: str | None = None) -> DataFrame:
     """Cap ``col`` at the upper fence ``Q3 + k IQR``; no lower cap, nulls stay.
     The fence is computed first, so capping is a map-only projection."""
-    fence = upper_fence(df, col, k)
+    return cap_at(df, col, upper_fence(df, col, k), limit_col)
+
+
+def cap_at(df: DataFrame, col: str, fence: float | None, limit_col: str | None = None) -> DataFrame:
+    """Cap ``col`` at ``fence``; without one, values stay as they are."""
     limit = F.lit(fence).cast("double")
     out = df.withColumn(col, F.when(F.col(col) > limit, limit).otherwise(F.col(col)))
     return out.withColumn(limit_col, limit) if limit_col else out

@@ -225,12 +225,11 @@ FROM campaigns
 # --- the whole chain ------------------------------------------------------------
 
 
-def clean_campaigns(raw: DataFrame) -> DataFrame:
-    """Raw export to typed table: headers, money, channel, flag, dates, date
-    order, spend cap and season, in that order."""
+def typed_campaigns(raw: DataFrame) -> DataFrame:
+    """Raw export to typed columns: headers, money, channel, flag, dates and season."""
     df = clean.normalize_headers(raw.drop(*TWIN_COLUMNS))
     new_end, _ = clean.repair_date_order("start_date", "end_date", 30)
-    typed = df.withColumns(
+    return df.withColumns(
         {
             "spend": parsing.money("spend"),
             "channel": channel_fixed("channel"),
@@ -240,17 +239,27 @@ def clean_campaigns(raw: DataFrame) -> DataFrame:
             "season": season_of("campaign_name"),
         }
     ).withColumn("end_date", new_end)
-    capped = clean.cap_outliers(typed, "spend", 3.0)
-    return capped.select(
+
+
+def clean_campaigns(raw: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Raw export to typed table: headers, money, channel, flag, dates, date
+    order, spend cap and season, in that order. ``rows`` stands for ``raw`` in the result
+    if given, so that the search for the spend cap doesn't count as reading it."""
+    fence = clean.upper_fence(typed_campaigns(raw), "spend", 3.0)
+    return clean.cap_at(typed_campaigns(raw if rows is None else rows), "spend", fence).select(
         "campaign_id", "campaign_name", "start_date", "end_date", "channel", "impressions",
         "clicks", "spend", "conversions", "active", "campaign_tag", "season",
     )
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw export and store it as the ``campaigns_clean`` table."""
+    """Clean the raw export and store it as the ``campaigns_clean`` table. What was wrong
+    with the rows is counted as they are read for it and stored as ``campaigns_problems``."""
     path = table_location(spark, "campaigns_clean", data_dir)
-    table_overwrite(clean_campaigns(_raw(spark, data_dir)), path)
+    raw = _raw(spark, data_dir)
+    rows, counts = clean.count_while_read(raw, row_problems())
+    table_overwrite(clean_campaigns(raw, rows), path)
+    table_overwrite(clean.count_table(spark, counts()), table_location(spark, "campaigns_problems", data_dir))
     return table_scan(spark, path)
 
 
@@ -410,11 +419,22 @@ FROM p LEFT JOIN m ON p.channel IS NOT DISTINCT FROM m.channel
 """
 
 
-QUALITY_METRICS = [
-    "rows", "repeated_rows", "negative_spend", "dollar_spend", "null_conversions",
-    "channel_typo", "channel_na", "tag_mismatch", "clicks_over_impressions",
-    "end_before_start", "start_unparsed",
-]
+def row_problems() -> dict[str, Column]:
+    """What can be wrong with a single row of the raw export."""
+    fixed = channel_fixed()
+    start, end = parsing.timestamp_text("Start_Date"), parsing.timestamp_text("End_Date")
+    typos = [k for k, v in CHANNEL_FIXES.items() if v is not None]
+    return {
+        "negative_spend": parsing.money("Spend") < 0,
+        "dollar_spend": F.col("Spend").contains("$"),
+        "null_conversions": F.col("Conversions").isNull(),
+        "channel_typo": F.col("Channel").isin(typos),
+        "channel_na": F.col("Channel") == "N/A",
+        "tag_mismatch": fixed.isNotNull() & (F.col("Campaign_Tag") != F.upper(F.substring(fixed, 1, 2))),
+        "clicks_over_impressions": F.col("Clicks") > F.col("Impressions"),
+        "end_before_start": end < start,
+        "start_unparsed": F.col("Start_Date").isNotNull() & start.isNull(),
+    }
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,10 +446,6 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = _raw(spark, data_dir)
     grouped = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-    fixed = channel_fixed()
-    start = parsing.timestamp_text("Start_Date")
-    end = parsing.timestamp_text("End_Date")
-    typos = [k for k, v in CHANNEL_FIXES.items() if v is not None]
 
     def weighted(cond: Column) -> Column:
         return F.coalesce(F.sum(F.when(cond, F.col("_n")).otherwise(0)), F.lit(0))
@@ -437,17 +453,9 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     one = grouped.agg(
         weighted(F.lit(True)).alias("rows"),
         (weighted(F.lit(True)) - F.count(F.lit(1))).alias("repeated_rows"),
-        weighted(parsing.money("Spend") < 0).alias("negative_spend"),
-        weighted(F.col("Spend").contains("$")).alias("dollar_spend"),
-        weighted(F.col("Conversions").isNull()).alias("null_conversions"),
-        weighted(F.col("Channel").isin(typos)).alias("channel_typo"),
-        weighted(F.col("Channel") == "N/A").alias("channel_na"),
-        weighted(fixed.isNotNull() & (F.col("Campaign_Tag") != F.upper(F.substring(fixed, 1, 2)))).alias("tag_mismatch"),
-        weighted(F.col("Clicks") > F.col("Impressions")).alias("clicks_over_impressions"),
-        weighted(end < start).alias("end_before_start"),
-        weighted(F.col("Start_Date").isNotNull() & start.isNull()).alias("start_unparsed"),
+        *[weighted(cond).alias(name) for name, cond in row_problems().items()],
     )
-    return clean.metric_rows(one, QUALITY_METRICS)
+    return clean.metric_rows(one, one.columns)
 
 
 QUALITY_REPORT_SQL = f"""

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators import nested, profile
+from tidewater.operators import clean, nested, profile
 from tidewater.plans.tables import load
 from tidewater.session import run_location, table_location
 from tidewater.sources.files import json_scan
-from tidewater.sources.tables import table_overwrite
+from tidewater.sources.tables import table_overwrite, table_scan
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,8 @@ USER_TYPE = (
 def typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line as a nested ``user`` record under the declared schema; null for
     invalid lines or a missing user, inner levels null when missing or null.
-    The count of invalid lines is stored in the ``user_settings_quality`` table."""
+    The records are stored in the ``user_settings_typed`` table, and the numbers of lines and
+    of invalid ones, counted by the same read, in ``user_settings_quality``."""
     lines = _lines(spark, data_dir)
     v = F.col("_v")
     user = nested.at(v, "user")
@@ -93,9 +94,11 @@ def typed(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(nested.text_at(v, "user", "name").alias("name"), prof.alias("profile")),
     )
     parsed = lines.select("line_no", nested.parse_json("value").alias("_v"))
-    quality = parsed.agg(F.count_if(~nested.is_object(F.col("_v"))).alias("invalid_lines"))
-    table_overwrite(quality, table_location(spark, "user_settings_quality", data_dir))
-    return parsed.select("line_no", record.cast(USER_TYPE).alias("user"))
+    parsed, counts = clean.count_while_read(parsed, {"invalid_lines": ~nested.is_object(F.col("_v"))})
+    path = table_location(spark, "user_settings_typed", data_dir)
+    table_overwrite(parsed.select("line_no", record.cast(USER_TYPE).alias("user")), path)
+    table_overwrite(clean.count_table(spark, counts()), table_location(spark, "user_settings_quality", data_dir))
+    return table_scan(spark, path)
 
 
 def theme_counts(spark: SparkSession, data_dir: str) -> DataFrame:
