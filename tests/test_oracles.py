@@ -111,6 +111,7 @@ JOBS = [
     ("campaigns", "daily_spend", "DAILY_SPEND_SQL"),
     ("campaigns", "name_check", "NAME_CHECK_SQL"),
     ("devices", "price_history", "PRICE_HISTORY_SQL"),
+    ("devices", "price_in_force", "PRICE_IN_FORCE_SQL"),
     ("users", "current_settings", "CURRENT_SETTINGS_SQL"),
     ("taxi", "weighted_amount_rows", "WEIGHTED_AMOUNT_SQL"),
     ("taxi", "fare_log_scale", "FARE_LOG_SCALE_SQL"),

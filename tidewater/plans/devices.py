@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.udtfs import FIXED_VOCABULARY, sorted_terms
-from tidewater.operators import nested, text
+from tidewater.operators import intervals, nested, text
 from tidewater.plans.tables import load
 from tidewater.session import run_location, table_location
 from tidewater.sources.rest import crawl_pages
@@ -187,11 +187,8 @@ def update_price_history(spark: SparkSession, prices: str, history: str, pages:
     if committed_versions(spark, prices):
         seen = table_scan(spark, prices).unionByName(seen)
     table_overwrite(seen.dropDuplicates(["page_id", "pos"]), prices)
-    order = Window.partitionBy("device_id").orderBy("fetched_at", "page_id", "pos")
-    changed = F.coalesce(F.col("price") != F.lag("price").over(order), F.lit(True))
     runs = (
-        table_scan(spark, prices).withColumn("changed", changed)
-        .withColumn("version", F.sum(F.col("changed").cast("int")).over(order).cast("int"))
+        price_versions(table_scan(spark, prices))
         .groupBy("device_id", "version")
         .agg(F.min("price").alias("price"), F.count("*").alias("n_seen"), F.min("fetched_at").alias("valid_from"))
     )
@@ -200,6 +197,37 @@ def update_price_history(spark: SparkSession, prices: str, history: str, pages:
     return table_scan(spark, history)
 
 
+def price_versions(seen: DataFrame) -> DataFrame:
+    """Number each device's runs of equal prices from 1 as ``version``. Changes are counted
+    per device and day; what happened on earlier days is added as one row per day, so a
+    device listed very often is no task of its own."""
+    seen = seen.withColumn("day", F.to_date("fetched_at"))
+    place = F.struct("fetched_at", "page_id", "pos")
+    within = Window.partitionBy("device_id", "day").orderBy("fetched_at", "page_id", "pos")
+    changed = F.coalesce((F.col("price") != F.lag("price").over(within)).cast("int"), F.lit(0))
+    seen = seen.withColumn("changed", changed).withColumn("changes", F.sum("changed").over(within))
+    days = seen.groupBy("device_id", "day").agg(
+        F.min_by("price", place).alias("first"), F.max_by("price", place).alias("last"), F.sum("changed").alias("inner")
+    )
+    by_day = Window.partitionBy("device_id").orderBy("day")
+    opens = F.coalesce((F.col("first") != F.lag("last").over(by_day)).cast("int"), F.lit(1))
+    days = days.withColumn("opens", opens).select(
+        "device_id", "day", (F.sum(F.col("opens") + F.col("inner")).over(by_day) - F.col("inner")).alias("begun")
+    )
+    return seen.join(days, ["device_id", "day"]).withColumn("version", (F.col("begun") + F.col("changes")).cast("int"))
+
+
+def price_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog object listed without a price, with the price then in force for its
+    device; without one where the device had no price yet."""
+    unpriced = device_objects(_pages(spark, data_dir)).where("device_id is not null and price is null")
+    versions = price_history(spark, data_dir).select("device_id", "version", "price", "valid_from", "valid_to")
+    found = intervals.in_force(
+        unpriced.select("page_id", "pos", "device_id", "fetched_at"), versions, ["device_id"], "fetched_at", "valid_from", "valid_to"
+    )
+    return found.select("page_id", "pos", "device_id", "fetched_at", "version", "price", "valid_from")
+
+
 PRICE_HISTORY_SQL = _OBJECTS_SQL + """,
 p AS (SELECT o->>'$.id' AS device_id, TRY_CAST(o->>'$.data.price' AS DOUBLE) AS price, fetched_at, page_id, pos FROM o),
 c AS (SELECT *, lag(price) OVER w IS DISTINCT FROM price AS changed FROM p
@@ -212,6 +240,16 @@ r AS (SELECT device_id, version, min(price) AS price, count(*) AS n_seen, min(fe
 SELECT *, lead(valid_from) OVER (PARTITION BY device_id ORDER BY version) AS valid_to FROM r
 """
 
+PRICE_IN_FORCE_SQL = PRICE_HISTORY_SQL.replace(
+    "SELECT *, lead(valid_from)", ", h AS (SELECT *, lead(valid_from)"
+) + """),
+e AS (SELECT page_id, pos, o->>'$.id' AS device_id, fetched_at FROM o
+      WHERE o->>'$.id' IS NOT NULL AND TRY_CAST(o->>'$.data.price' AS DOUBLE) IS NULL)
+SELECT e.page_id, e.pos, e.device_id, e.fetched_at, h.version, h.price, h.valid_from
+FROM e LEFT JOIN h ON h.device_id = e.device_id AND h.valid_from <= e.fetched_at
+     AND (h.valid_to IS NULL OR e.fetched_at < h.valid_to)
+"""
+
 
 def linked_page(status: Column, body: Column) -> Column:
     """The page that a response links to: the integer under ``next`` of a readable object."""
