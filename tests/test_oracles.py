@@ -112,6 +112,13 @@ JOBS = [
     ("campaigns", "name_check", "NAME_CHECK_SQL"),
     ("devices", "price_history", "PRICE_HISTORY_SQL"),
     ("devices", "price_in_force", "PRICE_IN_FORCE_SQL"),
+    ("flight_links", "delay_carryover", "DELAY_CARRYOVER_SQL"),
+    ("flight_links", "one_stop_routes", "ONE_STOP_ROUTES_SQL"),
+    ("flight_links", "delay_histogram", "DELAY_HISTOGRAM_SQL"),
+    ("fares", "typical_fare", "TYPICAL_FARE_SQL"),
+    ("streams", "taxi_zone_spells", "TAXI_ZONE_SPELLS_SQL"),
+    ("salaries", "name_matches", "NAME_MATCHES_SQL"),
+    ("campaigns", "channel_matches", "CHANNEL_MATCHES_SQL"),
     ("users", "current_settings", "CURRENT_SETTINGS_SQL"),
     ("taxi", "weighted_amount_rows", "WEIGHTED_AMOUNT_SQL"),
     ("taxi", "fare_log_scale", "FARE_LOG_SCALE_SQL"),

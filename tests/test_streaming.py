@@ -7,6 +7,7 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.plans import streams
 from tidewater.streaming.incremental import additive_upsert, dedup_to_table, file_stream, loaded_rows, run_available, stored_totals
 
 
@@ -127,3 +128,16 @@ def test_a_new_application_resumes(spark, data_root, tmp_path):
     assert run() == [first.distinct().count(), first.count()]
     second.union(first.limit(5)).write.mode("append").parquet(str(folder / "taxi_trips.parquet"))
     assert run() == [table.distinct().count(), table.count() + 5]
+
+
+def test_late_trips_join_spells(spark, data_root, tmp_path):
+    table = spark.read.parquet(os.path.join(data_root, "sf0.001", "taxi_trips.parquet"))
+    folders = [str(tmp_path / name) for name in ("whole", "portions")]
+    table.write.parquet(f"{folders[0]}/taxi_trips.parquet")
+    key = lambda r: (r["PULocationID"], r["first_pickup"], r["last_pickup"], r["trips"], round(r["revenue"], 6))
+    want = sorted(map(key, streams.taxi_zone_spells(spark, folders[0]).collect()))
+    for portion in range(3):
+        table.where(F.pmod(F.hash("total_amount"), F.lit(3)) == portion).write.mode("append").parquet(f"{folders[1]}/taxi_trips.parquet")
+        got = streams.taxi_zone_spells(spark, folders[1]).collect()
+    assert sorted(map(key, got)) == want
+    assert sum(r["trips"] for r in got) == table.count()

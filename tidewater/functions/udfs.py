@@ -8,6 +8,7 @@ UDFs receive whole column batches, never single rows.
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Sequence
 
@@ -154,6 +155,23 @@ def udaf_mean(col: str | Column) -> Column:
     return mean(col)
 
 
+def udaf_trimmed_mean(values: str | Column, counts: str | Column, trim: int = 10) -> Column:
+    """Mean of a group without its lowest and highest values: of ``n`` values, ``n // trim``
+    are left out at either end. The group comes as distinct ``values`` with their ``counts``,
+    which keeps it small however many rows it has."""
+
+    @F.pandas_udf(DoubleType())
+    def mean(v: pd.Series, n: pd.Series) -> float:
+        order = np.argsort(v.to_numpy(), kind="stable")
+        v, n = v.to_numpy()[order], n.to_numpy()[order]
+        end = np.cumsum(n)
+        left_out = end[-1] // trim
+        kept = np.clip(end, left_out, end[-1] - left_out) - np.clip(end - n, left_out, end[-1] - left_out)
+        return math.fsum(v * kept) / int(kept.sum())
+
+    return mean(values, counts)
+
+
 def udaf_count(col: str | Column) -> Column:
     """Rows per group as a series-to-scalar pandas aggregate (nulls counted)."""
 

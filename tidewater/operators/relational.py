@@ -69,10 +69,26 @@ def join_lookup(
     return joined.unionByName(unkeyed)
 
 
-def anti_join(df: DataFrame, other: DataFrame, left_on: str, right_on: str) -> DataFrame:
-    """Rows of ``df`` whose key is null or matches no ``other`` key."""
-    keys = broadcast_if_small(other.select(F.col(right_on).alias("_k")).where(F.col("_k").isNotNull()).distinct())
-    return df.join(keys, df[left_on] == keys["_k"], "left_anti")
+def _listed(cols: str | Sequence[str]) -> list[str]:
+    return [cols] if isinstance(cols, str) else list(cols)
+
+
+def inner_join(df: DataFrame, other: DataFrame, left_on: str | Sequence[str], right_on: str | Sequence[str]) -> DataFrame:
+    """Every pair of rows with equal keys, none of them null. The keys of ``other`` are
+    dropped; it is broadcast when it is small enough."""
+    names = {k: f"_k{i}" for i, k in enumerate(_listed(right_on))}
+    right = broadcast_if_small(other.withColumnsRenamed(names))
+    same = [df[a] == right[b] for a, b in zip(_listed(left_on), names.values())]
+    return df.join(right, same).drop(*names.values())
+
+
+def anti_join(df: DataFrame, other: DataFrame, left_on: str | Sequence[str], right_on: str | Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key, of one or more columns, matches no ``other`` key; a key with
+    a null matches nothing."""
+    names = [f"_k{i}" for i in range(len(_listed(right_on)))]
+    keys = other.select(*[F.col(k).alias(n) for k, n in zip(_listed(right_on), names)]).dropna().distinct()
+    keys = broadcast_if_small(keys)
+    return df.join(keys, [df[a] == keys[b] for a, b in zip(_listed(left_on), names)], "left_anti")
 
 
 def top_n_with_ties(df: DataFrame, col: str, n: int) -> DataFrame:

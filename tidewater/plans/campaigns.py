@@ -15,10 +15,10 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tidewater.functions import parsing
 from tidewater.functions.udfs import udf_text_parts
-from tidewater.operators import clean
+from tidewater.operators import clean, similar
 from tidewater.plans.tables import load
 from tidewater.session import run_location, table_location
-from tidewater.sources.files import csv_read_back, csv_write
+from tidewater.sources.files import csv_read_back, csv_write, inline_table
 from tidewater.sources.tables import table_overwrite, table_scan
 
 # Channel misspellings in the export and their corrections; "N/A" means unknown.
@@ -580,3 +580,25 @@ FROM (
 """
 
 CSV_ROUNDTRIP_SQL = "SELECT * FROM campaigns"
+
+
+def channel_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel spelling of the export with the known channel that it most likely means:
+    one within two characters and nearer than any other. Catches misspellings that no list of
+    fixes has yet."""
+    known = inline_table(spark, [(name,) for name in sorted(set(CHANNEL_FIXES.values()) - {None})], "channel string")
+    counts = _raw(spark, data_dir).groupBy("Channel").agg(F.count("*").alias("n"))
+    matches = similar.nearest_known(counts.select("Channel"), known)
+    return matches.join(counts, matches["value"] == counts["Channel"]).select(
+        F.col("value").alias("channel"), "n", F.col("match").alias("known_channel"), "distance"
+    )
+
+
+CHANNEL_MATCHES_SQL = f"""
+WITH k AS (SELECT unnest([{", ".join(repr(v) for v in CHANNEL_FIXES.values() if v)}]) AS known),
+c AS (SELECT Channel AS channel, CAST(count(*) AS BIGINT) AS n FROM campaigns WHERE Channel IS NOT NULL GROUP BY 1),
+m AS (SELECT channel, known, CAST(levenshtein(channel, known) AS INTEGER) AS distance FROM c, k WHERE levenshtein(channel, known) <= 2
+      QUALIFY rank() OVER (PARTITION BY channel ORDER BY levenshtein(channel, known)) = 1),
+s AS (SELECT channel, min(known) AS known_channel, min(distance) AS distance FROM m GROUP BY 1 HAVING count(*) = 1)
+SELECT c.channel, c.n, s.known_channel, s.distance FROM c LEFT JOIN s USING (channel)
+"""

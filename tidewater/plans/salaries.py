@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import udfs
-from tidewater.operators import batches
+from tidewater.operators import batches, similar
 from tidewater.plans.tables import load
 
 
@@ -140,3 +140,27 @@ SELECT id, LastName, 'p_' || coalesce(LastName, '') AS tagged_name, Salary,
        CAST(Salary AS DOUBLE) * Salary AS salary_sq
 FROM staff_salaries
 """
+
+
+def name_matches(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """Pairs of employee ids that may be one person entered twice: their full names, in lower
+    case, differ by at most ``max_distance`` characters. Of several names of an id the
+    nearest count."""
+    full = F.lower(F.concat_ws(" ", "FirstName", "LastName"))
+    names = _salaries(spark, data_dir).where("LastName is not null and id is not null").select("id", full.alias("name")).distinct()
+    close = similar.close_pairs(names.select("name"), names.select("name"), max_distance)
+    pairs = (
+        close.join(names.select(F.col("id").alias("id_a"), F.col("name").alias("a")), "a")
+        .join(names.select(F.col("id").alias("id_b"), F.col("name").alias("b")), "b")
+        .where("id_a < id_b")
+    )
+    best = pairs.groupBy("id_a", "id_b").agg(F.min(F.struct("distance", F.col("a").alias("name_a"), F.col("b").alias("name_b"))).alias("best"))
+    return best.select("id_a", "id_b", "best.*")
+
+
+NAME_MATCHES_SQL = """
+WITH n AS (SELECT DISTINCT id, lower(FirstName || ' ' || LastName) AS name FROM staff_salaries WHERE LastName IS NOT NULL)
+SELECT a.id AS id_a, b.id AS id_b, CAST(levenshtein(a.name, b.name) AS INTEGER) AS distance, a.name AS name_a, b.name AS name_b
+FROM n a JOIN n b ON a.id < b.id AND abs(length(a.name) - length(b.name)) <= 2 AND levenshtein(a.name, b.name) <= 2
+QUALIFY row_number() OVER (PARTITION BY a.id, b.id ORDER BY levenshtein(a.name, b.name), a.name, b.name) = 1
+"""

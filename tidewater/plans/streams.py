@@ -9,16 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.functions.parsing import hour_of, timestamp_text, whole_number
+from tidewater.operators.spells import joined_spells
 from tidewater.plans.tables import load
 from tidewater.session import table_location
+from tidewater.sources.parts import part_values, part_versions, replace_parts, scan_parts
 from tidewater.sources.tables import is_folder
 from tidewater.streaming.incremental import (
     additive_upsert,
+    batch_tag,
     dedup_to_table,
     file_stream,
     loaded_rows,
+    next_batch,
     run_available,
     stored_totals,
 )
@@ -102,6 +107,63 @@ FROM t WHERE p IS NOT NULL GROUP BY 1, 2
 """
 
 
+SPELL_GAP_SECONDS = 30 * 60
+SPELL_SCHEMA = "PULocationID long, first_pickup timestamp_ntz, last_pickup timestamp_ntz, trips long, revenue double, day date"
+
+
+def _join_zone_spells(spells: DataFrame, keys: list[str]) -> DataFrame:
+    totals = {name: F.sum(name) for name in ("trips", "revenue")}
+    return joined_spells(spells, keys, "first_pickup", "last_pickup", SPELL_GAP_SECONDS, totals)
+
+
+def zone_spells_of_days(trips: DataFrame) -> DataFrame:
+    """Spells per pickup zone, cut at midnight."""
+    t = trips.select(
+        "PULocationID", timestamp_text("tpep_pickup_datetime", ("yyyy-MM-dd HH:mm:ss",)).alias("first_pickup"), "total_amount"
+    ).where(F.col("first_pickup").isNotNull())
+    moments = t.groupBy("PULocationID", F.to_date("first_pickup").alias("day"), "first_pickup").agg(
+        F.count("*").alias("trips"), F.sum("total_amount").alias("revenue")
+    )
+    return _join_zone_spells(moments.withColumn("last_pickup", F.col("first_pickup")), ["PULocationID", "day"])
+
+
+def taxi_zone_spells(spark: SparkSession, data_dir: str, table: str = "taxi_zone_spells") -> DataFrame:
+    """Busy spells per pickup zone: trips that start less than half an hour after the one
+    before belong together.
+
+    The stored ``table`` holds the spells of each day. A batch of landed trips, however late,
+    changes only its own days, and spells that go on past midnight are joined when the table
+    is read."""
+    path = table_location(spark, table, data_dir)
+    checkpoint = table_location(spark, f"_checkpoints/{table}", data_dir)
+    schema = StructType.fromDDL(SPELL_SCHEMA)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if not next_batch(session, path, batch_id, checkpoint):
+            return
+        spells = zone_spells_of_days(batch).select(*schema.names)
+        days = part_values(spells, "day")
+        if part_versions(session, path):
+            stored = scan_parts(session, path, schema, part="day", only=days)
+            spells = _join_zone_spells(stored.unionByName(spells), ["PULocationID", "day"])
+        replace_parts(spells, path, "day", days, tag=batch_tag(session, batch_id, checkpoint))
+
+    run_available(_stream_of(spark, data_dir, "taxi_trips"), add, checkpoint)
+    stored = scan_parts(spark, path, schema) if part_versions(spark, path) else spark.createDataFrame([], schema)
+    return _join_zone_spells(stored, ["PULocationID"])
+
+
+TAXI_ZONE_SPELLS_SQL = """
+WITH t AS (SELECT PULocationID, try_strptime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS p, total_amount FROM taxi_trips),
+o AS (SELECT *, CASE WHEN p - lag(p) OVER w < INTERVAL 30 MINUTES THEN 0 ELSE 1 END AS opens FROM t WHERE p IS NOT NULL
+      WINDOW w AS (PARTITION BY PULocationID ORDER BY p)),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY PULocationID ORDER BY p) AS spell FROM o)
+SELECT PULocationID, min(p) AS first_pickup, max(p) AS last_pickup, CAST(count(*) AS BIGINT) AS trips, sum(total_amount) AS revenue
+FROM s GROUP BY PULocationID, spell
+"""
+
+
 def taxi_stream_dedup(spark: SparkSession, data_dir: str, table: str = "taxi_trips_landed") -> DataFrame:
     """Distinct trip records appended once to ``table``."""
     path = table_location(spark, table, data_dir)
