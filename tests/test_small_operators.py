@@ -1,5 +1,6 @@
 """Column-level helpers on small inline tables (some values deliberately malformed)."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import clean, ml, nested, relational
@@ -88,3 +89,16 @@ def test_lookup_join_without_broadcast_keeps_null_keys(spark, monkeypatch):
     lookup = spark.createDataFrame([("a", "A"), ("c", "C")], "key string, name string")
     got = sorted((r["v"], r["k"], r["name"]) for r in relational.join_lookup(df, lookup, "k", "key").collect())
     assert got == [(1, "a", "A"), (2, None, None), (3, "b", None), (4, None, None)]
+
+
+def test_rows_without_features_can_be_skipped(spark):
+    from pyspark.ml import Pipeline
+
+    from tidewater.operators import ml
+
+    df = spark.createDataFrame([("a", 1.0), ("b", None), (None, float("nan")), ("a", 2.0)], "c string, x double")
+    vectors = lambda invalid: Pipeline(stages=ml.feature_pipeline(["c"], ["x"], invalid=invalid)).fit(df).transform(df)
+    assert [r["x"] for r in vectors("skip").collect()] == [1.0, 2.0]
+    assert vectors("keep").count() == 4
+    with pytest.raises(Exception, match="null|NaN"):
+        vectors("error").select("features").collect()

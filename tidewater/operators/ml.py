@@ -66,10 +66,11 @@ def category_indexers(cols: Sequence[str], suffix: str = "_idx") -> list[StringI
 
 
 def feature_pipeline(
-    categorical: Sequence[str], numeric: Sequence[str], one_hot: bool = False, features: str = "features"
+    categorical: Sequence[str], numeric: Sequence[str], one_hot: bool = False, features: str = "features", invalid: str = "error"
 ) -> list:
     """Stages that index (and optionally one-hot encode) categories and assemble
-    them with numeric columns into one vector."""
+    them with numeric columns into one vector. A row with a null or NaN number is an error;
+    with ``invalid="skip"`` it is left out, with ``"keep"`` its vector has NaN there."""
     stages: list = list(category_indexers(categorical))
     cat_cols = [f"{c}_idx" for c in categorical]
     if one_hot:
@@ -79,7 +80,7 @@ def feature_pipeline(
             )
         )
         cat_cols = [f"{c}_vec" for c in categorical]
-    stages.append(VectorAssembler(inputCols=[*numeric, *cat_cols], outputCol=features, handleInvalid="error"))
+    stages.append(VectorAssembler(inputCols=[*numeric, *cat_cols], outputCol=features, handleInvalid=invalid))
     return stages
 
 

@@ -87,6 +87,20 @@ def sheet_rows(content: bytes, sheet: str) -> dict[int, list[str | None]] | None
     return rows
 
 
+def read_sheet(content: bytes, sheet: str, columns: list[str]) -> tuple[str | None, list[tuple]]:
+    """What is wrong with a workbook, if anything, and the rows of ``sheet`` as text: the
+    row's number and its cells under the headers ``columns``."""
+    try:
+        rows = sheet_rows(content, sheet)
+    except (zipfile.BadZipFile, zlib.error, KeyError, ET.ParseError) as e:
+        return f"unreadable: {type(e).__name__}", []
+    if rows is None:
+        return "no such sheet", []
+    header = [(h or "").strip() for h in rows.pop(min(rows))] if rows else []
+    where = [header.index(c) if c in header else None for c in columns]
+    return None, [(number, *[row[i] if i is not None and i < len(row) else None for i in where]) for number, row in rows.items()]
+
+
 def workbook_rows(files: DataFrame, name_col: str, content_col: str, sheet: str, schema: StructType) -> DataFrame:
     """Rows of worksheet ``sheet`` of every workbook in ``files``: ``source_file``, the row's
     number ``sheet_row``, ``problem`` and the columns of ``schema``, found by header. A workbook
@@ -96,19 +110,10 @@ def workbook_rows(files: DataFrame, name_col: str, content_col: str, sheet: str,
     text_schema = ", ".join(["source_file string, sheet_row int, problem string", *[f"`{n}` string" for n in names]])
 
     def table(name: str, content: bytes) -> pd.DataFrame:
-        try:
-            rows = sheet_rows(bytes(content), sheet)
-            problem = None if rows is not None else "no such sheet"
-        except (zipfile.BadZipFile, zlib.error, KeyError, ET.ParseError) as e:
-            rows, problem = None, f"unreadable: {type(e).__name__}"
+        problem, rows = read_sheet(bytes(content), sheet, names)
         if problem:
             return pd.DataFrame([(name, None, problem, *[None] * len(names))], columns=[*fixed, *names])
-        header = [(h or "").strip() for h in rows.pop(min(rows))] if rows else []
-        where = [header.index(n) if n in header else None for n in names]
-        cells = [
-            (name, number, None, *[row[i] if i is not None and i < len(row) else None for i in where])
-            for number, row in rows.items()
-        ]
+        cells = [(name, number, None, *texts) for number, *texts in rows]
         return pd.DataFrame(cells, columns=[*fixed, *names])
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
