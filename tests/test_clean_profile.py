@@ -203,6 +203,8 @@ def test_salary_summary_fixture(spark):
 
 
 def test_a_table_and_its_counts_come_from_one_read(spark, tmp_path):
+    from tidewater.session import observing_session
+
     reads = spark.sparkContext.accumulator(0)
 
     def read(batches):
@@ -210,7 +212,7 @@ def test_a_table_and_its_counts_come_from_one_read(spark, tmp_path):
             reads.add(batch.num_rows)
             yield batch
 
-    rows = spark.range(500).mapInArrow(read, "id long")
+    rows = observing_session(spark).range(500).mapInArrow(read, "id long")
     counted, counts = clean.count_while_read(rows, {"even": F.col("id") % 2 == 0, "negative": F.col("id") < 0})
     counted.write.parquet(str(tmp_path / "t"))
     assert counts() == {"rows": 500, "even": 250, "negative": 0} and reads.value == 500

@@ -107,8 +107,9 @@ def count_while_read(df: DataFrame, conditions: Mapping[str, Column]) -> tuple[D
 
     Returns the rows to work on, and a function that gives the counts once the first job on
     them, such as storing a table, is done; it waits for that job. No read of its own is
-    needed. The job has to read the rows to their end (no limit), and in one stage with its
-    output where a lost executor must not count a row twice.
+    needed. ``df`` should come from an :func:`tidewater.session.observing_session`. The job
+    has to read the rows to their end (no limit), and in one stage with its output, where a
+    lost executor doesn't count a row twice.
     """
     seen = Observation()
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(name) for name, c in conditions.items()])

@@ -17,7 +17,7 @@ from tidewater.functions import parsing
 from tidewater.functions.udfs import udf_text_parts
 from tidewater.operators import clean, similar
 from tidewater.plans.tables import load
-from tidewater.session import run_location, table_location
+from tidewater.session import observing_session, run_location, table_location
 from tidewater.sources.files import csv_read_back, csv_write, inline_table
 from tidewater.sources.tables import table_overwrite, table_scan
 
@@ -256,7 +256,7 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw export and store it as the ``campaigns_clean`` table. What was wrong
     with the rows is counted as they are read for it and stored as ``campaigns_problems``."""
     path = table_location(spark, "campaigns_clean", data_dir)
-    raw = _raw(spark, data_dir)
+    raw = _raw(observing_session(spark), data_dir)
     rows, counts = clean.count_while_read(raw, row_problems())
     table_overwrite(clean_campaigns(raw, rows), path)
     table_overwrite(clean.count_table(spark, counts()), table_location(spark, "campaigns_problems", data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import clean, nested, profile
 from tidewater.plans.tables import load
-from tidewater.session import run_location, table_location
+from tidewater.session import observing_session, run_location, table_location
 from tidewater.sources.files import json_scan
 from tidewater.sources.tables import table_overwrite, table_scan
 
@@ -76,7 +76,7 @@ def typed(spark: SparkSession, data_dir: str) -> DataFrame:
     invalid lines or a missing user, inner levels null when missing or null.
     The records are stored in the ``user_settings_typed`` table, and the numbers of lines and
     of invalid ones, counted by the same read, in ``user_settings_quality``."""
-    lines = _lines(spark, data_dir)
+    lines = _lines(observing_session(spark), data_dir)
     v = F.col("_v")
     user = nested.at(v, "user")
     profile_v = nested.at(v, "user", "profile")

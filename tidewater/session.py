@@ -51,6 +51,17 @@ def run_location(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def observing_session(spark: SparkSession) -> SparkSession:
+    """A session beside ``spark``, with the same settings, for jobs that use Spark's
+    ``Observation``. A session that has observed anything can't be serialised any more, and
+    fitted logistic models carry theirs to the tasks, so they would fail in it."""
+    beside = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            beside.conf.set(key, value)
+    return beside
+
+
 def written_once(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder and return a DataFrame that reads it: for what must not
     be computed twice, such as rows dealt to ranges whose borders come from a sample."""
