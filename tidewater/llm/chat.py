@@ -52,9 +52,16 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
 
 
 def render_turn(role: Column, text: Column) -> Column:
-    """One turn between markers; markers inside a text are broken up."""
-    safe = F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
-    return F.concat(F.lit(BEGIN), F.coalesce(role, F.lit("user")), F.lit("\n"), safe, F.lit(END + "\n"))
+    """One turn between markers. Markers inside a role or text are broken up, and line ends
+    in a role become spaces, so that neither can open or close a turn."""
+
+    def safe(value: Column) -> Column:
+        return F.replace(F.replace(value, F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
+
+    name = F.coalesce(F.nullif(role, F.lit("")), F.lit("user"))
+    return F.concat(
+        F.lit(BEGIN), safe(F.regexp_replace(name, r"[\r\n]+", " ")), F.lit("\n"), safe(F.coalesce(text, F.lit(""))), F.lit(END + "\n")
+    )
 
 
 def format_chats(conversations: DataFrame) -> DataFrame:
@@ -63,7 +70,7 @@ def format_chats(conversations: DataFrame) -> DataFrame:
 
     Takes one row per turn (``conv_id``, ``turn``, ``role``, ``text``). Turns are ordered
     by ``turn``, nulls last, ties by role and text; repeated rows are turns of their own.
-    A missing role is written as ``user`` and a missing text as empty. Rows without a
+    A missing or empty role is written as ``user`` and a missing text as empty. Rows without a
     conversation id are left out; other columns are ignored; an empty table gives an
     empty table.
     """
