@@ -1,6 +1,8 @@
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidewater.llm import language
@@ -28,8 +30,20 @@ def test_odd_texts_and_models(spark):
     found = {r.doc_id: r for r in language.predict(texts, language.train(labelled)).collect()}
     assert [found[i].lang_pred for i in (1, 2, 3, 4)] == ["und", "und", "und", "en"]
     assert found[1].score == 0 and found[4].score > 0.5
+    empty = spark.createDataFrame([(90 + i, "", lang) for i, lang in enumerate(["aa", "zz", "zz"])], labelled.schema)
+    some = language.train(labelled.union(empty))
+    assert some["languages"] == ["en", "fr"] and language.predict(texts, some).where("lang_pred = 'en'").count() == 1
     one = language.train(labelled.where("language = 'en'"))
     assert language.predict(texts, one).where("lang_pred = 'en'").count() == 1
     none = language.train(labelled.limit(0))
     assert language.predict(texts, none).where("lang_pred = 'und'").count() == 4
     assert language.predict(texts.limit(0), one).count() == 0
+
+
+def test_many_short_texts_take_little_memory():
+    texts = pa.array([f"text {i}" for i in range(10_000)])
+    tracemalloc.start()
+    rows = sum(len(counts) for _, counts in language.ngram_counts(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(texts) and peak < 60 << 20

@@ -17,6 +17,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from tidewater.llm import words as w
 UNDETERMINED = "und"
 TRAIN_DOCS = 2_000
 BUCKETS = 4_096
+BLOCK_TEXTS = 256
 NGRAMS = (1, 2, 3)
 AMBIGUOUS_GAP = 0.2
 
@@ -48,12 +50,20 @@ def codewords(languages: int) -> np.ndarray:
     return order[1 : languages + 1, 1:]
 
 
+def _few_texts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Blocks of text of at most ``BLOCK_TEXTS`` rows, since each row gets a table."""
+    for first, data, at in w.text_blocks(texts):
+        for row in range(0, len(at) - 1, BLOCK_TEXTS):
+            own = at[row : row + BLOCK_TEXTS + 1]
+            yield first + row, data[own[0] : own[-1]], own - own[0]
+
+
 def ngram_counts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """Hashed n-gram counts of whole texts: ``(first row, one row of counts per text)``.
     Letters A-Z count as lower case; digits and ASCII punctuation as one character."""
     plain = w.lower_case(np.arange(256, dtype=np.uint8))
     plain[[b for b in range(128) if not chr(b).isalpha()]] = 0x20
-    for first, data, at in w.text_blocks(texts):
+    for first, data, at in _few_texts(texts):
         codes = plain[data].astype(np.uint32)
         owner = np.repeat(np.arange(len(at) - 1) * BUCKETS, np.diff(at))
         counts = np.zeros((len(at) - 1) * BUCKETS, np.int64)
@@ -79,7 +89,7 @@ def _training_rows(labelled: DataFrame, limit: int) -> DataFrame:
     sizes = labelled.groupBy("language").agg(F.count("*").alias("n"))
     share = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) / 1e6
     return (
-        labelled.join(F.broadcast(sizes), "language")  # one row per language
+        labelled.join(sizes, "language")
         .where(share * F.col("n") < limit)
         .select("language", "text")
     )
@@ -103,7 +113,7 @@ def train(labelled: DataFrame, limit: int = TRAIN_DOCS) -> dict:
             for language, total in found.items():
                 at = np.flatnonzero(total)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * len(at)), pa.array(at), pa.array(total[at])], names=["language", "bucket", "n"]
+                    [pa.array([language] * len(at), pa.string()), pa.array(at), pa.array(total[at])], names=["language", "bucket", "n"]
                 )
 
     table = (
@@ -132,6 +142,8 @@ def _reliability(rows: DataFrame, model: dict) -> np.ndarray:
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # a language whose texts are all empty was not learned
+            batch = batch.filter(pa.compute.is_in(batch.column(0), pa.array(languages, pa.string())))
             row = np.searchsorted(languages, batch.column(0).to_pylist())
             right = np.zeros(codes.shape, np.int64)
             for first, counts in ngram_counts(batch.column(1)):
