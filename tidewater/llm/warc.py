@@ -29,6 +29,7 @@ from tidewater.session import run_location
 ARCHIVE_BYTES = 32 << 20
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_BYTES = 4 << 20
+LEAST_SAMPLES = 64
 REVISIT_BYTES = 1_000
 DICTIONARY_FRAME = 0x184D2A5D  # skippable frame that holds an archive's dictionary
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -77,17 +78,19 @@ def parse_record(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
 
 def compress_archive(records: list[bytes]) -> Iterator[bytes]:
     """Dictionary frame, then one frame per record. The dictionary is trained on records
-    spread evenly over the archive, ``SAMPLE_BYTES`` in all; too few of them to train on
-    give an archive without one."""
+    spread evenly over the archive, about ``SAMPLE_BYTES`` in all; few or large records are
+    cut into pieces for that, as training needs many samples."""
     import zstandard
 
-    step = 1 + sum(map(len, records)) // SAMPLE_BYTES
-    samples = records[::step]
-    dictionary = None
-    if len(samples) >= 16 and sum(map(len, samples)) >= 8 * DICTIONARY_BYTES:
-        dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8)
-        content = dictionary.as_bytes()
-        yield struct.pack("<II", DICTIONARY_FRAME, len(content)) + content
+    samples = records[:: 1 + sum(map(len, records)) // SAMPLE_BYTES]
+    total = sum(map(len, samples))
+    if len(samples) < LEAST_SAMPLES:
+        piece = max(16, total // LEAST_SAMPLES)
+        samples = [record[at : at + piece] for record in samples for at in range(0, len(record), piece)]
+    size = max(256, min(DICTIONARY_BYTES, total // 8))
+    dictionary = zstandard.train_dictionary(size, samples, k=min(256, size // 16), d=8)
+    content = dictionary.as_bytes()
+    yield struct.pack("<II", DICTIONARY_FRAME, len(content)) + content
     compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_content_size=True)
     yield from map(compressor.compress, records)
 
@@ -100,12 +103,17 @@ def read_archive(archive: bytes) -> Iterator[bytes]:
     if len(archive) >= 8 and struct.unpack_from("<I", archive)[0] == DICTIONARY_FRAME:
         at = 8 + struct.unpack_from("<I", archive, 4)[0]
         dictionary = zstandard.ZstdCompressionDict(archive[8:at])
-    view = memoryview(archive)
+    view, decompressor = memoryview(archive), zstandard.ZstdDecompressor(dict_data=dictionary)
     while at < len(archive):
-        frame = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj()
-        record = frame.decompress(view[at:])
-        at = len(archive) - len(frame.unused_data)
-        yield record
+        # growing pieces, as what follows a record is copied each time
+        frame, parts, size = decompressor.decompressobj(), [], 4096
+        while not frame.eof:
+            if at >= len(archive):
+                raise ValueError("the archive ends within a record")
+            parts.append(frame.decompress(view[at : at + size]))
+            at, size = min(at + size, len(archive)), 2 * size
+        at -= len(frame.unused_data)
+        yield b"".join(parts)
 
 
 def _file_system(location: str):
