@@ -1,3 +1,5 @@
+import random
+
 from tidewater.llm import contamination
 
 ITEM = "Last week Tom had 12 apples and Mary had 5 apples , so how many apples did Tom and Mary have ?"
@@ -56,7 +58,41 @@ def test_copies_of_numbers_and_names_are_found(spark):
 
 def test_short_items_must_occur_whole(spark):
     items = [(1, "name the seven hills of rome"), (2, "what is it")]
-    assert found(spark, ["please name the seven hills of rome now", "the seven hills of rome", "what is it"], items) == {(0, 1): True}
+    assert found(spark, ["please name the seven hills of rome now", "the seven hills of rome", "tell me what is it now", "Well. What is it? No"], items) == {
+        (0, 1): True, (3, 2): True}
+
+
+def test_scripts_without_spaces_are_found(spark):
+    items = [(1, "小明有五个苹果，他又买了三个，现在一共有几个？"), (2, "水的沸点是多少？"), (3, "แมวตัวนี้ชื่ออะไรและอายุเท่าไร")]
+    texts = [f"题目：{items[0][1]}答案是八。", "你好。水的沸点是多少？一百度。", "小明有三本书，今天天气很好。", f"ก {items[2][1]} ข"]
+    assert found(spark, texts, items) == {(0, 1): True, (1, 2): True, (3, 3): True}
+
+
+def test_full_names_stand_for_first_names(spark):
+    assert found(spark, [ITEM.replace("Tom", "Ada Bell").replace("Mary", "Bob")]) == {(0, 1): False}
+
+
+def test_shared_instructions_alone_report_nothing(spark):
+    order = "Read the text below with care and then pick the one answer that fits it best :"
+    ends = ["which river runs through the old town", "why did the baker close his shop so early", "who wrote the letter that came on monday", "what did they find under the wooden floor"]
+    items = [(i, f"{order} {end}") for i, end in enumerate(ends)] + [(9, f"{order} {ends[0]}")]
+    assert found(spark, [order, f"{order} {ends[1]}"], items) == {(1, 1): True}
+
+
+def test_exact_windows_match_brute_force(spark):
+    rng = random.Random(6)
+    text = lambda n: [rng.choice("red old sun hat map pen cup oak".split()) for _ in range(n)]
+    items = {i: text(rng.randrange(6, 30)) for i in range(40)}
+    docs = [text(rng.randrange(80)) for _ in range(60)]
+    for doc in docs[:30]:
+        item = items[rng.randrange(40)]
+        at = rng.randrange(len(doc) + 1)
+        begin = rng.randrange(3)
+        doc[at:at] = item[begin : begin + rng.randrange(8, 30)]
+    runs = lambda words, n: {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
+    want = {(d, i) for d, doc in enumerate(docs) for i, item in items.items() if runs(doc, min(12, len(item))) & runs(item, min(12, len(item)))}
+    got = found(spark, [" ".join(doc) for doc in docs], [(i, " ".join(item)) for i, item in items.items()])
+    assert len(want) > 10 and set(got) == want
 
 
 def test_empty_tables(spark):

@@ -94,10 +94,14 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
 
 
 def word_blocks(
-    texts: pa.Array, lower: bool = False, inside_word: Callable[[np.ndarray], np.ndarray] = lambda data: ~_SPACE[data]
+    texts: pa.Array,
+    lower: bool = False,
+    inside_word: Callable[[np.ndarray], np.ndarray] = lambda data: ~_SPACE[data],
+    begins_word: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> Iterator[Words]:
     """Split every text into words; ``lower`` puts A-Z in lower case first.
-    ``inside_word`` says of each byte whether it belongs to a word."""
+    ``inside_word`` says of each byte whether it belongs to a word, and ``begins_word``
+    which bytes begin one even without a gap before them."""
     for row, data, at in text_blocks(texts):
         if lower:
             data = lower_case(data)
@@ -107,7 +111,11 @@ def word_blocks(
         edges = at[:-1][at[:-1] < len(data)]
         begins[edges] = inside[edges]  # a word never runs on from the text before
         finishes = inside.copy()
-        finishes[:-1] &= ~inside[1:]
+        if begins_word is None:
+            finishes[:-1] &= ~inside[1:]
+        else:
+            begins |= inside & begins_word(data)
+            finishes[:-1] &= ~inside[1:] | begins[1:]
         last = at[1:][at[1:] > 0] - 1
         finishes[last] = inside[last]
         starts = np.flatnonzero(begins)
