@@ -85,12 +85,13 @@ def _evidence(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _training_rows(labelled: DataFrame, limit: int) -> DataFrame:
-    """``language`` and ``text`` of about ``limit`` texts of each language at most."""
+    """``language`` and ``text`` of about ``limit`` texts of each language at most. Only the
+    sizes of larger languages are broadcast: at most one for every ``limit`` texts."""
     sizes = labelled.groupBy("language").agg(F.count("*").alias("n"))
     share = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) / 1e6
     return (
-        labelled.join(sizes, "language")
-        .where(share * F.col("n") < limit)
+        labelled.join(F.broadcast(sizes.where(F.col("n") > limit)), "language", "left")
+        .where(share * F.coalesce("n", F.lit(0)) < limit)
         .select("language", "text")
     )
 
