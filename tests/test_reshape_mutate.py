@@ -9,26 +9,24 @@ from tidewater.sources.tables import committed_versions, current_tag, table_over
 
 @pytest.fixture
 def results(spark):
-    rows = [("East", 2024, 1000, 200), ("East", 2025, 1200, 300), ("West", 2024, 900, 260),
-            ("West", 2025, 1050, 500), (None, 2025, 1, None)]
+    """Two lines for one cell, a loss, a year missing for one territory and a territory
+    without a name."""
+    rows = [("Fjord", 2021, 40, -7), ("Fjord", 2021, 2, 1), ("Fjord", 2023, 15, 0), ("Heath", 2022, 8, None), (None, 2023, 1, 1)]
     return spark.createDataFrame(rows, "Region string, Year long, Sales long, Profit long")
 
 
-def test_pivot_measures_zero_fill_and_order(results):
-    out = reshape.pivot_measures(results, ["Region"], "Year", ["Sales", "Profit"], [2024, 2025])
-    assert out.columns == ["Region", "Sales_2024", "Sales_2025", "Profit_2024", "Profit_2025"]
+def test_pivot_measures_adds_up_and_fills_with_zero(results):
+    out = reshape.pivot_measures(results, ["Region"], "Year", ["Sales", "Profit"], [2021, 2022, 2023])
+    assert out.columns == ["Region", *[f"{m}_{y}" for m in ("Sales", "Profit") for y in (2021, 2022, 2023)]]
     got = {r["Region"]: tuple(r)[1:] for r in out.collect()}
-    assert got["East"] == (1000, 1200, 200, 300)
-    assert got["West"] == (900, 1050, 260, 500)
-    assert got[None] == (0, 1, 0, 0)
+    assert got == {"Fjord": (42, 0, 15, -6, 0, 0), "Heath": (0, 8, 0, 0, 0, 0), None: (0, 0, 1, 0, 0, 1)}
 
 
 def test_repivot_sorts_labels_and_keeps_nulls(results):
-    out = reshape.repivot(results, ["Region"], "Year", ["Sales", "Profit"], [2024, 2025])
-    assert out.columns == ["Region", "Profit_2024", "Profit_2025", "Sales_2024", "Sales_2025"]
+    out = reshape.repivot(results, ["Region"], "Year", ["Sales", "Profit"], [2022, 2023])
+    assert out.columns == ["Region", "Profit_2022", "Profit_2023", "Sales_2022", "Sales_2023"]
     got = {r["Region"]: tuple(r)[1:] for r in out.collect()}
-    assert got["East"] == (200, 300, 1000, 1200)
-    assert got[None] == (None, None, None, 1)
+    assert got == {"Fjord": (None, 0, None, 15), "Heath": (None, None, 8, None), None: (None, 1, None, 1)}
 
 
 def test_unpivot_keeps_null_values(results):
@@ -37,18 +35,14 @@ def test_unpivot_keeps_null_values(results):
     assert long.where(F.col("value").isNull()).count() == 1
 
 
-def ids(df):
-    return sorted(r["id"] for r in df.collect())
-
-
-def test_update_delete_merge_sequence(spark):
-    base = spark.range(5, 10)
-    updated = mutate.table_update(base, F.col("id") % 2 == 0, {"id": F.col("id") + 100})
-    assert ids(updated) == [5, 7, 9, 106, 108]
-    deleted = mutate.table_delete(base, F.col("id") % 2 == 0)
-    assert ids(deleted) == [5, 7, 9]
-    merged = mutate.table_merge(deleted, spark.range(0, 20), ["id"])
-    assert ids(merged) == list(range(20))
+def test_stock_that_is_counted_sold_out_and_restocked(spark):
+    stock = spark.createDataFrame([("nut", 4), ("bolt", 0), ("cog", None), (None, 9)], "part string, n int")
+    counted = mutate.table_update(stock, "n > 3", {"n": "n * 10", "part": F.upper("part")})
+    assert {tuple(r) for r in counted.collect()} == {("NUT", 40), ("bolt", 0), ("cog", None), (None, 90)}
+    left = mutate.table_delete(counted, F.col("n") < 50)
+    assert {tuple(r) for r in left.collect()} == {("cog", None), (None, 90)}
+    restocked = mutate.table_merge(left, spark.createDataFrame([("cog", 7), ("bolt", 5)], stock.schema), ["part"])
+    assert {tuple(r) for r in restocked.collect()} == {("cog", 7), ("bolt", 5), (None, 90)}
 
 
 def test_update_assignments_see_the_old_row(spark):
