@@ -33,6 +33,17 @@ def test_no_token_spans_a_forced_boundary(encoder):
     assert encoder.boundary[ord("a"), ord(" ")] and not encoder.boundary[ord(" "), ord("a")]
 
 
+def test_long_texts_without_spaces_fall_into_short_fragments(encoder):
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abcXYZ019+/=_'é中文字漢", k=50_000)), "".join(rng.choices("语言模型数据处理", k=5_000))]
+    fragments = encoder.fragments(texts)
+    assert ["".join(f) for f in fragments] == texts
+    assert all(max(map(len, f)) < 200 for f in fragments)
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.library.encode(text, add_special_tokens=False).ids
+    assert encoder.fragments(["", "a", ""]) == [[""], ["a"], [""]]
+
+
 def test_column_round_trip_and_counts(spark, encoder):
     texts = [None, "", " ", "x" * 70_000, "a b " * 20_000, *odd_texts(500)]
     rows = [(i % 400, t, "kept") for i, t in enumerate(texts)]

@@ -3,9 +3,11 @@
 A pair of neighbouring bytes that occurs inside no vocabulary token can never be merged,
 so a text may be cut between them before encoding: the ids of the parts, encoded on
 their own and joined, are the ids of the whole. These forced boundaries are read off the
-vocabulary; texts are cut at those before white space, which the vocabulary's splitting
-rule never crosses either. Ids of parts are kept in a bounded cache per worker, so frequent
-words are encoded once and a text costs one lookup per word.
+vocabulary. Texts are cut first at those before white space, and what is not known yet then
+at all others where the vocabulary's splitting rule finds the same pieces on both sides, so
+that long runs without white space fall into short fragments too. Ids of parts are kept in a
+bounded cache per worker: frequent words are encoded once and a text costs one lookup per
+word.
 
 The vocabulary file is read by the driver and sent to the workers; they need no access
 to its folder.
@@ -28,6 +30,10 @@ from pyspark.sql import types as T
 VOCABULARY = "byte_bpe_50k.json"
 # How byte-level vocabularies split a text into pieces before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Space, and the last bytes of white space beyond ASCII (some letters end in them too).
+WHITE = [*range(0x09, 0x0E), *range(0x1C, 0x21)]
+ENDS_WHITE = [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
+APOSTROPHE = ord("'")
 CACHED_CHARS = 4_000_000
 ROWS_PER_BATCH = 1_000
 
@@ -65,6 +71,7 @@ class ByteBpe:
             self.token_bytes[i] = token
         self.boundary = forced_boundaries([*tokens.values(), *added.values()])
         self._part = parts_pattern(self.boundary)
+        self._cut = cuts_inside_parts(self.boundary)
         self._added = re.compile("|".join(re.escape(t.decode()) for t in added.values()) or r"(?!)")
         # ranks in id order merge as the vocabulary's own list does, several times faster
         self._ranks = tiktoken.Encoding(
@@ -81,13 +88,41 @@ class ByteBpe:
         parts = [self._part.findall(text) for text in texts]
         known = self._known
         new = list(set().union(*parts).difference(known))
-        known.update(zip(new, [struct.pack(f"<{len(ids)}I", *ids) for ids in map(self.part_ids, new)]))
+        known.update(zip(new, map(self._fragment_ids, new, self.fragments(new))))
         self._known_chars += sum(map(len, new))
         ids = [b"".join(map(known.__getitem__, own)) for own in parts]
         if self._known_chars > CACHED_CHARS:
             self._known, self._known_chars = {}, 0
         return ids
 
+    def fragments(self, parts: list[str]) -> list[list[str]]:
+        """Cut every part at its forced boundaries.
+
+        No cut is made within two bytes after an apostrophe or before one, where the
+        splitting rule looks for endings such as ``'ll``.
+        """
+        encoded = [part.encode() for part in parts]
+        joined = b"".join(encoded)
+        data = np.frombuffer(joined, np.uint8)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = self._cut[data[:-1], data[1:]]
+        cut[2:-1] &= data[:-2] != APOSTROPHE
+        ends = np.cumsum([0, *map(len, encoded)])
+        cut[ends] = True
+        at = np.flatnonzero(cut)
+        first = np.searchsorted(at, ends).tolist()
+        at = at.tolist()
+        return [
+            [part] if b - a <= 1 else [joined[i:j].decode() for i, j in zip(at[a:b], at[a + 1 : b + 1])]
+            for part, a, b in zip(parts, first, first[1:])
+        ]
+
+    def _fragment_ids(self, part: str, fragments: list[str]) -> bytes:
+        if self._added.search(part):
+            fragments = [part]
+        ids = [i for fragment in fragments for i in self.part_ids(fragment)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def part_ids(self, part: str) -> list[int]:
         """Ids of a part that is encoded on its own."""
         if self._added.search(part):
@@ -119,10 +154,20 @@ def parts_pattern(boundary: np.ndarray) -> re.Pattern[str]:
     the pattern never cuts inside them. For a vocabulary with tokens that run from a word
     into white space, the whole text is one part.
     """
-    white = [*range(0x09, 0x0E), *range(0x1C, 0x21)]
-    ends_white = [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
-    dark = np.setdiff1d(np.arange(256), white + ends_white)
-    return re.compile(r"\s*\S+|\s+" if boundary[np.ix_(dark, white)].all() else r"[\s\S]+")
+    dark = np.setdiff1d(np.arange(256), WHITE + ENDS_WHITE)
+    return re.compile(r"\s*\S+|\s+" if boundary[np.ix_(dark, WHITE)].all() else r"[\s\S]+")
+
+
+def cuts_inside_parts(boundary: np.ndarray) -> np.ndarray:
+    """The forced boundaries at which a text may be cut whatever surrounds them.
+
+    The splitting rule starts anew after any character but white space, which it may join
+    to what follows, and apostrophes. Characters are never cut in two.
+    """
+    cuts = boundary.copy()
+    cuts[WHITE + ENDS_WHITE + [APOSTROPHE]] = False
+    cuts[:, [APOSTROPHE, *WHITE, *range(0x80, 0xC0)]] = False
+    return cuts
 
 
 def send_vocabulary(spark: SparkSession, path: str) -> Broadcast:
