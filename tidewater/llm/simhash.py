@@ -1,14 +1,16 @@
 """Near-duplicate documents by 64-bit SimHash fingerprints.
 
 Two fingerprints that differ in at most ``max_bits`` bits agree in at least
-``8 - max_bits`` of their eight byte positions. An inverted index over byte positions
-therefore lists each distinct fingerprint under every choice of that many positions with
-the bytes it has there. Fingerprints that meet under an entry have the guaranteed number
-of matching bytes; their shared bytes are tallied and their differing bits counted.
+``8 - max_bits`` of their eight byte positions. An inverted index over byte positions lists
+each distinct fingerprint under the bytes it has there. Entries for single positions would
+each hold a 256th of the corpus, so an entry stands for several positions, one fewer than
+the guaranteed matches. For every pair that meets in an entry the matching bytes are
+tallied; pairs that reach the guaranteed number are verified by their differing bits.
 
 Copies have equal fingerprints and take part once. Within an entry only links that join
 something new are returned, so a family of many near copies gives as many links as it
-has members, not as many as it has pairs.
+has members, not as many as it has pairs. Large entries are split by further bits before
+their members are compared.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from tidewater.llm.store import stored
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SMALL_ENTRY = 16
+LARGE_ENTRY = 1_024
 
 
 def text_fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
@@ -94,6 +97,24 @@ def joining_links(values: np.ndarray, max_bits: int) -> list[np.ndarray]:
     return links
 
 
+def split_links(values: np.ndarray, max_bits: int) -> list[np.ndarray]:
+    """Links as ``joining_links`` gives them, found without comparing all values of a large
+    entry: the bits in which they differ are dealt to ``max_bits + 1`` groups, and near
+    values agree in all bits of at least one group."""
+    differing = int(np.bitwise_or.reduce(values ^ values[0])) if len(values) else 0
+    bits = [1 << i for i in range(64) if differing >> i & 1]
+    if len(values) <= LARGE_ENTRY or len(bits) <= 2 * max_bits:
+        return joining_links(values, max_bits)
+    links = []
+    for group in range(max_bits + 1):
+        shared = values & np.uint64(sum(bits[group :: max_bits + 1]))
+        order = np.argsort(shared, kind="stable")
+        begins = np.flatnonzero(np.diff(shared[order])) + 1
+        for part in np.split(values[order], begins):
+            links += split_links(part, max_bits) if len(part) > 1 else []
+    return links
+
+
 def _entry_links(keys: np.ndarray, values: np.ndarray, max_bits: int) -> np.ndarray:
     """Links within whole index entries; equal keys are neighbours."""
     begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
@@ -106,7 +127,7 @@ def _entry_links(keys: np.ndarray, values: np.ndarray, max_bits: int) -> np.ndar
         near = _near(x, y, max_bits)
         links.append(np.stack([x[near], y[near]]))
     for i in np.flatnonzero(sizes > SMALL_ENTRY):
-        links += joining_links(values[begins[i] : begins[i] + sizes[i]], max_bits)
+        links += split_links(values[begins[i] : begins[i] + sizes[i]], max_bits)
     found = np.concatenate([np.zeros((2, 0), np.uint64), *links], axis=1)
     return np.unique(np.sort(found, axis=0), axis=1)
 
@@ -128,16 +149,19 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             a, b = _entry_links(keys, values, max_bits).view(np.int64)
             return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-        keys, values = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        held: list[tuple[np.ndarray, np.ndarray]] = []  # the last entry may go on in the next batch
         for batch in batches:
-            keys = np.concatenate([keys, batch.column(0).to_numpy()])
-            values = np.concatenate([values, batch.column(1).to_numpy().view(np.uint64)])
-            whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            if whole:  # the last entry may go on in the next batch
-                yield links(keys[:whole], values[:whole])
-                keys, values = keys[whole:], values[whole:]
-        if len(keys):
-            yield links(keys, values)
+            keys, values = batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64)
+            if not len(keys):
+                continue
+            last = int(np.searchsorted(keys, keys[-1]))
+            if last or (held and held[0][0][0] != keys[0]):
+                held.append((keys[:last], values[:last]))
+                yield links(*map(np.concatenate, zip(*held)))
+                held = []
+            held.append((keys[last:].copy(), values[last:].copy()))
+        if held:
+            yield links(*map(np.concatenate, zip(*held)))
 
     placed = index.select("entry", "fingerprint").repartition("entry").sortWithinPartitions("entry")
     return placed.mapInArrow(run, "a long, b long")
