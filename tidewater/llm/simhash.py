@@ -134,9 +134,11 @@ def _entry_links(keys: np.ndarray, values: np.ndarray, max_bits: int) -> np.ndar
 
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a``, ``b`` between distinct fingerprints (column ``fingerprint``) that join
-    all those within ``max_bits`` differing bits, directly or through others."""
+    all those within ``max_bits`` (0 to 7) differing bits, directly or through others."""
+    if not 0 <= max_bits < 8:
+        raise ValueError("max_bits must be from 0 to 7")
     masks = [
-        sum(0xFF << (8 * i) for i in kept) for kept in combinations(range(8), 8 - max_bits)
+        sum(0xFF << (8 * i) for i in kept) for kept in combinations(range(8), max(1, 7 - max_bits))
     ]
     entries = F.array(*[
         F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)))
