@@ -61,6 +61,22 @@ def test_a_sketch_too_small_to_prove_anything_changes_nothing(spark, monkeypatch
     assert sorted(tuple(r) for r in conversation_trie(spark.createDataFrame(rows, SCHEMA)).collect()) == brute_force(chats)
 
 
+def test_a_sketch_that_proves_some_prefixes_but_not_what_follows_them(spark, monkeypatch):
+    # invented conversations of their own; a small sketch takes some of their prefixes for shared
+    chats = {c: [("user", f"{c} {d}") for d in range(8)] for c in range(100)}
+    rows = [(c, d, *turn, "x") for c, turns in chats.items() for d, turn in enumerate(turns)]
+    monkeypatch.setattr(prefix_trie, "MAX_WIDTH_BITS", 10)
+    assert sorted(tuple(r) for r in conversation_trie(spark.createDataFrame(rows, SCHEMA)).collect()) == brute_force(chats)
+
+
+def test_turns_with_equal_numbers_form_one_chain(spark):
+    # invented pairs of conversations whose turns all have the same number
+    rows = [(2 * pair + copy, 1, "user", f"{pair} " * n, "x") for pair in range(20) for copy in (0, 1) for n in (1, 2, 4)]
+    trie = conversation_trie(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.conv_id, r.depth, r.n_convs) for r in trie if r.depth) == [(2 * pair, d, 2) for pair in range(20) for d in (1, 2, 3)]
+    assert {r.saved_tokens for r in trie if r.depth == 1} == {7}
+
+
 def test_no_conversations(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert conversation_trie(empty).count() == 0

@@ -52,7 +52,7 @@ def prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     rows = rows.unionByName(roots.select("conv_id", F.lit(0).alias("level"), none.alias("turn"), none.alias("c1"), none.alias("c2"), none.alias("words")))
     order = Window.partitionBy("conv_id").orderBy("level", F.col("turn").asc_nulls_first(), "c1", "c2")
     whole = Window.partitionBy("conv_id")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = whole.orderBy("depth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = rows.withColumn("depth", (F.row_number().over(order) - 1).cast("long")).withColumns(
         {"c1": F.xxhash64("depth", "c1"), "c2": F.xxhash64("depth", "c2")}
     )
@@ -224,7 +224,9 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
 
 def with_parents(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     """Add the smallest member of each node's parent. Children of busy nodes find it in a
-    small broadcast table and are spread over all tasks in the join that serves the rest."""
+    small broadcast table and are spread over all tasks in the join that serves the rest.
+    A parent outside ``groups`` was proved single, so the node's own conversation is its
+    only member, even if the sketch couldn't prove the node itself single."""
     parents = groups.select(F.col("h1").alias("p1"), F.col("h2").alias("p2"), (F.col("depth") + 1).alias("depth"), "first", "members")
     busy = parents.where(F.col("members") >= BUSY_MEMBERS).select("p1", "p2", "depth", F.col("first").alias("busy_first"))
     others = parents.select("p1", "p2", "depth", F.col("first").alias("other_first"), F.lit(0).cast("long").alias("spread"))
@@ -233,6 +235,6 @@ def with_parents(nodes: DataFrame, groups: DataFrame) -> DataFrame:
         nodes.join(F.broadcast(busy), ["p1", "p2", "depth"], "left")
         .withColumn("spread", spread)
         .join(others, ["p1", "p2", "depth", "spread"], "left")
-        .withColumn("parent_conv_id", F.coalesce("busy_first", "other_first"))
+        .withColumn("parent_conv_id", F.coalesce("busy_first", "other_first", F.when(F.col("depth") > 0, F.col("conv_id"))))
         .drop("p1", "p2", "spread", "busy_first", "other_first")
     )
