@@ -22,6 +22,13 @@ def test_no_close_pair_is_missed(spark):
         assert len(got) == len(want) and set(got) == want
 
 
+def test_forms_of_values_are_never_broadcast(spark, capsys):
+    values = spark.range(500).selectExpr("concat('name ', id) AS v")
+    close_pairs(values, values).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_ties_and_far_values_are_left_alone(spark):
     values = spark.createDataFrame([(x,) for x in ["emial", "cat", "remote", "bar", None, "bar"]], "v string")
     known = spark.createDataFrame([("email",), ("car",), ("cart",), ("bat",)], "k string")

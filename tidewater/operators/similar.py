@@ -27,13 +27,17 @@ def close_pairs(left: DataFrame, right: DataFrame, max_distance: int = 2) -> Dat
     """Every value of ``left`` with every value of ``right`` (one text column each) that
     takes at most ``max_distance`` insertions, deletions or replacements of a character:
     ``a``, ``b`` and ``distance``. Null values have no partner. No pair is missed, and values
-    are only compared where they share a shortened form, never all with all."""
+    are only compared where they share a shortened form, never all with all.
+
+    A value has a hundred forms and more, which Spark's size estimates don't foresee: the
+    values are spread over all tasks before, and the forms are merged, never broadcast."""
+    tasks = 2 * left.sparkSession.sparkContext.defaultParallelism
 
     def forms(df: DataFrame, name: str) -> DataFrame:
-        values = df.select(F.col(df.columns[0]).alias(name)).where(F.col(name).isNotNull()).distinct()
+        values = df.select(F.col(df.columns[0]).alias(name)).where(F.col(name).isNotNull()).repartition(tasks, name).distinct()
         return values.select(name, F.explode(common_forms(F.col(name), max_distance)).alias("form"))
 
-    candidates = forms(left, "a").join(forms(right, "b"), "form").select("a", "b").distinct()
+    candidates = forms(left, "a").hint("merge").join(forms(right, "b"), "form").select("a", "b").distinct()
     return candidates.withColumn("distance", F.levenshtein("a", "b", max_distance)).where("distance >= 0")
 
 
