@@ -1,6 +1,7 @@
 """Jobs whose results no SQL comparison covers, against brute force."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -78,3 +79,12 @@ def test_joins_on_several_keys(spark):
     assert sorted(tuple(r) for r in relational.inner_join(left, right, ["x", "y"], ["p", "q"]).collect()) == [(1, "a", 6), (1, "a", 9)]
     rest = relational.anti_join(left, right, ["x", "y"], ["p", "q"]).collect()
     assert {tuple(r) for r in rest} == {(1, "b"), (2, None), (3, "c")}
+
+
+def test_flights_are_spread_over_as_many_tasks_as_they_need(spark, sf001, monkeypatch, capsys):
+    whole = sorted(flight_links.delay_carryover(spark, sf001).collect())
+    monkeypatch.setattr(flight_links, "ROWS_PER_RANGE", 1000)
+    spread = flight_links.delay_carryover(spark, sf001)
+    spread.explain()
+    assert re.search(r"hashpartitioning\(tailnum#\d+, date#\d+, 27\)", capsys.readouterr().out)
+    assert sorted(spread.collect()) == whole

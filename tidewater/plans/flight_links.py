@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import number, whole_number
 from tidewater.operators.relational import anti_join, inner_join
+from tidewater.operators.running import ROWS_PER_RANGE
 from tidewater.plans.tables import load
 from tidewater.session import table_location
 from tidewater.sources.files import inline_table, range_source
@@ -76,13 +77,20 @@ def period_summary(spark: SparkSession, data_dir: str, spans: Sequence[tuple[str
 
 def delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per carrier, how often a flight leaves late after its aircraft came in late from its
-    previous flight of the day, and how often after it came in on time."""
-    f = load(spark, data_dir, "flights").distinct().select(
-        "carrier", "tailnum", flight_date().alias("day"),
-        (whole_number("hour") * 60 + whole_number("minute")).alias("planned"),
+    previous flight of the day, and how often after it came in on time.
+
+    Repeated rows are dropped where the flights of an aircraft and day meet anyway, in as
+    many tasks as there are flights for: a task that looked for them in its part of the
+    input would hold nearly all of it."""
+    flights = load(spark, data_dir, "flights")
+    tasks = max(1, -(-flights.count() // ROWS_PER_RANGE))
+    planned = whole_number("hour") * 60 + whole_number("minute")
+    dated = flights.withColumn("date", flight_date()).where(F.col("tailnum").isNotNull() & F.col("date").isNotNull() & planned.isNotNull())
+    f = dated.repartition(tasks, "tailnum", "date").distinct().select(
+        "carrier", "tailnum", "date", planned.alias("planned"),
         whole_number("dep_delay").alias("delay"), whole_number("arr_delay").alias("arrival"),
-    ).where("tailnum is not null and day is not null and planned is not null")
-    earlier = Window.partitionBy("tailnum", "day").orderBy("planned").rangeBetween(Window.unboundedPreceding, -1)
+    )
+    earlier = Window.partitionBy("tailnum", "date").orderBy("planned").rangeBetween(Window.unboundedPreceding, -1)
     previous = F.max(F.struct("planned", "arrival")).over(earlier)["arrival"]
     pairs = f.withColumn("previous", previous).where("delay is not null and previous is not null")
     after_late, late = F.col("previous") > LATE_MINUTES, F.col("delay") > LATE_MINUTES
