@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tidewater.llm.mixing import mixed_documents, plan_mix, shard_quotas
+from tidewater.llm.mixing import document_mix, mixed_documents, plan_mix, shard_quotas
 
 SCHEMA = "doc_id long, text string, source string, size string, target string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -91,3 +91,13 @@ def test_quotas_deal_every_block_once_and_fill_shards_evenly():
 
 def test_empty_table(spark):
     assert plan_mix(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_documents_are_found_in_the_shards(spark, rows, tmp_path):
+    df = spark.createDataFrame(rows, SCHEMA)
+    df.write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_mix(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows)
+    assert all(r.taken == sum(d.words for d in r.draws) and len(r.places) == len(r.draws) for r in found)
+    places = sorted((p.shard, p.place) for r in found for p in r.places)
+    assert places == sorted((r.shard, r.place) for r in mixed_documents(df).collect())

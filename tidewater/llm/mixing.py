@@ -138,8 +138,8 @@ def plan_mix(
     """Decide how often, and for which shards, each document is taken.
 
     Takes ``doc_id``, ``source`` and ``text``; other columns are ignored. Returns one row
-    per document: ``doc_id``, ``source``, ``size`` (words), ``version`` (a hash of the
-    text), ``source_size``, ``target`` (of its source), ``taken`` (words, repeats counted)
+    per document: ``number`` (its own), ``doc_id``, ``source``, ``size`` (words), ``version``
+    (a hash of the text), ``source_size``, ``target`` (of its source), ``taken`` (words, repeats counted)
     and ``draws``, an array of ``shard``, ``copy`` and ``words``. Each source gives its
     target to the word, for which at most one document per source is cut. Null ids and
     sources count as values, repeated rows are documents of their own, a null or empty text
@@ -160,7 +160,7 @@ def plan_mix(
     blocks = stored(block_shards(sources, depth, seed), "mix-blocks")
 
     order = [F.col("source").asc_nulls_last(), F.xxhash64(F.lit(seed), "doc_id", "version"), F.col("doc_id"), F.col("version")]
-    line = running_totals(sizes, order, {"until": F.col("size")})
+    line = running_totals(sizes, order, {"until": F.col("size"), "number": F.lit(1)})
     same = line["source"].eqNullSafe(sources["source"])
     mix = line.join(sources, same).drop(sources["source"]).withColumn("begin", F.col("until") - F.col("size") - F.col("before"))
     draws = []
@@ -172,7 +172,7 @@ def plan_mix(
         draws.append(F.struct(F.col(f"shard{copy}").alias("shard"), F.lit(copy).alias("copy"), n.alias("words")))
     drawn = F.filter(F.array(*draws), lambda d: d["shard"].isNotNull() & (d["words"] > 0))
     return mix.select(
-        "doc_id", "source", "size", "version", "source_size", "target", drawn.alias("draws")
+        "number", "doc_id", "source", "size", "version", "source_size", "target", drawn.alias("draws")
     ).withColumn("taken", F.aggregate("draws", F.lit(0).cast("long"), lambda total, d: total + d["words"]))
 
 
@@ -182,25 +182,44 @@ def first_words(text: str, n: Column) -> Column:
     return F.array_join(F.slice(words_and_space, F.lit(1), n.cast("int")), "")
 
 
+def dealt_texts(docs: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
+    """Deal the texts to their shards as ``plan`` (of :func:`plan_mix`, for the same ``docs``)
+    says, and put every shard in random order: ``shard``, ``place`` in it, ``number`` (of the
+    document in the plan), ``doc_id``, ``source`` and ``text``, a row each time a document is
+    taken."""
+    # A struct isn't null itself, so null ids and sources find their texts too. Both sides need
+    # the same type, down to a version that can't be null, or the texts are shuffled again.
+    key = F.struct("doc_id", "source", F.coalesce("version", F.lit(0).cast("long")).alias("version")).alias("key")
+    draws = plan.where("taken > 0").select(key, "number", "size", "draws")
+    texts = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("version")).select(key, "text")
+    taken = texts.repartition("key").dropDuplicates(["key"]).join(draws, "key").select(
+        "key.*", "number", "size", "text", F.explode("draws").alias("draw")
+    )
+    order = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "copy", "doc_id", "version"), "doc_id", "version", "copy")
+    words = F.col("draw.words")
+    return taken.select(
+        "draw.shard", "draw.copy", "number", "doc_id", "source", "version",
+        F.when(words < F.col("size"), first_words("text", words)).otherwise(F.col("text")).alias("text"),
+    ).select("shard", F.row_number().over(order).alias("place"), "number", "doc_id", "source", "text")
+
+
 def mixed_documents(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
     """The mix itself: ``shard``, ``place`` in it, ``doc_id``, ``source`` and ``text``, a
     row each time a document is taken. Every shard is in random order. Options and odd
     inputs are those of :func:`plan_mix`."""
-    plan = plan_mix(docs, seed=seed, **options).where("taken > 0")
-    keys = ["doc_id", "source", "version"]
-    draws = plan.select(*keys, "size", F.explode("draws").alias("draw"))
-    texts = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("version")).dropDuplicates(keys)
-    same = [draws[k].eqNullSafe(texts[k]) for k in keys]
-    taken = draws.join(texts, same).select(
-        "draw.shard", texts["doc_id"], texts["source"], texts["version"], "draw.copy",
-        F.when(F.col("draw.words") < F.col("size"), first_words("text", F.col("draw.words"))).otherwise(F.col("text")).alias("text"),
-    )
-    order = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "copy", "doc_id", "version"), "doc_id", "version", "copy")
-    return taken.select("shard", F.row_number().over(order).alias("place"), "doc_id", "source", "text")
+    return dealt_texts(docs, plan_mix(docs, seed=seed, **options), seed).drop("number")
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of every document a mix takes in which sources weigh 5, 2 and 1 in
-    turn and which has half as many words again as all documents."""
-    mix = plan_mix(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    return mix.select("doc_id", "size", "source_size", "target", "taken", "draws")
+    """Mix all documents, with sources that weigh 5, 2 and 1 in turn and half as many words
+    again as all documents have, and tell for every document how many of its words the
+    shards hold (``taken``) and where (``places``)."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    plan = stored(plan_mix(docs), "mix-plan")
+    found = dealt_texts(docs, plan).groupBy("number").agg(
+        F.sum(F.regexp_count("text", F.lit(WORD))).alias("taken"), F.array_sort(F.collect_list(F.struct("shard", "place"))).alias("places")
+    )
+    return plan.drop("taken").join(found, "number", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "draws",
+        F.coalesce("places", F.array()).alias("places"),
+    )
