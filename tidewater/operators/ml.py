@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import unsigned_hash_fraction
+from tidewater.operators import logistic
 from tidewater.operators.running import running_totals
-from tidewater.session import cut_lineage
+from tidewater.session import cut_lineage, written_once
 
 
 # --- splits -------------------------------------------------------------------
@@ -137,14 +138,46 @@ def tune_logistic(
 ):
     """Pick regularisation by cross-validated ROC AUC and refit on all training
     rows; returns the fitted pipeline and the chosen parameters. Categories are encoded once,
-    from all training rows: the encoding uses no labels, and every fit reads the same
-    stored vectors."""
+    from all training rows: the encoding uses no labels. All folds and parameters share their
+    passes over the encoded rows; only with very many categories is each fitted on its own."""
     labelled = train.withColumn("_label", F.col(label).cast("double"))
     encoder = Pipeline(stages=feature_pipeline(categorical, numeric, one_hot=True)).fit(labelled)
-    vectors = cut_lineage(encoder.transform(labelled).select("features", "_label", fold_col))
+    encoded = encoder.transform(labelled)
     lr = LogisticRegression(featuresCol="features", labelCol="_label")
+    # the last number of each column is for null
+    sizes = {f"c{i}": len(stage.labels) + 1 for i, stage in enumerate(encoder.stages[: len(categorical)])}
+    if len(numeric) + sum(sizes.values()) > logistic.MOST_FEATURES:
+        best = cross_validator(lr, reg_params, elastic_nets, fold_col, folds, parallelism).fit(
+            cut_lineage(encoded.select("features", "_label", fold_col))
+        ).bestModel
+        return PipelineModel([*encoder.stages, best]), float(best.getRegParam()), float(best.getElasticNetParam())
+    rows = written_once(
+        encoded.select(
+            *[F.col(f"{c}_idx").cast("int").alias(i) for c, i in zip(categorical, sizes)],
+            *[_known(c).alias(f"x{i}") for i, c in enumerate(numeric)],
+            _known("_label").alias("label"), F.col(fold_col).cast("int").alias("fold"),
+        ),
+        "logistic-rows",
+    )
+    penalties = [(r, e) for r in reg_params for e in elastic_nets]
+    auc = logistic.cross_validated_auc(rows, [f"x{i}" for i in range(len(numeric))], sizes, penalties, folds)
+    reg, enet = penalties[int(auc.mean(axis=0).argmax())]
+    best = lr.copy({lr.regParam: float(reg), lr.elasticNetParam: float(enet)}).fit(encoded)
+    return PipelineModel([*encoder.stages, best]), float(reg), float(enet)
+
+
+def _known(name: str) -> Column:
+    """The column as double; null and NaN are errors."""
+    value = F.nanvl(F.col(name).cast("double"), F.lit(None).cast("double"))
+    return F.coalesce(value, F.raise_error(F.lit(f"{name} is null or NaN")).cast("double"))
+
+
+def cross_validator(
+    lr: LogisticRegression, reg_params: Sequence[float], elastic_nets: Sequence[float], fold_col: str, folds: int, parallelism: int
+) -> CrossValidator:
+    """Cross-validation by ROC AUC with a fit per fold and parameters."""
     grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).addGrid(lr.elasticNetParam, list(elastic_nets)).build()
-    cv = CrossValidator(
+    return CrossValidator(
         estimator=lr,
         estimatorParamMaps=grid,
         evaluator=BinaryClassificationEvaluator(labelCol="_label", rawPredictionCol="rawPrediction", metricName="areaUnderROC"),
@@ -153,8 +186,6 @@ def tune_logistic(
         parallelism=parallelism,
         seed=42,
     )
-    best = cv.fit(vectors).bestModel
-    return PipelineModel([*encoder.stages, best]), float(best.getRegParam()), float(best.getElasticNetParam())
 
 
 def score_rows(model, df: DataFrame) -> DataFrame:
