@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import relational
 from tidewater.operators.spells import joined_spells
-from tidewater.plans import fares, flight_links
+from tidewater.plans import fares, flight_links, trends
 
 
 def test_tariffs_are_the_least_squares_solution(spark, sf001):
@@ -88,3 +88,25 @@ def test_flights_are_spread_over_as_many_tasks_as_they_need(spark, sf001, monkey
     spread.explain()
     assert re.search(r"hashpartitioning\(tailnum#\d+, date#\d+, 27\)", capsys.readouterr().out)
     assert sorted(spread.collect()) == whole
+
+
+def test_peak_loads_carry_trips_over_midnight(spark, tmp_path):
+    at = lambda day, time: f"2024-03-{day:02d} {time}:00"
+    rows = [
+        (1, at(1, "23:00"), at(4, "01:00"), 1.0),  # under way on days without a step of their own
+        (1, at(1, "23:30"), at(2, "00:00"), 1.0),  # ends as the next one begins
+        (1, at(2, "00:00"), at(2, "00:10"), 1.0),
+        (1, at(4, "00:30"), at(4, "02:00"), 1.0),
+        (1, at(4, "00:30"), at(4, "02:00"), 1.0),  # the same row again
+        (1, at(4, "00:30"), at(4, "02:00"), 2.0),  # another trip at the same time
+        (1, at(4, "01:00"), at(4, "01:30"), 1.0),
+        (2, at(1, "10:00"), at(1, "10:00"), 1.0),
+        (2, "soon", at(1, "10:00"), 1.0),
+        (3, at(1, "10:00"), at(1, "10:05"), None),
+        (3, at(1, "10:00"), at(1, "10:05"), None),
+        (None, at(1, "10:00"), at(1, "10:05"), 1.0),
+    ]
+    schema = "PULocationID long, tpep_pickup_datetime string, tpep_dropoff_datetime string, fare_amount double"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "taxi_trips.parquet"))
+    got = sorted(tuple(r) for r in trends.zone_peak_load(spark, str(tmp_path)).collect())
+    assert got == [(1, 6, 3, dt.datetime(2024, 3, 4, 0, 30)), (3, 1, 1, dt.datetime(2024, 3, 1, 10, 0))]

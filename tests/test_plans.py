@@ -67,3 +67,11 @@ def test_cleaning_chain_has_no_cross_join(spark, sf001):
 
     plan = plan_of(campaigns.clean_campaigns(spark.read.parquet(f"{sf001}/campaigns.parquet")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_peak_loads_read_trips_once_and_join_nothing(spark, sf001):
+    from tidewater.plans import trends
+
+    plan = plan_of(trends.zone_peak_load(spark, sf001))
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+    assert plan.count("Exchange hashpartitioning") == 3  # repeated rows, days of a zone, zones

Zone peak load: trips go to their zone and day once, without a join

Symptom: taxi_zone_peak_load shuffled about five times what it read, and read even more of it back.
Evidence: Over 603,000 trips (18 MB) it wrote 99 MB of shuffle and read 142 MB. The steps of all trips were grouped twice, shuffled again for the running totals and joined with the totals of each day.
Fix: Trips are shuffled whole to the zone's days that they begin and end on and become steps there. Each day gives one row with its own peak, and what earlier days left over is added to that row, so nothing is joined.
Effect: at 1 GB of input CPU 318 -> 224 s, shuffle 0.96 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 218 -> 117 MB; at 6 GB of input CPU 1196 -> 734 s, shuffle 5.62 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 437 -> 604 MB; with hot keys, at 1 GB of input CPU 298 -> 232 s, shuffle 0.95 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 218 -> 117 MB.

@@ -68,32 +68,30 @@ def zone_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup zone the largest number of trips under way at once, and when that was
     first reached.
 
-    Trips become +1 at pickup and -1 at dropoff, added up per zone and moment before they
-    are shuffled. Running totals are taken per zone and day and lifted by what the days
-    before left over, so that a busy zone is not one task.
+    Trips are sent to the zone's days that they begin and end on, where they become +1 at
+    pickup and -1 at dropoff. Each day is reduced to its own peak, which is then lifted by
+    what the days before left over, so that a busy zone is not one task. Trips without a
+    zone are left out.
     """
     read = lambda c: timestamp_text(c, ("yyyy-MM-dd HH:mm:ss",))
     trips = load(spark, data_dir, "taxi_trips").distinct().select(
         "PULocationID", read("tpep_pickup_datetime").alias("begin"), read("tpep_dropoff_datetime").alias("end")
-    ).where("end > begin")
-    steps = trips.select("PULocationID", F.explode(F.array(
+    ).where("PULocationID is not null and end > begin")
+    touched = F.array_distinct(F.array(F.to_date("begin"), F.to_date("end")))
+    by_day = trips.withColumn("day", F.explode(touched)).repartition("PULocationID", "day")
+    steps = by_day.select("PULocationID", "day", F.inline(F.array(
         F.struct(F.col("begin").alias("at"), F.lit(1).alias("step"), F.lit(1).alias("trip")),
         F.struct(F.col("end").alias("at"), F.lit(-1).alias("step"), F.lit(0).alias("trip")),
-    )).alias("s")).select("PULocationID", "s.*")
-    moments = steps.groupBy("PULocationID", F.to_date("at").alias("day"), "at").agg(
-        F.sum("step").alias("step"), F.sum("trip").alias("trips")
+    ))).where(F.to_date("at") == F.col("day"))
+    so_far = Window.partitionBy("PULocationID", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    first_peak = F.min_by("at", F.struct(-F.col("load"), "at")).alias("at")
+    days = steps.withColumn("load", F.sum("step").over(so_far)).groupBy("PULocationID", "day").agg(
+        F.sum("trip").alias("trips"), F.sum("step").alias("step"), F.max("load").alias("load"), first_peak
     )
     earlier = Window.partitionBy("PULocationID").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = moments.groupBy("PULocationID", "day").agg(F.sum("step").alias("step")).select(
-        "PULocationID", "day", F.coalesce(F.sum("step").over(earlier), F.lit(0)).alias("left_over")
-    )
-    so_far = Window.partitionBy("PULocationID", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    load_at = moments.withColumn("load", F.sum("step").over(so_far)).join(days, ["PULocationID", "day"]).withColumn(
-        "load", F.col("load") + F.col("left_over")
-    )
-    return load_at.groupBy("PULocationID").agg(
-        F.sum("trips").alias("trips"), F.max("load").alias("peak"),
-        F.min_by("at", F.struct(-F.col("load"), "at")).alias("peak_at"),
+    left_over = F.coalesce(F.sum("step").over(earlier), F.lit(0))
+    return days.withColumn("load", F.col("load") + left_over).groupBy("PULocationID").agg(
+        F.sum("trips").alias("trips"), F.max("load").alias("peak"), first_peak.alias("peak_at")
     )
 
 
