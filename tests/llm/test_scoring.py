@@ -43,6 +43,32 @@ def test_scores_agree_with_counting(spark):
         assert abs(row.score - exact) <= 0.03 * len(own)
 
 
+def test_repeated_pairs_are_listed_once():
+    rng = np.random.default_rng(3)
+    tokens = rng.choice(np.array([5, 1 << 63, (1 << 64) - 1, 0], np.uint64), 500)
+    contexts = rng.choice(np.array([0, 7, (1 << scoring.CONTEXT_BITS) - 1], np.uint32), 500)
+    learned = (rng.random(500) < 0.5) & (tokens != 5)
+    token, context, n, pair = scoring.distinct_pairs(tokens, contexts, learned)
+    pairs = [*zip(token.tolist(), context.tolist())]
+    assert pairs == sorted(set(zip(tokens.tolist(), contexts.tolist())))
+    assert (token[pair] == tokens).all() and (context[pair] == contexts).all()
+    counts = Counter(zip(tokens[learned].tolist(), contexts[learned].tolist()))
+    assert n.tolist() == [counts[p] for p in pairs]
+
+
+def test_rows_that_repeat_an_id_add_up(spark):
+    score = lambda rows: {r.doc_id: r for r in scoring.score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") < 9).collect()}
+    learned = [(1, "a b a b", "x"), (2, "b a", "x"), (None, "a b", "x")]
+    apart = score([*learned, (10, "a b c", "x"), (11, "b", "x"), (12, None, "x")])
+    together = score([*learned, (10, "a b c", "x"), (10, "b", "x"), (10, None, "x")])
+    assert set(together) == {1, 2, 10} and together[1] == apart[1]
+    total = lambda name: sum(apart[i][name] for i in (10, 11, 12))
+    assert (together[10].n_tokens, together[10].n_known) == (total("n_tokens"), total("n_known"))
+    assert together[10].base_score == pytest.approx(total("base_score"))
+    # what precedes the first token counts once per id
+    assert together[10].score == pytest.approx(total("score") + 2 * math.log10(2 + scoring.PRIOR))
+
+
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "a b", "x")], SCHEMA)
     row = scoring.score_texts(df, F.lit(False)).first()

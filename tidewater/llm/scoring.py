@@ -10,10 +10,10 @@ of the model that holds the token itself.
 The model is a trie in blocks by token hash: a level of tokens and, below each token, a
 level of those that precede it. Both are Elias-Fano sequences in memory maps, pointers
 included, with smoothed probabilities quantised to one byte; a pair is found by searching
-the successor of the context among its token's children. Blocks are built where their
-tokens arrive and hold about ``BLOCK_TOKENS`` tokens at any corpus size. The ``HOT_WORDS``
-most frequent tokens are spread over all blocks by their predecessor, and their counts are
-sent along.
+the successor of the context among its token's children, once however often texts repeat
+it. Blocks are built where their tokens arrive and hold about ``BLOCK_TOKENS`` tokens at any
+corpus size. The ``HOT_WORDS`` most frequent tokens are spread over all blocks by their
+predecessor, and their counts are sent along.
 """
 
 from __future__ import annotations
@@ -74,6 +74,16 @@ def _dealt(block: np.ndarray, blocks: int) -> Iterator[tuple[int, np.ndarray]]:
         yield b, order[cuts[b] : cuts[b + 1]]
 
 
+def _occurrences(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Token, context and text id of all tokens dealt to one block."""
+    tokens, contexts, ids = [], [], []
+    for _, own, repeats, context, offsets, least in zip(*(c.to_pylist() for c in table.columns)):
+        contexts.append(np.frombuffer(context, np.uint32))
+        tokens.append(np.repeat(np.frombuffer(own, np.uint64), np.frombuffer(repeats, np.uint32)))
+        ids.append(np.frombuffer(offsets, f"u{len(offsets) // len(contexts[-1])}").astype(np.int64) + least)
+    return np.concatenate(tokens), np.concatenate(contexts), np.concatenate(ids)
+
+
 def count_words(texts: DataFrame, blocks: int) -> dict:
     """Total and distinct tokens of the texts to learn from, and the most frequent ones
     with their counts."""
@@ -121,28 +131,33 @@ def _find(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, among[at] == values
 
 
+def distinct_pairs(tokens: np.ndarray, contexts: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Token and context of each distinct pair, in order; how often it was learned; and the
+    index of every occurrence's pair."""
+    distinct, token = np.unique(tokens, return_inverse=True)
+    keys, pair = np.unique((token.astype(np.uint64) << np.uint64(CONTEXT_BITS)) | contexts, return_inverse=True)
+    context = (keys & np.uint64((1 << CONTEXT_BITS) - 1)).astype(np.uint32)
+    return distinct[keys >> np.uint64(CONTEXT_BITS)], context, np.bincount(pair[learned], minlength=len(keys)), pair
+
+
 class ModelBlock:
     """One block of the trie: tokens, and below each its predecessors with quantised
-    logarithms of the upper part of the pair's probability."""
+    logarithms of the upper part of the pair's probability. It is built from distinct pairs,
+    in order of tokens and contexts, and their counts ``n``."""
 
-    def __init__(self, tokens: np.ndarray, contexts: np.ndarray, counts: dict, prior: float):
+    def __init__(self, tokens: np.ndarray, contexts: np.ndarray, n: np.ndarray, counts: dict, prior: float):
         self.prior, self.total = prior, counts["all"] + 0.5 * (counts["distinct"] + 1)
         self.hot, self.hot_counts = np.append(counts["hot"], END), np.append(counts["n"], 0)
-        order = np.lexsort((contexts, tokens))
-        tokens, contexts = tokens[order], contexts[order]
         new_token = np.append(True, tokens[1:] != tokens[:-1])[: len(tokens)]
-        new_pair = new_token | np.append(True, contexts[1:] != contexts[:-1])[: len(tokens)]
-        pairs = np.flatnonzero(new_pair)
         self.tokens = EliasFano(tokens[new_token] >> np.uint64(1), 1 << 63)
-        totals = np.diff(np.append(np.flatnonzero(new_token), len(tokens)))
+        node = np.cumsum(new_token) - 1
+        totals = np.bincount(node, n).astype(np.int64)
         self.counts = self.with_hot(tokens[new_token], totals)
-        node = (np.cumsum(new_token) - 1)[pairs].astype(np.uint64)
-        self.children = EliasFano((node << np.uint64(CONTEXT_BITS)) | contexts[pairs], max(1, len(totals)) << CONTEXT_BITS)
-        upper = np.log10(np.diff(np.append(pairs, len(tokens))) + self.fallback(self.counts[node.astype(np.int64)]))
+        self.children = EliasFano((node.astype(np.uint64) << np.uint64(CONTEXT_BITS)) | contexts, max(1, len(totals)) << CONTEXT_BITS)
+        upper = np.log10(n + self.fallback(self.counts[node]))
         edges = np.linspace(upper.min(initial=0), upper.max(initial=0), 257)
         self.codes = np.clip(np.searchsorted(edges, upper, "right") - 1, 0, 255).astype(np.uint8)
-        n = np.bincount(self.codes, minlength=256)
-        self.levels = np.bincount(self.codes, upper, 256) / np.maximum(n, 1)
+        self.levels = np.bincount(self.codes, upper, 256) / np.maximum(np.bincount(self.codes, minlength=256), 1)
 
     def with_hot(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Counts with those of frequent tokens, of which a block holds only a part, set
@@ -209,22 +224,16 @@ def score_texts(
             )
 
     def score(table: pa.Table) -> pa.Table:
-        tokens, contexts, ids = [], [], []
-        for _, own, repeats, context, offsets, least in zip(*(c.to_pylist() for c in table.columns)):
-            contexts.append(np.frombuffer(context, np.uint32))
-            tokens.append(np.repeat(np.frombuffer(own, np.uint64), np.frombuffer(repeats, np.uint32)))
-            ids.append(np.frombuffer(offsets, f"u{len(offsets) // len(contexts[-1])}").astype(np.int64) + least)
-        token, context, doc = np.concatenate(tokens), np.concatenate(contexts), np.concatenate(ids)
-        learned = context >= _LEARNED
-        context = context & ~_LEARNED
-        trie = ModelBlock(token[learned], context[learned], model.value, prior)
+        token, context, doc = _occurrences(table)
+        token, context, n, pair = distinct_pairs(token, context & ~_LEARNED, context >= _LEARNED)
+        trie = ModelBlock(token[n > 0], context[n > 0], n[n > 0], model.value, prior)
         count, upper = np.empty(len(token), np.int64), np.empty(len(token))
         for start in range(0, len(token), TOKENS_AT_ONCE):
             some = slice(start, start + TOKENS_AT_ONCE)
             count[some], upper[some] = trie.look_up(token[some], context[some])
         lower = np.where(token == END, 0.0, np.log10(count + prior))
         docs_, back = np.unique(doc, return_inverse=True)
-        add = lambda x: np.bincount(back, x, len(docs_))
+        add = lambda x: np.bincount(back, x[pair], len(docs_))
         return pa.table({
             "doc_id": docs_,
             "n_tokens": np.bincount(back, minlength=len(docs_)),
