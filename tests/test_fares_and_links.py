@@ -110,3 +110,34 @@ def test_peak_loads_carry_trips_over_midnight(spark, tmp_path):
     spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "taxi_trips.parquet"))
     got = sorted(tuple(r) for r in trends.zone_peak_load(spark, str(tmp_path)).collect())
     assert got == [(1, 6, 3, dt.datetime(2024, 3, 4, 0, 30)), (3, 1, 1, dt.datetime(2024, 3, 1, 10, 0))]
+
+
+FLIGHT_COLUMNS = ["year", "month", "day", "dep_time", "dep_delay", "arr_time", "arr_delay", "carrier",
+                  "tailnum", "flight", "origin", "dest", "air_time", "distance", "hour", "minute"]
+
+
+def flight(**changed):
+    usual = dict(zip(FLIGHT_COLUMNS, "2023 5 7 900 20 1000 30 AA N1 12 AAA BBB 60 300 9 0".split()))
+    return tuple((usual | changed).values())
+
+
+def test_compact_flights_are_equal_only_where_whole_rows_are(spark):
+    rows = [flight(), flight(), flight(carrier=None)]
+    for column in ("year", "month", "day", "flight", "air_time", "hour"):
+        text = dict(zip(FLIGHT_COLUMNS, flight()))[column]
+        rows += [flight(**{column: t}) for t in (f"0{text}", f"+{text}", f" {text}", f"0{text}")]
+    rows += [flight(air_time=t) for t in ("NA", "", None, None, "-0", "0", "99999999999", "99999999998", "60.0")]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in FLIGHT_COLUMNS))
+    compact = flight_links.compact_rows(df.withColumn("date", flight_links.flight_date())).where("date is not null")
+    assert compact.distinct().count() == len(set(rows))
+    assert compact.where("spelling is null").count() == 6  # three usual rows, two nulls and the 0
+    assert not {"year", "month", "day"} & set(compact.columns)
+
+
+def test_carried_delays_count_rows_that_only_look_alike(spark, tmp_path):
+    late = {"hour": "11", "dep_delay": "16"}
+    rows = [flight(), flight(), flight(**late), flight(**late), flight(**late, minute="00"), flight(**late, air_time="NA"),
+            flight(**late, air_time=None), flight(**late, day="07"), flight(**late, tailnum=None), flight(**late, day="x")]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in FLIGHT_COLUMNS))
+    df.write.parquet(str(tmp_path / "flights.parquet"))
+    assert [tuple(r) for r in flight_links.delay_carryover(spark, str(tmp_path)).collect()] == [("AA", 5, 5, 1.0, None)]

Delay carryover: flights are made compact before they are shuffled

Symptom: plane_delay_carryover shuffled almost six times what it read.
Evidence: Over 2.6 million flights (42 MB) it wrote and read 241 MB of shuffle. Rows have to move whole, since only rows equal in every column count once, and all their numbers moved as text.
Fix: Numbers move as numbers and the date stands for year, month and day. Texts that write a number in another way, such as NA or 07, move along, so rows are equal exactly where they were before.
Effect: at 1 GB of input CPU 390 -> 372 s, shuffle 2.41 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 11 -> 22 s, peak JVM execution memory of a task 738 -> 604 MB; at 6 GB of input CPU 1619 -> 1285 s, shuffle 14.43 -> 8.90 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 2.52 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 436 -> 340 s, shuffle 2.39 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 738 -> 604 MB.

@@ -4,6 +4,8 @@ aircraft carries from flight to flight, connections between airports and delay c
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ QUANTILE_SIZE = 800
 LATE_MINUTES = 15
 CLASS_MINUTES = 15
 LOWEST_CLASS, HIGHEST_CLASS = -60, 600
+DATE_PARTS = ("year", "month", "day")
+NUMBERS = ("dep_time", "dep_delay", "arr_time", "arr_delay", "flight", "air_time", "distance", "hour", "minute")
 
 
 def flight_date() -> Column:
@@ -75,20 +79,34 @@ def period_summary(spark: SparkSession, data_dir: str, spans: Sequence[tuple[str
     )
 
 
+def compact_rows(dated: DataFrame) -> DataFrame:
+    """Flights with a ``date`` in fewer bytes, equal only where the whole rows are equal.
+
+    Numbers written as text become numbers, and the date stands for its parts. Texts that
+    write a number in any other way, such as ``NA`` or ``07``, are kept in ``spelling``, which
+    is null for rows without any."""
+    texts = [*DATE_PARTS, *NUMBERS]
+    unusual = [~F.col(c).eqNullSafe(whole_number(c).cast("string")) for c in texts]
+    spelling = F.when(reduce(or_, unusual), F.array(*[F.when(u, F.col(c)) for u, c in zip(unusual, texts)]))
+    others = [c for c in dated.columns if c not in texts]
+    return dated.select(*others, *[whole_number(c).alias(c) for c in NUMBERS], spelling.alias("spelling"))
+
+
 def delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per carrier, how often a flight leaves late after its aircraft came in late from its
     previous flight of the day, and how often after it came in on time.
 
     Repeated rows are dropped where the flights of an aircraft and day meet anyway, in as
     many tasks as there are flights for: a task that looked for them in its part of the
-    input would hold nearly all of it."""
+    input would hold nearly all of it. They are made compact first, as whole rows have to
+    move."""
     flights = load(spark, data_dir, "flights")
     tasks = max(1, -(-flights.count() // ROWS_PER_RANGE))
     planned = whole_number("hour") * 60 + whole_number("minute")
     dated = flights.withColumn("date", flight_date()).where(F.col("tailnum").isNotNull() & F.col("date").isNotNull() & planned.isNotNull())
-    f = dated.repartition(tasks, "tailnum", "date").distinct().select(
-        "carrier", "tailnum", "date", planned.alias("planned"),
-        whole_number("dep_delay").alias("delay"), whole_number("arr_delay").alias("arrival"),
+    f = compact_rows(dated).repartition(tasks, "tailnum", "date").distinct().select(
+        "carrier", "tailnum", "date", (F.col("hour") * 60 + F.col("minute")).alias("planned"),
+        F.col("dep_delay").alias("delay"), F.col("arr_delay").alias("arrival"),
     )
     earlier = Window.partitionBy("tailnum", "date").orderBy("planned").rangeBetween(Window.unboundedPreceding, -1)
     previous = F.max(F.struct("planned", "arrival")).over(earlier)["arrival"]
